@@ -9,11 +9,16 @@ tables) write them below a fresh folder inside the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hourbank.operators import ledger, members, network, posts, profile, validation
+from hourbank.functions.calendar import month_start
+from hourbank.operators import cohorts, kpi, ledger, members, network, posts, profile, stats, validation
 from hourbank.params import DEFAULT_ACTIVE_SINCE, RunWindow
-from hourbank.plans import profiling
+from hourbank.plans import backfill, clustering, graph, profiling
+from hourbank.plans.materialize import materialize
 from hourbank.session import new_work_dir
 from hourbank.sources.sinks import write_tsv
 from hourbank.sources.tables import Ledger
@@ -70,9 +75,6 @@ def category_share_amount_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_hours_per_bank_job(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
-    from pyspark.sql import functions as F
-    from hourbank.functions.calendar import month_start
-
     months = _interchanges(d).withColumn("month", month_start(F.col("created_at")))
     return ledger.monthly_hours_per_bank(ledger.exchange_cube(months, d.accounts, ["month"]))
 
@@ -125,8 +127,6 @@ def active_member_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def active_users_task_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scheduled task's defaults: window 2013-01-01 .. 2020-01-01, active since 2019-09-01."""
-    import datetime as dt
-
     d = _data(spark, base_dir)
     return members.active_users(d.legs, d.accounts, d.members, dt.date(2013, 1, 1),
                                 dt.date(2020, 1, 1), DEFAULT_ACTIVE_SINCE)
@@ -161,12 +161,18 @@ def organization_profile_years_job(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def bank_profiling_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = _data(spark, base_dir)
-    return profiling.bank_profiling_run(d, WINDOW, new_work_dir(spark, "profile"))
+    """The wide profile, also exported as a tab-separated file and a Parquet table."""
+    work = new_work_dir(spark, "profile")
+    rows = profiling.bank_profiling_run(_data(spark, base_dir), WINDOW, work)
+    rows.write.mode("overwrite").parquet(f"{work}/organizations_profiles")
+    rows = spark.read.schema(rows.schema).parquet(f"{work}/organizations_profiles")
+    write_tsv(rows, f"{work}/organizations_profiles_tsv")
+    return rows
 
 
 def indicator_group_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.indicator_group(bank_profiling_run_job(spark, base_dir), "activity", 10)
+    rows = profiling.bank_profiling_run(_data(spark, base_dir), WINDOW, new_work_dir(spark, "profile"))
+    return profiling.indicator_group(rows, "activity", 10)
 
 
 # -- network ------------------------------------------------------------------
@@ -245,3 +251,133 @@ def account_balance_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def reference_integrity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
     return validation.reference_integrity(d)
+
+
+# -- KPI series -----------------------------------------------------------------
+
+def _profile(spark: SparkSession, base_dir: str, d: Ledger | None = None) -> DataFrame:
+    d = d or _data(spark, base_dir)
+    return profiling.bank_profiling_run(d, WINDOW, new_work_dir(spark, "profile"))
+
+
+def kpi_long_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpi.kpi_long(_profile(spark, base_dir))
+
+
+def kpi_append_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start a series from ``kpi_history`` and append the run at the default calculation date."""
+    d = _data(spark, base_dir)
+    series = kpi.KpiSeries(spark, f"{new_work_dir(spark, 'kpi-series')}/series")
+    series.initialise(d.kpi_history)
+    series.append_run(kpi.kpi_long(_profile(spark, base_dir, d)), WINDOW.run_timestamp)
+    return series.read()
+
+
+def kpi_history_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repair copies in the series and store the repaired rows as its new version."""
+    d = _data(spark, base_dir)
+    series = kpi.KpiSeries(spark, f"{new_work_dir(spark, 'kpi-series')}/series")
+    series.initialise(d.kpi_history)
+    series.overwrite(kpi.kpi_history_dedup(series.read()), note="dedup")
+    return series.read()
+
+
+def kpi_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpi.kpi_latest(_data(spark, base_dir).kpi_history)
+
+
+def kpi_run_delta_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpi.kpi_run_delta(_data(spark, base_dir).kpi_history)
+
+
+# Month ends recomputed by the backfill query: three stored runs and one new month.
+BACKFILL_FIRST = dt.date(2019, 10, 31)
+BACKFILL_LAST = dt.date(2020, 1, 31)
+
+
+def monthly_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    root = new_work_dir(spark, "backfill")
+    series = kpi.KpiSeries(spark, f"{root}/series")
+    series.initialise(d.kpi_history)
+    return backfill.monthly_backfill(d, series, f"{root}/progress", BACKFILL_FIRST, BACKFILL_LAST,
+                                     work_dir=f"{root}/runs")
+
+
+# -- cohorts ------------------------------------------------------------------
+
+def functional_banks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.functional_banks(_profile(spark, base_dir)).select(*FUNCTIONAL_COLUMNS)
+
+
+def active_banks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.active_banks(_profile(spark, base_dir)).select(*FUNCTIONAL_COLUMNS)
+
+
+FUNCTIONAL_COLUMNS = ["bank_id", "bank_name", "n_members", "n_transf_tot", "pc_active"]
+
+
+def profiles_in_hours_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.profiles_in_hours(_profile(spark, base_dir))
+
+
+def _imputed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, str]:
+    work = new_work_dir(spark, "cohorts")
+    d = _data(spark, base_dir)
+    rows = profiling.bank_profiling_run(d, WINDOW, work)
+    raw, imputed = clustering.clustering_inputs(rows, work_dir=work)
+    return raw, imputed, work
+
+
+def impute_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _imputed(spark, base_dir)[1]
+
+
+def transform_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.transform_features(_imputed(spark, base_dir)[1])
+
+
+def min_max_normalise_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.min_max_normalise(_imputed(spark, base_dir)[1])
+
+
+def pca_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.pca_scores(cohorts.transform_features(_imputed(spark, base_dir)[1]), 3)
+
+
+def _scores(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    _, imputed, work = _imputed(spark, base_dir)
+    scores = materialize(cohorts.pca_scores(cohorts.transform_features(imputed), 3), work, "scores")
+    return imputed, scores
+
+
+def kmeans_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.kmeans_clusters(_scores(spark, base_dir)[1])
+
+
+def scored_banks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled imputed profiles, written as a table."""
+    imputed, scores = _scores(spark, base_dir)
+    out = cohorts.scored_banks(imputed, cohorts.kmeans_clusters(scores))
+    path = f"{new_work_dir(spark, 'scored-banks')}/scored_banks"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
+
+
+def bank_clustering_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "clustering")
+    rows = profiling.bank_profiling_run(_data(spark, base_dir), WINDOW, work)
+    return clustering.bank_clustering_run(rows, work_dir=work, output_path=f"{work}/labelled_banks")
+
+
+def profile_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = cohorts.functional_banks(_profile(spark, base_dir), min_members=0)
+    return stats.histogram(rows, stats.HISTOGRAM_VARIABLES, 20)
+
+
+# -- graph job ----------------------------------------------------------------
+
+def graph_profiling_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole-history graph job as run on the default calculation date, with its exports."""
+    work = new_work_dir(spark, "graph")
+    return graph.graph_profiling_run(_data(spark, base_dir), WINDOW.end, f"{work}/exports", work)

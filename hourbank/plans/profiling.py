@@ -60,7 +60,7 @@ class ProfileRun:
         self.data = data
         self.window = window
         self.work_dir = work_dir
-        self.legs = materialize(data.legs, work_dir, "legs")
+        self.legs = data.legs if data.legs_written else materialize(data.legs, work_dir, "legs")
         self.interchanges = ledger.interchange_activity(self.legs, data.transfers, data.posts,
                                                         window.start, window.end)
         self.cube = materialize(ledger.exchange_cube(self.interchanges, data.accounts, ["category_id"]),

@@ -39,6 +39,8 @@ class Ledger:
     def __init__(self, spark: SparkSession, base_dir: str, legs: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        # True when ``legs`` was given as an already written current-legs table.
+        self.legs_written = legs is not None
         if legs is not None:
             self.__dict__["legs"] = legs
 
