@@ -23,14 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Text values are written as they are: surrounding spaces of names are data.
+_TSV_OPTIONS = {"sep": "\t", "header": True, "encoding": "UTF-8",
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_tsv(df: DataFrame, path: str) -> None:
     """Export as tab-separated text with a header line (one file per task)."""
-    (df.write.mode("overwrite").option("sep", "\t").option("header", True)
-       .option("encoding", "UTF-8").csv(path))
+    df.write.mode("overwrite").options(**_TSV_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.option("sep", "\t").option("header", True).schema(schema).csv(path)
+    return spark.read.options(**_TSV_OPTIONS).schema(schema).csv(path)
 
 
 def _committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
