@@ -157,10 +157,22 @@ def exchange_cube(interchanges: DataFrame, accounts: DataFrame, by: list[str] |
     by = list(by or [])
     cube = (interchanges.groupBy("account_id_emis", "account_id_dest", *by)
             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    if not by:
+        # already one row per account pair: attach the banks directly
+        return _with_pair_bank(cube, accounts)
     keys = cube.select("account_id_emis", "account_id_dest").distinct()
     return cube.join(pair_banks(keys, accounts, True), ["account_id_emis", "account_id_dest"])
 
 
+def _with_pair_bank(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Rows unique per account pair, with the pair's bank (unknown accounts dropped)."""
+    giver = accounts.select(F.col("id").alias("account_id_emis"), F.col("organization_id").alias("_org_emis"))
+    receiver = accounts.select(F.col("id").alias("account_id_dest"), F.col("organization_id").alias("_org_dest"))
+    out = rows.join(giver, "account_id_emis").join(receiver, "account_id_dest")
+    return (out.withColumn("bank_id", F.coalesce("_org_emis", "_org_dest"))
+            .where(F.col("bank_id").isNotNull()).drop("_org_emis", "_org_dest"))
+
+
 def bank_transfer_totals(cube: DataFrame) -> DataFrame:
     """Per bank: number of exchanges (pairs) and total exchanged seconds (negative)."""
     return (cube.groupBy("bank_id")

@@ -6,10 +6,11 @@ aggregation over both endpoints of all edges, and per-bank statistics from one
 aggregation over the nodes.
 
 Scale notes.  Node degrees aggregate map-side, so a hub node is one partial row
-per task.  Per-bank tables have one row per bank; adaptive execution broadcasts
-them at run time when they are small.  The exact median buffers one count per
-*distinct* centrality value of a bank (a bank's distinct degrees), not one entry
-per node.
+per task.  Bank statistics come from each bank's degree histogram (one row per
+distinct degree, at most about sqrt(2m) rows for m edges), so the exact median
+and the per-bank window never hold a bank's nodes in one task.  Per-bank tables
+have one row per bank; adaptive execution broadcasts them at run time when they
+are small.
 """
 
 from __future__ import annotations
@@ -99,39 +100,67 @@ def degree_centrality(undirected: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("bank_id", "organization_id", "account_id", "special_type", "centrality"))
 
 
-def _graph_summary(undirected: DataFrame, directed: DataFrame, popular: float,
-                   with_median: bool) -> DataFrame:
-    cent = node_centrality(undirected)
-    aggs = [F.count(F.lit(1)).alias("n_nodes"), F.avg("centrality").alias("avg_centrality")]
+def degree_histogram(undirected: DataFrame) -> DataFrame:
+    """Per bank and degree: number of nodes ``k`` with that degree, and their exchanges.
+
+    Each edge's ``n_transf`` rides on its ``node_a`` end only, so ``flow`` sums to
+    the bank's exchange count.  The table has one row per *distinct* degree of a
+    bank, at most about sqrt(2 * edges) rows, whatever the bank's size.
+    """
+    ends = (undirected.select("bank_id", F.col("node_a").alias("node"), F.col("n_transf").alias("_flow"))
+            .unionByName(undirected.select("bank_id", F.col("node_b").alias("node"),
+                                           F.lit(0).cast("long").alias("_flow"))))
+    degree = ends.groupBy("bank_id", "node").agg(F.count(F.lit(1)).alias("degree"),
+                                                 F.sum("_flow").alias("_flow"))
+    return degree.groupBy("bank_id", "degree").agg(F.count(F.lit(1)).alias("k"),
+                                                   F.sum("_flow").alias("flow"))
+
+
+def _graph_summary(undirected: DataFrame, popular: float, with_median: bool) -> DataFrame:
+    hist = degree_histogram(undirected)
+    by_bank = Window.partitionBy("bank_id")
+    n = F.sum("k").over(by_bank)
+    cum = F.sum("k").over(by_bank.orderBy("degree").rowsBetween(Window.unboundedPreceding, 0))
+    hist = hist.withColumn("_n", n).withColumn("_cum", cum).withColumn("_before", F.col("_cum") - F.col("k"))
+    nn = F.col("_n")
+    # centrality of a degree: degree / (n - 1), and 1.0 in a one-node graph
+    cent = F.when(nn == 1, F.lit(1.0)).otherwise(F.col("degree") / (nn - 1))
+    lo_pos, hi_pos = F.floor((nn + 1) / 2), F.ceil((nn + 1) / 2)
+
+    def at(pos):
+        return F.max(F.when((F.col("_before") < pos) & (pos <= F.col("_cum")), cent))
+
+    aggs = [F.first("_n").alias("n_nodes"),
+            (F.sum(F.col("degree") * F.col("k")) / 2).cast("long").alias("n_edges"),
+            F.sum("flow").cast("long").alias("n_transf"),
+            (F.sum(cent * F.col("k")) / F.first("_n")).alias("avg_centrality")]
     if with_median:
-        aggs.append(F.median("centrality").alias("median_centrality"))
-    aggs += [F.min("centrality").alias("min_centrality"), F.max("centrality").alias("max_centrality"),
-             F.count_if(F.col("centrality") > popular).alias("n_popular_members")]
-    nodes = cent.groupBy("bank_id").agg(*aggs)
-    edges = undirected.groupBy("bank_id").agg(F.count(F.lit(1)).alias("n_edges"))
-    flows = directed.groupBy("bank_id").agg(F.sum("n_transf").alias("n_transf"))
-    out = nodes.join(edges, "bank_id").join(flows, "bank_id")
-    n, m = F.col("n_nodes"), F.col("n_edges")
-    density = F.when(n < 2, F.lit(0.0)).otherwise(2.0 * m / (n * (n - 1)))
+        aggs.append(((at(lo_pos) + at(hi_pos)) / 2).alias("median_centrality"))
+    aggs += [F.min(cent).alias("min_centrality"), F.max(cent).alias("max_centrality"),
+             F.sum(F.when(cent > popular, F.col("k")).otherwise(0)).cast("long").alias("n_popular_members")]
+    out = hist.groupBy("bank_id").agg(*aggs)
+    n_, m = F.col("n_nodes"), F.col("n_edges")
+    density = F.when(n_ < 2, F.lit(0.0)).otherwise(2.0 * m / (n_ * (n_ - 1)))
     cols = ["bank_id", density.alias("density"), "n_transf", "n_edges", "n_nodes",
             "avg_centrality"] + (["median_centrality"] if with_median else []) + [
             "min_centrality", "max_centrality", "n_popular_members",
-            (F.col("n_popular_members") / n * 100.0).alias("pc_popular_members")]
+            (F.col("n_popular_members") / n_ * 100.0).alias("pc_popular_members")]
     return out.select(*cols)
 
 
-def network_profile(undirected: DataFrame, directed: DataFrame, popular: float = 0.2) -> DataFrame:
+def network_profile(undirected: DataFrame, popular: float = 0.2) -> DataFrame:
     """Per bank: density, size, centrality statistics (with exact median) and popular nodes.
 
-    All nodes of the bank graph count, whatever their own bank.  ``n_transf`` sums
-    the bank's directed edges; a node is popular when its centrality > ``popular``.
+    All nodes of the bank graph count, whatever their own bank.  ``n_transf`` is
+    the bank's number of exchanges; a node is popular when its centrality >
+    ``popular``.
     """
-    return _graph_summary(undirected, directed, popular, with_median=True)
+    return _graph_summary(undirected, popular, with_median=True)
 
 
-def network_profile_basic(undirected: DataFrame, directed: DataFrame, popular: float = 0.2) -> DataFrame:
+def network_profile_basic(undirected: DataFrame, popular: float = 0.2) -> DataFrame:
     """As :func:`network_profile` without the median (the whole-history graph job)."""
-    return _graph_summary(undirected, directed, popular, with_median=False)
+    return _graph_summary(undirected, popular, with_median=False)
 
 
 def median_centrality_approx(undirected: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -30,11 +30,12 @@ def graph_profiling_run(data: Ledger, ref: dt.date | None = None, export_dir: st
     node table, the edges with their bank, the centralities and the profiles are
     written there as tab-separated files.
     """
-    legs = data.legs if data.legs_written else materialize(data.legs, work_dir, "legs")
+    legs = data.legs
+    legs = legs if data.legs_written else materialize(legs, work_dir, "legs")
     nodes_all = members.member_nodes(legs, data.accounts, data.members, keep_unknown=True)
     edges = materialize(network.member_activity_edges(legs, nodes_all), work_dir, "activity_edges")
     undirected = network.undirected_edges(edges)
-    summary = network.network_profile_basic(undirected, edges)
+    summary = network.network_profile_basic(undirected)
     ref_col = F.current_date() if ref is None else F.lit(ref)
     demography = profile.organization_profile(data.organizations, data.users, data.members,
                                               ref_col, "years")

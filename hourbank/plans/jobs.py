@@ -26,8 +26,10 @@ from hourbank.sources.tables import Ledger
 WINDOW = RunWindow()
 
 
-def _data(spark: SparkSession, base_dir: str) -> Ledger:
-    return Ledger(spark, base_dir)
+def _data(spark: SparkSession, base_dir: str, label: str | None = None) -> Ledger:
+    """The extracts; with a ``label`` the current legs are written once to a run folder,
+    for jobs that read them in several branches."""
+    return Ledger(spark, base_dir, work_dir=new_work_dir(spark, label) if label else None)
 
 
 def _interchanges(d: Ledger) -> DataFrame:
@@ -133,7 +135,7 @@ def active_users_task_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delay_first_transfer_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = _data(spark, base_dir)
+    d = _data(spark, base_dir, "delay")
     return members.delay_first_transfer(d.legs, d.accounts, d.organizations, d.members)
 
 
@@ -190,7 +192,7 @@ def undirected_edges_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def degree_centrality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Centrality of every node, also exported as a tab-separated file."""
-    d = _data(spark, base_dir)
+    d = _data(spark, base_dir, "centrality")
     nodes = members.member_nodes(d.legs, d.accounts, d.members)
     out = network.degree_centrality(network.undirected_edges(_directed(d)), nodes)
     write_tsv(out, f"{new_work_dir(spark, 'centralities')}/centralities_tsv")
@@ -199,18 +201,18 @@ def degree_centrality_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def network_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     directed = _directed(_data(spark, base_dir))
-    return network.network_profile(network.undirected_edges(directed), directed)
+    return network.network_profile(network.undirected_edges(directed))
 
 
 def member_activity_edges_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = _data(spark, base_dir)
+    d = _data(spark, base_dir, "activity-edges")
     nodes_all = members.member_nodes(d.legs, d.accounts, d.members, keep_unknown=True)
     return network.member_activity_edges(d.legs, nodes_all)
 
 
 def network_profile_basic_job(spark: SparkSession, base_dir: str) -> DataFrame:
     edges = member_activity_edges_job(spark, base_dir)
-    return network.network_profile_basic(network.undirected_edges(edges), edges)
+    return network.network_profile_basic(network.undirected_edges(edges))
 
 
 def bank_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,7 +220,7 @@ def bank_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_central_members_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = _data(spark, base_dir)
+    d = _data(spark, base_dir, "top-central")
     nodes = members.member_nodes(d.legs, d.accounts, d.members)
     return network.top_central_members(
         network.degree_centrality(network.undirected_edges(_directed(d)), nodes), 10)
@@ -249,7 +251,7 @@ def account_balance_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reference_integrity_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = _data(spark, base_dir)
+    d = _data(spark, base_dir, "integrity")
     return validation.reference_integrity(d)
 
 

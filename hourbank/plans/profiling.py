@@ -60,7 +60,8 @@ class ProfileRun:
         self.data = data
         self.window = window
         self.work_dir = work_dir
-        self.legs = data.legs if data.legs_written else materialize(data.legs, work_dir, "legs")
+        legs = data.legs
+        self.legs = legs if data.legs_written else materialize(legs, work_dir, "legs")
         self.interchanges = ledger.interchange_activity(self.legs, data.transfers, data.posts,
                                                         window.start, window.end)
         self.cube = materialize(ledger.exchange_cube(self.interchanges, data.accounts, ["category_id"]),
@@ -76,8 +77,7 @@ class ProfileRun:
         return ledger.bank_totals_with_shares(self.cube)
 
     def network_profile(self, popular: float = 0.2) -> DataFrame:
-        directed = self.directed_edges()
-        return network.network_profile(network.undirected_edges(directed), directed, popular)
+        return network.network_profile(self.undirected_edges(), popular)
 
     def wide_profile(self) -> DataFrame:
         d, w = self.data, self.window

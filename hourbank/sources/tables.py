@@ -36,9 +36,11 @@ class Ledger:
     superseded corrections.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, legs: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, legs: DataFrame | None = None,
+                 work_dir: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.work_dir = work_dir
         # True when ``legs`` was given as an already written current-legs table.
         self.legs_written = legs is not None
         if legs is not None:
@@ -81,6 +83,13 @@ class Ledger:
 
     @cached_property
     def legs(self) -> DataFrame:
+        """Current legs; with a ``work_dir`` written there once and read back by every consumer."""
         from hourbank.operators.ledger import current_movements
 
-        return current_movements(self.movements)
+        legs = current_movements(self.movements)
+        if not self.work_dir:
+            return legs
+        path = f"{self.work_dir}/current_legs"
+        legs.write.mode("overwrite").parquet(path)
+        self.legs_written = True
+        return self.spark.read.schema(self.movements.schema).parquet(path)

@@ -52,7 +52,7 @@ def test_undirected_edges_merge_directions(spark):
 
 def test_network_profile_matches_brute_force(spark):
     directed = _directed(spark)
-    summary = network.network_profile(network.undirected_edges(directed), directed)
+    summary = network.network_profile(network.undirected_edges(directed))
     expected = _brute_force()
     got = {r.bank_id: r for r in summary.collect()}
     assert set(got) == set(expected)
