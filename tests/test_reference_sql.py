@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from hourbank.operators import kpi_sql as K
 from hourbank.operators import ledger_sql as L
 from hourbank.operators import members_sql as M
 from hourbank.operators import network_sql as N
@@ -44,10 +45,14 @@ PAIRS = {
     "reciprocal_pairs": (jobs.reciprocal_pairs_job, N.RECIPROCAL_PAIRS_SQL),
     "member_activity_edges": (jobs.member_activity_edges_job, N.MEMBER_ACTIVITY_EDGES_SQL),
     "network_profile_basic": (jobs.network_profile_basic_job, N.NETWORK_PROFILE_BASIC_SQL),
+    "kpi_history_dedup": (jobs.kpi_history_dedup_job, K.KPI_HISTORY_DEDUP_SQL),
+    "kpi_latest": (jobs.kpi_latest_job, K.KPI_LATEST_SQL),
+    "kpi_run_delta": (jobs.kpi_run_delta_job, K.KPI_RUN_DELTA_SQL),
 }
 # Queries also checked on the small tables with nulls, repeated rows and repeated keys.
 ODD = ["current_movements", "transfers_with_bank", "category_share_amount", "organization_profile",
-       "delay_first_transfer", "network_profile", "member_activity_edges"]
+       "delay_first_transfer", "network_profile", "member_activity_edges", "kpi_history_dedup",
+       "kpi_run_delta"]
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
