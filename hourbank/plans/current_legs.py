@@ -1,25 +1,32 @@
 """The current-legs table: one row per ledger-leg id, the newest version.
 
-It is a versioned table (:mod:`hourbank.sources.sinks`).  Merging a batch of new
-or corrected legs writes a new version: ids not in the batch are copied, and
-for the batch's ids the version with the greatest ``updated_at`` wins among the
-stored row and the batch rows, whatever their order of arrival.  Merging the
-same batch again yields the same rows.
-
-Only the batch's ids go through the deduplication; the untouched rows are an
-anti-join away.  Every version is still a full copy of the table, which a table
-format with row-level MERGE would avoid.
+It is a :class:`hourbank.sources.sinks.PartitionedTable` split into ranges of
+leg ids.  Merging a batch of new or corrected legs rewrites only the id ranges
+of the batch's legs: within them, the version with the greatest ``updated_at``
+wins among the stored rows and the batch rows, whatever their order of arrival.
+Since a leg's range follows from its id alone, the touched ranges come from the
+batch without looking up the table, and new legs (with new ids) land in the
+newest ranges.  Merging the same batch again yields the same rows, and every
+merge is committed atomically.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hourbank.functions.numeric import int_div
 from hourbank.operators.ledger import current_movements
 from hourbank.sources.schemas import LEGS_SCHEMA
-from hourbank.sources.sinks import commit_version, latest_version, read_version
+from hourbank.sources.sinks import PartitionedTable
 
 LEG_COLUMNS = [f.name for f in LEGS_SCHEMA.fields]
+# Leg ids per part of the table: about a gigabyte of Parquet per part.
+IDS_PER_PART = 1 << 24
+
+
+def legs_table(root: str, ids_per_part: int = IDS_PER_PART) -> PartitionedTable:
+    return PartitionedTable(root, LEGS_SCHEMA, int_div(F.col("id"), F.lit(ids_per_part)))
 
 
 def merge_legs(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -31,22 +38,31 @@ def merge_legs(current: DataFrame, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(current_movements(competing).select(*LEG_COLUMNS))
 
 
-def read_legs(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+def read_legs(spark: SparkSession, root: str, version: int | None = None,
+              parts: list[int] | None = None) -> DataFrame:
     """A version of the current-legs table (the newest by default; empty for a new table)."""
-    if version is None and latest_version(spark, root) is None:
-        return spark.createDataFrame([], LEGS_SCHEMA)
     if version == 0:
         return spark.createDataFrame([], LEGS_SCHEMA)
-    return read_version(spark, root, version, LEGS_SCHEMA)
+    return legs_table(root).read(spark, version, parts)
 
 
-def create_legs_table(movements: DataFrame, root: str) -> int:
+def create_legs_table(movements: DataFrame, root: str, ids_per_part: int = IDS_PER_PART) -> int:
     """Write the current legs of a raw extract as the first version of a table."""
-    return commit_version(current_movements(movements).select(*LEG_COLUMNS), root, note="create")
+    return legs_table(root, ids_per_part).commit(current_movements(movements).select(*LEG_COLUMNS),
+                                                 note="create")
 
 
-def upsert_legs(batch: DataFrame, root: str, version: int | None = None) -> int:
-    """Merge a batch of raw leg rows into the table at ``root``; return the new version."""
+def upsert_legs(batch: DataFrame, root: str, version: int | None = None,
+                ids_per_part: int = IDS_PER_PART) -> int:
+    """Merge a batch of raw leg rows into the table at ``root``; return the new version.
+
+    Only the id ranges of the batch are read and rewritten.  With ``version``
+    the merge is applied to version ``version - 1`` and written as ``version``.
+    """
     spark = batch.sparkSession
-    base = read_legs(spark, root, None if version is None else version - 1)
-    return commit_version(merge_legs(base, batch), root, version, note="merge")
+    table = legs_table(root, ids_per_part)
+    batch = batch.select(*LEG_COLUMNS)
+    touched = table.parts_of(batch)
+    base = table.read(spark, None if version is None else version - 1, touched)
+    merged = current_movements(base.unionByName(batch)).select(*LEG_COLUMNS)
+    return table.commit(merged, touched, version, note="merge")

@@ -50,13 +50,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job tables.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only when neither is set, as in a bare local session,
-    a fresh folder is created and registered as the checkpoint directory.
+    checkpoint directory).  Only when neither is set in a local session a fresh
+    folder is created and registered as the checkpoint directory; on a cluster a
+    machine-local folder would be lost with its executor, so the setting is
+    required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="hourbank-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -11,7 +11,10 @@ Restart safety.  The stream's checkpoint records which input files each batch
 id covered; a batch id always writes table version ``batch_id + 1``, and a
 version that is already committed is not written again.  A batch replayed after
 a failure therefore neither loses nor repeats rows.  All tables are versioned,
-so readers never see a half-written table.
+so readers never see a half-written table, and every table is split into parts
+of which a batch rewrites only those it touches: the legs table by ranges of leg
+ids, the exchanges by ranges of transfer ids, daily totals by month and account
+activity by hash buckets of the account.
 """
 
 from __future__ import annotations
@@ -20,11 +23,13 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampNTZType
 
+from hourbank.functions.numeric import int_div
 from hourbank.operators.ledger import leg_pairs
-from hourbank.plans.current_legs import merge_legs, read_legs
+from hourbank.plans.current_legs import IDS_PER_PART, LEG_COLUMNS, legs_table, read_legs, upsert_legs
 from hourbank.sources.schemas import LEGS_SCHEMA
-from hourbank.sources.sinks import commit_version, is_committed, latest_version, read_version
+from hourbank.sources.sinks import PartitionedTable, is_committed
 
 
 def leg_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,52 +45,71 @@ class KeyedTable:
 
     ``key`` is a column name present both in leg rows (possibly as an expression,
     ``leg_key``) and in the table's rows; ``compute`` builds the table rows for
-    a set of legs.  After each batch only the touched keys are recomputed.
+    a set of legs.  After each batch only the touched keys are recomputed, and
+    only the parts (``part``, a function of the key) holding them are rewritten.
     """
 
-    def __init__(self, root: str, key: str, leg_key, compute: Callable[[DataFrame], DataFrame]):
+    def __init__(self, root: str, key: str, leg_key, compute: Callable[[DataFrame], DataFrame],
+                 schema: StructType, part):
         self.root = root
         self.key = key
         self.leg_key = leg_key
         self.compute = compute
+        self.table = PartitionedTable(root, schema, part)
 
-    def refresh(self, spark: SparkSession, previous: DataFrame, current: DataFrame,
+    def refresh(self, spark: SparkSession, previous: DataFrame, current: DataFrame, all_current: DataFrame,
                 batch_ids: DataFrame, version: int) -> None:
+        """Recompute the keys of the batch's legs, old and new versions, as ``version``.
+
+        ``previous`` and ``current`` hold at least the batch's ids before and after
+        the merge; ``all_current`` is the whole current-legs table.
+        """
         if is_committed(spark, self.root, version):
             return
         touched = (previous.join(batch_ids, "id", "left_semi")
                    .unionByName(current.join(batch_ids, "id", "left_semi"))
                    .select(self.leg_key.alias(self.key)).distinct())
-        legs = current.withColumn("_k", self.leg_key).join(
+        parts = self.table.parts_of(touched)
+        legs = all_current.withColumn("_k", self.leg_key).join(
             touched.withColumnRenamed(self.key, "_k"), "_k", "left_semi").drop("_k")
         fresh = self.compute(legs)
-        if latest_version(spark, self.root) is not None and version > 1:
-            old = read_version(spark, self.root, version - 1)
-            fresh = old.join(touched, self.key, "left_anti").select(*fresh.columns).unionByName(fresh)
-        commit_version(fresh, self.root, version, note="stream")
+        kept = self.table.read(spark, version - 1, parts).join(touched, self.key, "left_anti")
+        self.table.commit(kept.select(*fresh.columns).unionByName(fresh), parts, version, note="stream")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_version(spark, self.root)
+        return self.table.read(spark)
 
 
 class LegFeedSink:
-    """``foreachBatch`` target: merge the batch into the legs table, refresh derived tables."""
+    """``foreachBatch`` target: merge the batch into the legs table, refresh derived tables.
+
+    Only the id ranges of the batch's legs are read and rewritten in the legs
+    table (:mod:`hourbank.plans.current_legs`).
+    """
 
-    def __init__(self, legs_root: str, derived: list[KeyedTable] | None = None):
+    def __init__(self, legs_root: str, derived: list[KeyedTable] | None = None,
+                 ids_per_part: int = IDS_PER_PART):
         self.legs_root = legs_root
         self.derived = derived or []
+        self.ids_per_part = ids_per_part
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
-        if not is_committed(spark, self.legs_root, version):
-            base = read_legs(spark, self.legs_root, version - 1)
-            commit_version(merge_legs(base, batch), self.legs_root, version, note="stream")
-        previous = read_legs(spark, self.legs_root, version - 1)
-        current = read_legs(spark, self.legs_root, version)
-        batch_ids = batch.select("id").distinct()
-        for table in self.derived:
-            table.refresh(spark, previous, current, batch_ids, version)
+        batch = batch.select(*LEG_COLUMNS).persist()
+        try:
+            table = legs_table(self.legs_root, self.ids_per_part)
+            parts = table.parts_of(batch)
+            if not is_committed(spark, self.legs_root, version):
+                upsert_legs(batch, self.legs_root, version, self.ids_per_part)
+            previous = read_legs(spark, self.legs_root, version - 1, parts)
+            current = read_legs(spark, self.legs_root, version, parts)
+            all_current = read_legs(spark, self.legs_root, version)
+            batch_ids = batch.select("id").distinct()
+            for table in self.derived:
+                table.refresh(spark, previous, current, all_current, batch_ids, version)
+        finally:
+            batch.unpersist()
 
 
 def run_feed(feed: DataFrame, sink: LegFeedSink, checkpoint: str, available_now: bool = True,
@@ -104,13 +128,22 @@ def run_feed(feed: DataFrame, sink: LegFeedSink, checkpoint: str, available_now:
 
 PAIR_STREAM_COLUMNS = ["id_mov1", "id_mov2", "transfer_id", "account_id_emis", "account_id_dest",
                        "amount", "created_at"]
+PAIR_STREAM_SCHEMA = StructType([StructField(c, LongType()) for c in PAIR_STREAM_COLUMNS[:-1]]
+                                + [StructField("created_at", TimestampNTZType())])
+# Transfers per part of the exchange table; accounts are spread over a fixed number of buckets.
+TRANSFERS_PER_PART = 1 << 23
+ACCOUNT_BUCKETS = 64
 
 
-def exchange_pairs_table(root: str) -> KeyedTable:
-    """Exchanges (every giving x receiving leg pair of a transfer), keyed by transfer."""
+def exchange_pairs_table(root: str, transfers_per_part: int = TRANSFERS_PER_PART) -> KeyedTable:
+    """Exchanges (every giving x receiving leg pair of a transfer), keyed by transfer.
+
+    Parts are ranges of transfer ids, so new transfers land in the newest parts.
+    """
     def compute(legs: DataFrame) -> DataFrame:
         return leg_pairs(legs).select(*PAIR_STREAM_COLUMNS)
-    return KeyedTable(root, "transfer_id", F.col("transfer_id"), compute)
+    return KeyedTable(root, "transfer_id", F.col("transfer_id"), compute, PAIR_STREAM_SCHEMA,
+                      int_div(F.col("transfer_id"), F.lit(transfers_per_part)))
 
 
 def bank_daily_hours_table(root: str, accounts: DataFrame) -> KeyedTable:
@@ -123,7 +156,10 @@ def bank_daily_hours_table(root: str, accounts: DataFrame) -> KeyedTable:
         return (giving.groupBy("bank_id", F.to_date("created_at").alias("day"))
                 .agg(F.count(F.lit(1)).alias("n_legs"), (-F.sum("amount") / 3600.0).alias("hours"))
                 .select("bank_id", "day", "n_legs", "hours"))
-    return KeyedTable(root, "day", F.to_date("created_at"), compute)
+    schema = StructType([StructField("bank_id", LongType()), StructField("day", DateType()),
+                         StructField("n_legs", LongType()), StructField("hours", DoubleType())])
+    month = F.year("day").cast("long") * 12 + F.month("day")
+    return KeyedTable(root, "day", F.to_date("created_at"), compute, schema, month)
 
 
 def account_activity_table(root: str) -> KeyedTable:
@@ -132,4 +168,8 @@ def account_activity_table(root: str) -> KeyedTable:
         return (legs.groupBy("account_id")
                 .agg(F.min("created_at").alias("first_leg_at"), F.max("created_at").alias("last_leg_at"),
                      F.count(F.lit(1)).alias("n_legs")))
-    return KeyedTable(root, "account_id", F.col("account_id"), compute)
+    schema = StructType([StructField("account_id", LongType()),
+                         StructField("first_leg_at", TimestampNTZType()),
+                         StructField("last_leg_at", TimestampNTZType()), StructField("n_legs", LongType())])
+    return KeyedTable(root, "account_id", F.col("account_id"), compute, schema,
+                      F.pmod(F.xxhash64("account_id"), F.lit(ACCOUNT_BUCKETS)))

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from hourbank.operators import ledger
 from hourbank.plans import current_legs
 from hourbank.sources.schemas import LEGS_SCHEMA
@@ -40,22 +42,39 @@ def test_merge_is_idempotent_and_order_free(spark):
     assert sorted(once.collect()) == expected and sorted(twice.collect()) == expected
 
 
-def test_upsert_equals_current_for_any_cut(spark, tmp_dir):
+@pytest.mark.parametrize("ids_per_part", [current_legs.IDS_PER_PART, 2])
+def test_upsert_equals_current_for_any_cut(spark, tmp_dir, ids_per_part):
     rows = _all_rows(spark)
     expected = sorted(ledger.current_movements(rows).collect())
     for i, cut in enumerate([_t(1, 12), _t(2, 12), _t(7)]):
         root = f"{tmp_dir}/legs{i}"
-        current_legs.create_legs_table(rows.where(rows.updated_at < cut), root)
-        current_legs.upsert_legs(rows.where(rows.updated_at >= cut), root)
+        current_legs.create_legs_table(rows.where(rows.updated_at < cut), root, ids_per_part)
+        current_legs.upsert_legs(rows.where(rows.updated_at >= cut), root, ids_per_part=ids_per_part)
         assert sorted(current_legs.read_legs(spark, root).collect()) == expected
-        current_legs.upsert_legs(rows.where(rows.updated_at >= cut), root)
+        current_legs.upsert_legs(rows.where(rows.updated_at >= cut), root, ids_per_part=ids_per_part)
         assert sorted(current_legs.read_legs(spark, root).collect()) == expected
 
 
+def test_upsert_rewrites_only_the_touched_id_ranges(spark, tmp_dir):
+    root = f"{tmp_dir}/legs"
+    current_legs.create_legs_table(spark.createDataFrame(FILES[0], LEGS_SCHEMA), root, ids_per_part=2)
+    # leg 2 (range 1) is corrected; legs 1 (range 0) and 3 (range 1) stay as they are
+    batch = spark.createDataFrame([(2, 10, 2, 900, _t(1), _t(9))], LEGS_SCHEMA)
+    version = current_legs.upsert_legs(batch, root, ids_per_part=2)
+    commit = spark.read.parquet(f"{root}/commits").where(f"version = {version}").first()
+    assert list(commit.touched) == [1] and list(commit.written) == [1]
+    rows = {r.id: r.amount for r in current_legs.read_legs(spark, root).collect()}
+    assert rows == {1: -3600, 2: 900, 3: -600}
+    before = {r.id: r.amount for r in current_legs.read_legs(spark, root, version - 1).collect()}
+    assert before == {1: -3600, 2: 1800, 3: -600}
+
+
 def _run(spark, root, accounts):
-    sink = feed.LegFeedSink(f"{root}/legs", [feed.exchange_pairs_table(f"{root}/pairs"),
+    # small parts, so that batches touch some parts and leave others
+    sink = feed.LegFeedSink(f"{root}/legs", [feed.exchange_pairs_table(f"{root}/pairs", 1),
                                              feed.bank_daily_hours_table(f"{root}/daily", accounts),
-                                             feed.account_activity_table(f"{root}/accounts")])
+                                             feed.account_activity_table(f"{root}/accounts")],
+                            ids_per_part=2)
     feed.run_feed(feed.leg_feed(spark, f"{root}/feed", files_per_batch=1), sink, f"{root}/checkpoint")
     return sink
 
