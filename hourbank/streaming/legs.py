@@ -19,8 +19,6 @@ activity by hash buckets of the account.
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampNTZType
@@ -40,41 +38,29 @@ def leg_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = N
     return reader.parquet(feed_dir)
 
 
-class KeyedTable:
-    """A table derived from the current legs whose rows are grouped by a key.
+class DerivedTable:
+    """A table kept up to date from the current legs, one micro-batch at a time.
 
-    ``key`` is a column name present both in leg rows (possibly as an expression,
-    ``leg_key``) and in the table's rows; ``compute`` builds the table rows for
-    a set of legs.  After each batch only the touched keys are recomputed, and
-    only the parts (``part``, a function of the key) holding them are rewritten.
+    ``refresh`` receives the batch's leg ids with their versions before
+    (``previous``) and after (``current``) the merge, restricted to the parts of
+    the legs table the batch touched, and writes the table's next version.  Each
+    table updates only the parts of its own storage that the batch affects.
     """
 
-    def __init__(self, root: str, key: str, leg_key, compute: Callable[[DataFrame], DataFrame],
-                 schema: StructType, part):
+    def __init__(self, root: str, schema: StructType, part):
         self.root = root
-        self.key = key
-        self.leg_key = leg_key
-        self.compute = compute
         self.table = PartitionedTable(root, schema, part)
 
     def refresh(self, spark: SparkSession, previous: DataFrame, current: DataFrame, all_current: DataFrame,
                 batch_ids: DataFrame, version: int) -> None:
-        """Recompute the keys of the batch's legs, old and new versions, as ``version``.
-
-        ``previous`` and ``current`` hold at least the batch's ids before and after
-        the merge; ``all_current`` is the whole current-legs table.
-        """
         if is_committed(spark, self.root, version):
             return
-        touched = (previous.join(batch_ids, "id", "left_semi")
-                   .unionByName(current.join(batch_ids, "id", "left_semi"))
-                   .select(self.leg_key.alias(self.key)).distinct())
-        parts = self.table.parts_of(touched)
-        legs = all_current.withColumn("_k", self.leg_key).join(
-            touched.withColumnRenamed(self.key, "_k"), "_k", "left_semi").drop("_k")
-        fresh = self.compute(legs)
-        kept = self.table.read(spark, version - 1, parts).join(touched, self.key, "left_anti")
-        self.table.commit(kept.select(*fresh.columns).unionByName(fresh), parts, version, note="stream")
+        self.update(spark, previous.join(batch_ids, "id", "left_semi"),
+                    current.join(batch_ids, "id", "left_semi"), all_current, version)
+
+    def update(self, spark: SparkSession, replaced: DataFrame, fresh: DataFrame, all_current: DataFrame,
+               version: int) -> None:
+        raise NotImplementedError
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark)
@@ -87,7 +73,7 @@ class LegFeedSink:
     table (:mod:`hourbank.plans.current_legs`).
     """
 
-    def __init__(self, legs_root: str, derived: list[KeyedTable] | None = None,
+    def __init__(self, legs_root: str, derived: list[DerivedTable] | None = None,
                  ids_per_part: int = IDS_PER_PART):
         self.legs_root = legs_root
         self.derived = derived or []
@@ -135,41 +121,127 @@ TRANSFERS_PER_PART = 1 << 23
 ACCOUNT_BUCKETS = 64
 
 
-def exchange_pairs_table(root: str, transfers_per_part: int = TRANSFERS_PER_PART) -> KeyedTable:
-    """Exchanges (every giving x receiving leg pair of a transfer), keyed by transfer.
+class ExchangePairs(DerivedTable):
+    """Exchanges: every giving x receiving leg pair of a transfer, among current legs.
+
+    Next to the pairs the table keeps the current legs arranged by transfer (the
+    state a stream-stream join would hold), both split into ranges of transfer
+    ids.  A batch rewrites the ranges of the transfers its legs belong to, before
+    and after the merge: their legs come from that state, never from a scan of
+    the whole legs table, so a leg that arrives long after its partner is still
+    paired.
+    """
 
-    Parts are ranges of transfer ids, so new transfers land in the newest parts.
+    def __init__(self, root: str, transfers_per_part: int = TRANSFERS_PER_PART):
+        part = int_div(F.col("transfer_id"), F.lit(transfers_per_part))
+        super().__init__(root, PAIR_STREAM_SCHEMA, part)
+        self.by_transfer = PartitionedTable(f"{root}/legs_by_transfer", LEGS_SCHEMA, part)
+
+    def update(self, spark, replaced, fresh, all_current, version):
+        transfers = replaced.select("transfer_id").unionByName(fresh.select("transfer_id")).distinct()
+        parts = self.table.parts_of(transfers)
+        if not is_committed(spark, self.by_transfer.root, version):
+            kept = self.by_transfer.read(spark, version - 1, parts).join(fresh.select("id"), "id", "left_anti")
+            self.by_transfer.commit(kept.unionByName(fresh.select(*LEG_COLUMNS)), parts, version, note="stream")
+        legs = self.by_transfer.read(spark, version, parts).join(transfers, "transfer_id", "left_semi")
+        pairs = leg_pairs(legs).select(*PAIR_STREAM_COLUMNS)
+        others = self.table.read(spark, version - 1, parts).join(transfers, "transfer_id", "left_anti")
+        self.table.commit(others.unionByName(pairs), parts, version, note="stream")
+
+
+class BankDailyHours(DerivedTable):
+    """Given time per (bank, day) of giving legs on accounts with a bank, split by month.
+
+    Stored as exact seconds: a batch adds the contributions of the new versions
+    of its legs and subtracts those of the versions they replace, so a
+    correction moves its amount instead of adding it.
     """
-    def compute(legs: DataFrame) -> DataFrame:
-        return leg_pairs(legs).select(*PAIR_STREAM_COLUMNS)
-    return KeyedTable(root, "transfer_id", F.col("transfer_id"), compute, PAIR_STREAM_SCHEMA,
-                      int_div(F.col("transfer_id"), F.lit(transfers_per_part)))
-
-
-def bank_daily_hours_table(root: str, accounts: DataFrame) -> KeyedTable:
-    """Given hours per (bank, day) of giving legs on accounts with a bank, keyed by day."""
-    banks = (accounts.where(F.col("organization_id").isNotNull())
-             .select(F.col("id").alias("account_id"), F.col("organization_id").alias("bank_id")))
-
-    def compute(legs: DataFrame) -> DataFrame:
-        giving = legs.where(F.col("amount") < 0).join(banks, "account_id")
-        return (giving.groupBy("bank_id", F.to_date("created_at").alias("day"))
-                .agg(F.count(F.lit(1)).alias("n_legs"), (-F.sum("amount") / 3600.0).alias("hours"))
-                .select("bank_id", "day", "n_legs", "hours"))
-    schema = StructType([StructField("bank_id", LongType()), StructField("day", DateType()),
-                         StructField("n_legs", LongType()), StructField("hours", DoubleType())])
-    month = F.year("day").cast("long") * 12 + F.month("day")
-    return KeyedTable(root, "day", F.to_date("created_at"), compute, schema, month)
-
-
-def account_activity_table(root: str) -> KeyedTable:
-    """First and last leg time and number of legs per account, keyed by account."""
-    def compute(legs: DataFrame) -> DataFrame:
+
+    def __init__(self, root: str, accounts: DataFrame):
+        schema = StructType([StructField("bank_id", LongType()), StructField("day", DateType()),
+                             StructField("n_legs", LongType()), StructField("seconds", LongType())])
+        super().__init__(root, schema, F.year("day").cast("long") * 12 + F.month("day"))
+        self.banks = (accounts.where(F.col("organization_id").isNotNull())
+                      .select(F.col("id").alias("account_id"), F.col("organization_id").alias("bank_id")))
+
+    def _signed(self, legs: DataFrame, sign: int) -> DataFrame:
+        return (legs.where(F.col("amount") < 0).join(self.banks, "account_id")
+                .select("bank_id", F.to_date("created_at").alias("day"), F.lit(sign).alias("_n"),
+                        (F.col("amount") * sign).alias("_s")))
+
+    def update(self, spark, replaced, fresh, all_current, version):
+        delta = (self._signed(replaced, -1).unionByName(self._signed(fresh, 1))
+                 .groupBy("bank_id", "day").agg(F.sum("_n").alias("_dn"), F.sum("_s").alias("_ds")))
+        parts = self.table.parts_of(delta)
+        old = self.table.read(spark, version - 1, parts)
+        rows = (old.join(delta, ["bank_id", "day"], "full")
+                .select("bank_id", "day",
+                        (F.coalesce("n_legs", F.lit(0)) + F.coalesce("_dn", F.lit(0))).cast("long").alias("n_legs"),
+                        (F.coalesce("seconds", F.lit(0)) + F.coalesce("_ds", F.lit(0))).cast("long").alias("seconds"))
+                .where(F.col("n_legs") > 0))
+        self.table.commit(rows, parts, version, note="stream")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.table.read(spark).select("bank_id", "day", "n_legs",
+                                             (-F.col("seconds") / 3600.0).alias("hours"))
+
+
+class AccountActivity(DerivedTable):
+    """First and last leg time and number of legs per account, in hash buckets of the account.
+
+    Counts change by the legs a batch adds to or moves away from an account.
+    The first and last time follow the new legs; only an account whose stored
+    first or last time came from a leg version that the batch replaced is
+    recomputed from the legs table.
+    """
+
+    def __init__(self, root: str, buckets: int = ACCOUNT_BUCKETS):
+        schema = StructType([StructField("account_id", LongType()),
+                             StructField("first_leg_at", TimestampNTZType()),
+                             StructField("last_leg_at", TimestampNTZType()), StructField("n_legs", LongType())])
+        super().__init__(root, schema, F.pmod(F.xxhash64("account_id"), F.lit(buckets)))
+
+    @staticmethod
+    def _summary(legs: DataFrame) -> DataFrame:
         return (legs.groupBy("account_id")
                 .agg(F.min("created_at").alias("first_leg_at"), F.max("created_at").alias("last_leg_at"),
                      F.count(F.lit(1)).alias("n_legs")))
-    schema = StructType([StructField("account_id", LongType()),
-                         StructField("first_leg_at", TimestampNTZType()),
-                         StructField("last_leg_at", TimestampNTZType()), StructField("n_legs", LongType())])
-    return KeyedTable(root, "account_id", F.col("account_id"), compute, schema,
-                      F.pmod(F.xxhash64("account_id"), F.lit(ACCOUNT_BUCKETS)))
+
+    def update(self, spark, replaced, fresh, all_current, version):
+        same = ["id", "account_id", "created_at"]
+        removed = replaced.select(*same).join(fresh.select(*same), same, "left_anti")
+        added = fresh.select(*same).join(replaced.select(*same), same, "left_anti")
+        accounts = removed.select("account_id").unionByName(added.select("account_id")).distinct()
+        parts = self.table.parts_of(accounts)
+        old = self.table.read(spark, version - 1, parts)
+        dirty = (removed.join(old, "account_id")
+                 .where((F.col("created_at") == F.col("first_leg_at"))
+                        | (F.col("created_at") == F.col("last_leg_at")))
+                 .select("account_id").distinct())
+        delta = (removed.select("account_id", F.lit(-1).alias("_n"), F.lit(None).cast("timestamp_ntz").alias("_t"))
+                 .unionByName(added.select("account_id", F.lit(1).alias("_n"), F.col("created_at").alias("_t")))
+                 .groupBy("account_id").agg(F.sum("_n").alias("_dn"), F.min("_t").alias("_lo"),
+                                            F.max("_t").alias("_hi")))
+        moved = (old.join(delta, "account_id", "full").join(dirty, "account_id", "left_anti")
+                 .select("account_id",
+                         F.least("first_leg_at", "_lo").alias("first_leg_at"),
+                         F.greatest("last_leg_at", "_hi").alias("last_leg_at"),
+                         (F.coalesce("n_legs", F.lit(0)) + F.coalesce("_dn", F.lit(0))).cast("long").alias("n_legs"))
+                 .where(F.col("n_legs") > 0))
+        rows = moved
+        if dirty.limit(1).count() > 0:
+            rows = rows.unionByName(self._summary(all_current.join(dirty, "account_id", "left_semi")))
+        self.table.commit(rows.select(*[f.name for f in self.table.schema.fields]), parts, version,
+                          note="stream")
+
+
+def exchange_pairs_table(root: str, transfers_per_part: int = TRANSFERS_PER_PART) -> ExchangePairs:
+    return ExchangePairs(root, transfers_per_part)
+
+
+def bank_daily_hours_table(root: str, accounts: DataFrame) -> BankDailyHours:
+    return BankDailyHours(root, accounts)
+
+
+def account_activity_table(root: str) -> AccountActivity:
+    return AccountActivity(root)
