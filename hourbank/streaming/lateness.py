@@ -1,29 +1,43 @@
 """How late ledger legs arrive in the feed.
 
 A leg is late when the feed had already delivered a leg with a newer
-``created_at``.  The report compares every leg of a micro-batch with the newest
-``created_at`` of all earlier micro-batches (kept as the report's running
-state), so one micro-batch is the resolution: legs within a batch are not
-compared with each other.  One report row per micro-batch; the report is a
-versioned table, and a replayed batch is not counted twice.
+``created_at``; its lateness is how far it lies behind the newest leg delivered
+before it.  Arrival order is the order of the feed files (modification time,
+then name) and of the rows within a file (``arrival_file``, ``arrival_row``,
+see :func:`hourbank.streaming.legs.leg_feed`).  Within a micro-batch, the newest
+earlier leg of a row is the greatest of: the running maximum before it in its
+own file (a window over one file), the maximum of the batch's earlier files
+(one row per file), and the newest leg of all earlier batches (the report's
+running state).  One report row per micro-batch; the report is a versioned
+table, and a replayed batch is not counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbank.sources.sinks import commit_version, is_committed, latest_version, read_version
 
 REPORT_SCHEMA = ("batch_id long, n_legs long, n_late long, pc_late double, "
                  "mean_lateness_hours double, max_lateness_hours double, newest_seen_at timestamp_ntz")
+ARRIVAL_FILE, ARRIVAL_ROW = "arrival_file", "arrival_row"
 
 
 def lateness_rows(batch: DataFrame, newest_before) -> DataFrame:
-    """The batch's legs with ``lateness_s``: seconds behind the newest earlier leg (0 if none)."""
-    newest = F.lit(newest_before).cast("timestamp_ntz")
+    """The batch's legs with ``lateness_s``: seconds behind the newest leg delivered before it (0 if none)."""
+    before_in_file = (Window.partitionBy(ARRIVAL_FILE).orderBy(ARRIVAL_ROW)
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    earlier_files = Window.orderBy(ARRIVAL_FILE).rowsBetween(Window.unboundedPreceding, -1)
+    # one row per file of the batch
+    carry = (batch.groupBy(ARRIVAL_FILE).agg(F.max("created_at").alias("_file_newest"))
+             .select(ARRIVAL_FILE, F.max("_file_newest").over(earlier_files).alias("_carry")))
+    rows = (batch.withColumn("_in_file", F.max("created_at").over(before_in_file))
+            .join(F.broadcast(carry), ARRIVAL_FILE))
+    newest = F.greatest(F.lit(newest_before).cast("timestamp_ntz"), F.col("_carry"), F.col("_in_file"))
     behind = F.timestamp_diff("SECOND", F.col("created_at"), newest)
-    return batch.withColumn("lateness_s", F.greatest(F.coalesce(behind, F.lit(0)), F.lit(0)))
+    return (rows.withColumn("lateness_s", F.greatest(F.coalesce(behind, F.lit(0)), F.lit(0)))
+            .drop("_carry", "_in_file"))
 
 
 class LateLegReport:
@@ -39,6 +53,7 @@ class LateLegReport:
             return
         previous = self.read(spark, version - 1)
         newest_before = previous.agg(F.max("newest_seen_at")).first()[0]
+        batch = batch.persist()
         rows = lateness_rows(batch, newest_before)
         late = F.col("lateness_s") > 0
         summary = rows.agg(
@@ -49,7 +64,10 @@ class LateLegReport:
             (F.max("lateness_s") / 3600.0).alias("max_lateness_hours"),
             F.greatest(F.max("created_at"), F.lit(newest_before).cast("timestamp_ntz"))
              .alias("newest_seen_at"))
-        commit_version(previous.unionByName(summary), self.root, version, note="late legs")
+        try:
+            commit_version(previous.unionByName(summary), self.root, version, note="late legs")
+        finally:
+            batch.unpersist()
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         if version == 0 or latest_version(spark, self.root) is None:

@@ -31,11 +31,19 @@ from hourbank.sources.sinks import PartitionedTable, is_committed
 
 
 def leg_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The feed folder as a stream of raw leg rows with the declared schema."""
+    """The feed folder as a stream of raw leg rows with the declared schema.
+
+    Each row also carries its place in the feed: ``arrival_file`` (the file's
+    modification time and name) and ``arrival_row`` (its row number in the file).
+    """
     reader = spark.readStream.schema(LEGS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(feed_dir)
+    return reader.parquet(feed_dir).select(
+        *LEG_COLUMNS,
+        F.struct(F.col("_metadata.file_modification_time").alias("time"),
+                 F.col("_metadata.file_name").alias("name")).alias("arrival_file"),
+        F.col("_metadata.row_index").alias("arrival_row"))
 
 
 class DerivedTable:

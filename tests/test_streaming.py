@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import types as T
 
 from hourbank.operators import ledger
 from hourbank.plans import current_legs
@@ -110,13 +111,41 @@ def test_replayed_batch_changes_nothing(spark, tmp_dir):
     assert sorted(current_legs.read_legs(spark, f"{tmp_dir}/legs").collect()) == before
 
 
+def _arrived(spark, files, first_file=0):
+    """Leg rows of consecutive feed files with their arrival columns."""
+    rows = [r + ((dt.datetime(2020, 2, 1, 0, 0, first_file + f), f"file-{first_file + f:03d}"), i)
+            for f, file_rows in enumerate(files) for i, r in enumerate(file_rows)]
+    arrival = T.StructType([T.StructField("time", T.TimestampNTZType()), T.StructField("name", T.StringType())])
+    schema = T.StructType(LEGS_SCHEMA.fields + [T.StructField("arrival_file", arrival),
+                                                T.StructField("arrival_row", T.LongType())])
+    return spark.createDataFrame(rows, schema)
+
+
 def test_late_leg_report(spark, tmp_dir):
     report = LateLegReport(f"{tmp_dir}/report")
     for i, rows in enumerate(FILES):
-        report(spark.createDataFrame(rows, LEGS_SCHEMA), i)
+        report(_arrived(spark, [rows], i), i)
+    # batch 3 has two files; made-up legs 7..10 arrive out of order inside the batch
+    later = [[(7, 13, 1, -60, _t(10), _t(10))],
+             [(8, 13, 2, 60, _t(3), _t(3)), (9, 14, 1, -60, _t(11), _t(11)), (10, 14, 2, 60, _t(10), _t(10))]]
+    report(_arrived(spark, later, 3), 3)
     rows = {r.batch_id: r for r in report.read(spark).collect()}
     assert rows[0].n_late == 0
     # batch 1: newest seen so far is 2 Jan; leg 2 and leg 1 (1 Jan) are a day late
     assert rows[1].n_late == 2 and rows[1].max_lateness_hours == 24.0
     # batch 2: newest seen is 5 Jan; leg 6 (1 Jan) is 96 h late, leg 4 (2 Jan) 72 h
     assert rows[2].n_late == 2 and rows[2].max_lateness_hours == 96.0
+    # batch 3: leg 8 (3 Jan) follows leg 7 of the earlier file (10 Jan), 168 h;
+    # leg 10 (10 Jan) follows leg 9 of its own file (11 Jan), 24 h
+    assert rows[3].n_late == 2 and rows[3].max_lateness_hours == 168.0
+    assert rows[3].mean_lateness_hours == 96.0 and rows[3].newest_seen_at == _t(11)
+
+
+def test_feed_rows_carry_their_arrival(spark, tmp_dir):
+    _stage(spark, f"{tmp_dir}/feed", FILES)
+    seen = []
+    query = (feed.leg_feed(spark, f"{tmp_dir}/feed", files_per_batch=1).writeStream
+             .foreachBatch(lambda df, i: seen.extend((i, r.id, r.arrival_row) for r in df.collect()))
+             .option("checkpointLocation", f"{tmp_dir}/ck").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sorted(seen) == sorted((i, r[0], j) for i, f in enumerate(FILES) for j, r in enumerate(f))
