@@ -222,12 +222,18 @@ def min_max_normalise(imputed: DataFrame, variables: list[str] | None = None,
 
 
 def cluster_profile(normalised: DataFrame, labels: DataFrame,
-                    variables: list[str] | None = None) -> DataFrame:
-    """Per cluster, the median of each normalised variable (nulls ignored)."""
+                    variables: list[str] | None = None, stat: str = "median") -> DataFrame:
+    """Per cluster, the median (or, with ``stat='mean'``, the mean) of each normalised variable.
+
+    Nulls are ignored.
+    """
+    if stat not in ("median", "mean"):
+        raise ValueError("stat must be 'median' or 'mean'")
     variables = variables or ANALYSIS_VARIABLES
+    agg = F.median if stat == "median" else F.avg
     rows = normalised.join(labels.select("bank_id", "cluster"), "bank_id")
     return (rows.groupBy(F.col("cluster").cast("int").alias("cluster"))
-            .agg(*[F.median(v).alias(v) for v in variables]))
+            .agg(*[agg(v).alias(v) for v in variables]))
 
 
 def typical_banks(raw: DataFrame, imputed: DataFrame, labels: DataFrame,

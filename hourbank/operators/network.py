@@ -203,6 +203,14 @@ def reciprocal_pairs(directed: DataFrame) -> DataFrame:
             .select("bank_id", "node_a", "node_b", "n_ab", "n_ba", "amount_ab", "amount_ba"))
 
 
+def node_communities(nodes: DataFrame, communities: DataFrame) -> DataFrame:
+    """The node table with each node's 1-based ``community``; 0 for a node without one."""
+    labels = communities.select("account_id", F.col("community").cast("int").alias("_community"))
+    return (nodes.join(labels, "account_id", "left")
+            .withColumn("community", F.coalesce(F.col("_community"), F.lit(0)).cast("int"))
+            .drop("_community"))
+
+
 def edge_communities(undirected: DataFrame, communities: DataFrame) -> DataFrame:
     """Label each edge with the community its two ends share, or 0 when they differ.
 

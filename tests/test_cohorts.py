@@ -196,3 +196,20 @@ def test_histogram_compare_densities(spark, frames):
     da, _ = np.histogram(xa, bins=20, range=rng, density=True)
     db, _ = np.histogram(xb, bins=20, range=rng, density=True)
     assert np.allclose(out.density_a, da) and np.allclose(out.density_b, db)
+
+
+def test_cluster_profile_mean_and_median(spark, frames):
+    _, imputed, _ = frames
+    normalised = cohorts.min_max_normalise(imputed)
+    labels = imputed.select("bank_id", (imputed.bank_id % 2).cast("int").alias("cluster"))
+    pdf = normalised.toPandas()
+    pdf["cluster"] = pdf.bank_id % 2
+    for stat in ("median", "mean"):
+        got = {r.cluster: r for r in cohorts.cluster_profile(normalised, labels, stat=stat).collect()}
+        want = getattr(pdf.groupby("cluster"), stat)(numeric_only=True)
+        for c in (0, 1):
+            for v in cohorts.ANALYSIS_VARIABLES:
+                w = want.loc[c, v]
+                assert (got[c][v] is None and pd.isna(w)) or got[c][v] == pytest.approx(w)
+    with pytest.raises(ValueError):
+        cohorts.cluster_profile(normalised, labels, stat="mode")

@@ -122,3 +122,12 @@ def test_bank_count(spark):
     assert network.bank_count(_directed(spark)).first().n_banks == 4
     empty = _directed(spark).where("bank_id < 0")
     assert network.bank_count(empty).first().n_banks == 0
+
+
+def test_node_communities_label_unknown_nodes_zero(spark):
+    nodes = spark.createDataFrame([(1, "Member"), (2, "Member"), (5, "Organization")],
+                                  "account_id long, special_type string")
+    communities = spark.createDataFrame([(1, 3), (2, 1)], "account_id long, community int")
+    rows = {r.account_id: (r.special_type, r.community)
+            for r in network.node_communities(nodes, communities).collect()}
+    assert rows == {1: ("Member", 3), 2: ("Member", 1), 5: ("Organization", 0)}
