@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from hourbank.operators import cohorts_sql as C
 from hourbank.operators import kpi_sql as K
 from hourbank.operators import ledger_sql as L
 from hourbank.operators import members_sql as M
@@ -48,11 +49,19 @@ PAIRS = {
     "kpi_history_dedup": (jobs.kpi_history_dedup_job, K.KPI_HISTORY_DEDUP_SQL),
     "kpi_latest": (jobs.kpi_latest_job, K.KPI_LATEST_SQL),
     "kpi_run_delta": (jobs.kpi_run_delta_job, K.KPI_RUN_DELTA_SQL),
+    "bank_profiling_run": (jobs.bank_profiling_run_job, C.BANK_PROFILE_SQL),
+    "kpi_long": (jobs.kpi_long_job, C.KPI_LONG_SQL),
+    "functional_banks": (jobs.functional_banks_job, C.FUNCTIONAL_BANKS_SQL),
+    "active_banks": (jobs.active_banks_job, C.ACTIVE_BANKS_SQL),
+    "profiles_in_hours": (jobs.profiles_in_hours_job, C.PROFILES_IN_HOURS_SQL),
+    "impute_profiles": (jobs.impute_profiles_job, C.IMPUTE_PROFILES_SQL),
+    "transform_features": (jobs.transform_features_job, C.TRANSFORM_FEATURES_SQL),
+    "min_max_normalise": (jobs.min_max_normalise_job, C.MIN_MAX_NORMALISE_SQL),
 }
 # Queries also checked on the small tables with nulls, repeated rows and repeated keys.
 ODD = ["current_movements", "transfers_with_bank", "category_share_amount", "organization_profile",
        "delay_first_transfer", "network_profile", "member_activity_edges", "kpi_history_dedup",
-       "kpi_run_delta"]
+       "kpi_run_delta", "bank_profiling_run", "impute_profiles"]
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
