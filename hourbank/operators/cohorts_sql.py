@@ -130,3 +130,12 @@ b AS (SELECT {", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in ANALY
 SELECT bank_id, {", ".join(
     f"CASE WHEN hi_{c} <> lo_{c} THEN ({c} - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}" for c in ANALYSIS_VARIABLES)}
 FROM y, b"""
+
+_ACTIVITY = ["bank_id", "bank_name", "timestamp", "n_transf_tot", "amount_tot", "ntransf_per_member",
+             "amount_per_member", "n_active_members", "pc_active", "pc_inert", "avg_delay", "n_posts",
+             "frac_posts", "npost_per_member", "n_offers", "n_inquiry", "n_group_post", "ratio_inquiry_offer",
+             "frac_group_posts"]
+
+# The activity indicators of the ten banks with the smallest ids.
+INDICATOR_GROUP_ACTIVITY_SQL = f"""
+SELECT {", ".join(f'"{c}"' for c in _ACTIVITY)} FROM ({BANK_PROFILE_SQL}) ORDER BY bank_id LIMIT 10"""
