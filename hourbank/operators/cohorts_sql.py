@@ -15,6 +15,7 @@ from hourbank.operators.members_sql import (ACTIVE_MEMBER_COUNTS_SQL, DELAY_FIRS
 from hourbank.operators.network_sql import NETWORK_PROFILE_SQL
 from hourbank.operators.profile_sql import ACTIVITY_LAST_YEAR_SQL, ORGANIZATION_PROFILE_SQL
 from hourbank.params import DEFAULT_END
+from hourbank.operators.stats import HISTOGRAM_VARIABLES
 from hourbank.plans.profiling import PROFILE_RUN_COLUMNS
 
 _CATS = [f"cat{c}" for c in range(1, 10)]
@@ -95,7 +96,7 @@ def _hours(c: str) -> str:
     return f"-{c}::DOUBLE / 3600" if c in ("amount_tot", "amount_per_member") else c
 
 
-_IMPUTED = _FUNCTIONAL + f""",
+IMPUTED_CTES = _IMPUTED = _FUNCTIONAL + f""",
 clean AS (SELECT bank_id, {", ".join(f"{_finite(_hours(c))} AS {c}" for c in IMPUTED_COLUMNS)} FROM functional),
 means AS (SELECT {", ".join(f"avg({c}) AS m_{c}" for c in MEAN_IMPUTED)} FROM clean),
 imputed AS (
@@ -123,13 +124,15 @@ def _log1p(c: str) -> str:
     return f"CASE WHEN {c} > -1 THEN log10(1 + {c}) END" if c in LOG_NORMALISED else f"{c}::DOUBLE"
 
 
-MIN_MAX_NORMALISE_SQL = f"""
-WITH {_IMPUTED},
+NORMALISED_CTES = _IMPUTED + f""",
 y AS (SELECT bank_id, {", ".join(f"{_log1p(c)} AS {c}" for c in ANALYSIS_VARIABLES)} FROM imputed),
-b AS (SELECT {", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in ANALYSIS_VARIABLES)} FROM y)
-SELECT bank_id, {", ".join(
-    f"CASE WHEN hi_{c} <> lo_{c} THEN ({c} - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}" for c in ANALYSIS_VARIABLES)}
-FROM y, b"""
+b AS (SELECT {", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in ANALYSIS_VARIABLES)} FROM y),
+normalised AS (
+  SELECT bank_id, {", ".join(
+      f"CASE WHEN hi_{c} <> lo_{c} THEN ({c} - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}" for c in ANALYSIS_VARIABLES)}
+  FROM y, b)"""
+
+MIN_MAX_NORMALISE_SQL = f"WITH {NORMALISED_CTES}\nSELECT * FROM normalised"
 
 _ACTIVITY = ["bank_id", "bank_name", "timestamp", "n_transf_tot", "amount_tot", "ntransf_per_member",
              "amount_per_member", "n_active_members", "pc_active", "pc_inert", "avg_delay", "n_posts",
@@ -139,3 +142,32 @@ _ACTIVITY = ["bank_id", "bank_name", "timestamp", "n_transf_tot", "amount_tot",
 # The activity indicators of the ten banks with the smallest ids.
 INDICATOR_GROUP_ACTIVITY_SQL = f"""
 SELECT {", ".join(f'"{c}"' for c in _ACTIVITY)} FROM ({BANK_PROFILE_SQL}) ORDER BY bank_id LIMIT 10"""
+
+# The series after this run: other dates' rows untouched, this date's rows replaced.
+KPI_APPEND_SQL = f"""
+SELECT kpi_name, kpi_value, bank_id, "timestamp", kpi_value_type FROM kpi_history
+WHERE "timestamp" <> TIMESTAMP '{DEFAULT_END.isoformat()} 23:59:59'
+UNION ALL
+({KPI_LONG_SQL})"""
+
+# Twenty equal bins per indicator over banks with exchanges; a value falls in the
+# bin whose edges hold it, the last bin closed.
+PROFILE_HISTOGRAM_SQL = f"""
+WITH wide AS ({BANK_PROFILE_SQL}),
+vals AS (
+  SELECT variable, value FROM (
+    SELECT bank_id, {", ".join(f"{c}::DOUBLE AS {c}" for c in HISTOGRAM_VARIABLES)}
+    FROM wide WHERE n_transf_tot > 0)
+  UNPIVOT (value FOR variable IN ({", ".join(HISTOGRAM_VARIABLES)}))),
+rng AS (
+  SELECT variable, CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+         CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+  FROM vals GROUP BY variable),
+grid AS (
+  SELECT variable, bin::INT AS bin, lo + bin * ((hi - lo) / 20) AS lower,
+         CASE WHEN bin = 19 THEN hi ELSE lo + (bin + 1) * ((hi - lo) / 20) END AS upper
+  FROM rng, range(20) t(bin))
+SELECT g.variable, g.bin, g.lower, g.upper, count(v.value)::BIGINT AS n
+FROM grid g LEFT JOIN vals v
+  ON v.variable = g.variable AND v.value >= g.lower AND (v.value < g.upper OR (g.bin = 19 AND v.value <= g.upper))
+GROUP BY 1, 2, 3, 4"""

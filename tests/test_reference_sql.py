@@ -58,6 +58,8 @@ PAIRS = {
     "transform_features": (jobs.transform_features_job, C.TRANSFORM_FEATURES_SQL),
     "min_max_normalise": (jobs.min_max_normalise_job, C.MIN_MAX_NORMALISE_SQL),
     "indicator_group_activity": (jobs.indicator_group_activity_job, C.INDICATOR_GROUP_ACTIVITY_SQL),
+    "kpi_append": (jobs.kpi_append_job, C.KPI_APPEND_SQL),
+    "profile_histogram": (jobs.profile_histogram_job, C.PROFILE_HISTOGRAM_SQL),
 }
 # Queries also checked on the small tables with nulls, repeated rows and repeated keys.
 ODD = ["current_movements", "transfers_with_bank", "category_share_amount", "organization_profile",
