@@ -60,6 +60,7 @@ PAIRS = {
     "indicator_group_activity": (jobs.indicator_group_activity_job, C.INDICATOR_GROUP_ACTIVITY_SQL),
     "kpi_append": (jobs.kpi_append_job, C.KPI_APPEND_SQL),
     "profile_histogram": (jobs.profile_histogram_job, C.PROFILE_HISTOGRAM_SQL),
+    "graph_profiling_run": (jobs.graph_profiling_run_job, N.GRAPH_PROFILING_RUN_SQL),
 }
 # Queries also checked on the small tables with nulls, repeated rows and repeated keys.
 ODD = ["current_movements", "transfers_with_bank", "category_share_amount", "organization_profile",
