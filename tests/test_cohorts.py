@@ -154,7 +154,7 @@ def test_typical_banks_match_sequential_trimming(spark, frames):
             m, sd = stat.mean(), stat.std()
             s = s[(s[v] >= m - sd) & (s[v] <= m + sd)]
         expected |= {(cl, b) for b in s.index}
-    assert got == expected
+    assert expected and got == expected
 
 
 def test_atypical_rules(spark, frames):
