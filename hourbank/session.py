@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Target size of shuffle partitions after coalescing and of split skewed ones.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot key even when that needs an extra shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
