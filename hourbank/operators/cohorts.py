@@ -80,16 +80,15 @@ def impute_profiles(functional: DataFrame) -> DataFrame:
     """Fill missing indicators: means for the three averages, 0 for everything else.
 
     NaN and infinite values count as missing.  An average without any value is 0.
-    The means come from one aggregate row, broadcast to every bank.
+    The means come from one aggregate row, read as a scalar subquery.
     """
     clean = functional.select("bank_id", *[finite_or_null(F.col(c)).alias(c) for c in IMPUTED_COLUMNS])
-    means = clean.agg(*[F.avg(c).alias(f"_mean_{c}") for c in MEAN_IMPUTED])
-    filled = clean.crossJoin(F.broadcast(means))
+    means = clean.agg(F.struct(*[F.avg(c).alias(c) for c in MEAN_IMPUTED])).scalar()
     cols = [F.col("bank_id")]
     for c in IMPUTED_COLUMNS:
-        fill = F.coalesce(F.col(f"_mean_{c}"), F.lit(0.0)) if c in MEAN_IMPUTED else F.lit(0.0)
+        fill = F.coalesce(means.getField(c), F.lit(0.0)) if c in MEAN_IMPUTED else F.lit(0.0)
         cols.append(F.coalesce(F.col(c), fill).alias(c))
-    return filled.select(*cols)
+    return clean.select(*cols)
 
 
 def transform_features(imputed: DataFrame) -> DataFrame:
@@ -212,13 +211,15 @@ def min_max_normalise(imputed: DataFrame, variables: list[str] | None = None,
     log_variables = LOG_NORMALISED if log_variables is None else log_variables
     y = imputed.select("bank_id", *[(log10_1p(F.col(v)) if v in log_variables
                                      else F.col(v).cast("double")).alias(v) for v in variables])
-    bounds = y.agg(*[F.min(v).alias(f"_lo_{v}") for v in variables],
-                   *[F.max(v).alias(f"_hi_{v}") for v in variables])
-    scaled = y.crossJoin(F.broadcast(bounds))
-    return scaled.select("bank_id", *[
-        F.when(F.col(f"_hi_{v}") != F.col(f"_lo_{v}"),
-               (F.col(v) - F.col(f"_lo_{v}")) / (F.col(f"_hi_{v}") - F.col(f"_lo_{v}"))).alias(v)
-        for v in variables])
+    # one aggregate row of bounds, read as a scalar subquery
+    bounds = y.agg(F.struct(*[F.min(v).alias(f"lo_{v}") for v in variables],
+                            *[F.max(v).alias(f"hi_{v}") for v in variables])).scalar()
+
+    def scaled(v: str) -> Column:
+        lo, hi = bounds.getField(f"lo_{v}"), bounds.getField(f"hi_{v}")
+        return F.when(hi != lo, (F.col(v) - lo) / (hi - lo))
+
+    return y.select("bank_id", *[scaled(v).alias(v) for v in variables])
 
 
 def cluster_profile(normalised: DataFrame, labels: DataFrame,

@@ -186,17 +186,17 @@ def _category_share(cube: DataFrame, measure: str, prefix: str) -> DataFrame:
     labels = [NOCAT] + SHARE_CATEGORIES
     wide = (per_class.where(F.col("_class").isin(labels))
             .groupBy("bank_id").pivot("_class", labels).agg(F.first("_v")))
-    # One row: which listed classes occur in any bank.  A class absent from a bank
-    # is 0 when another bank has it and null when no bank does.
-    seen = per_class.agg(*[F.max(F.when(F.col("_class") == c, True)).alias(f"_seen_{i}")
-                           for i, c in enumerate(labels)])
-    out = totals.join(wide, "bank_id", "left").crossJoin(F.broadcast(seen))
+    # One value (a scalar subquery): which listed classes occur in any bank.  A
+    # class absent from a bank is 0 when another bank has it and null when no bank does.
+    seen = per_class.agg(F.struct(*[F.max(F.when(F.col("_class") == c, True)).alias(f"_seen_{i}")
+                                    for i, c in enumerate(labels)])).scalar()
+    out = totals.join(wide, "bank_id", "left")
     cols = [F.col("bank_id")]
     for i, c in enumerate(labels):
         name = f"{prefix}nocat" if c == NOCAT else f"{prefix}cat{c}"
         share = F.bround(F.try_divide(F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("double"),
                                       F.col("_total").cast("double")) * 100.0, 2)
-        cols.append(F.when(F.col(f"_seen_{i}"), share).alias(name))
+        cols.append(F.when(seen.getField(f"_seen_{i}"), share).alias(name))
     return out.select(*cols)
 
 
@@ -254,12 +254,12 @@ def bank_activity_ranking(totals: DataFrame, organizations: DataFrame) -> DataFr
     ``totals`` has one row per bank (banks are a small, fixed dimension), so the
     global ranking window and the one-row grand total are cheap.
     """
-    grand = totals.agg(F.sum("amount_tot").alias("_grand"))
+    grand = totals.agg(F.sum("amount_tot")).scalar()
     names = organizations.select(F.col("id").alias("bank_id"), F.col("name").alias("bank_name"))
-    ranked = (totals.join(names, "bank_id", "left").crossJoin(F.broadcast(grand))
+    ranked = (totals.join(names, "bank_id", "left")
               .withColumn("hours", -F.col("amount_tot") / 3600.0)
               .withColumn("share", F.try_divide(F.col("amount_tot").cast("double"),
-                                                F.col("_grand").cast("double")) * 100.0))
+                                                grand.cast("double")) * 100.0))
     order = Window.orderBy(F.col("hours").desc(), F.col("bank_id").asc())
     return ranked.select(F.row_number().over(order).alias("rank"), "bank_id", "bank_name",
                          "n_transf_tot", "hours", "share")

@@ -60,8 +60,9 @@ def member_nodes(legs: DataFrame, accounts: DataFrame, members: DataFrame,
 
 def nodes_export(nodes: DataFrame, organizations: DataFrame) -> DataFrame:
     """Node table with the bank's id and name; nodes without a known bank are dropped."""
+    # the bank list is small and fixed; broadcasting it keeps a large bank's nodes spread
     banks = organizations.select(F.col("id").alias("bank_id"), F.col("name").alias("bank_name"))
-    return nodes.join(banks, nodes["organization_id"] == banks["bank_id"], "inner")
+    return nodes.join(F.broadcast(banks), nodes["organization_id"] == banks["bank_id"], "inner")
 
 
 def _members_of_accounts(account_ids: DataFrame, accounts: DataFrame, members: DataFrame) -> DataFrame:
@@ -120,15 +121,16 @@ def delay_first_transfer(legs: DataFrame, accounts: DataFrame, organizations: Da
     date counts as 0 days).  ``weight`` is the number of kept accounts.
     """
     first = legs.groupBy("account_id").agg(F.min("created_at").alias("first_leg"))
-    ledger_start = legs.agg(F.min("created_at").alias("_ledger_start"))
+    ledger_start = legs.agg(F.min("created_at")).scalar()
     acc = accounts.where(_is_member()).select(F.col("id").alias("account_id"), "accountable_id",
                                               "organization_id")
     banks = organizations.select(F.col("id").alias("organization_id"),
                                  F.to_date("created_at").alias("bank_entry"))
     mem = (members.select(F.col("id").alias("accountable_id"), "entry_date")
-           .crossJoin(F.broadcast(ledger_start))
-           .where(F.col("entry_date").cast("timestamp_ntz") >= F.col("_ledger_start")))
-    rows = (first.join(acc, "account_id").join(banks, "organization_id").join(mem, "accountable_id")
+           .where(F.col("entry_date").cast("timestamp_ntz") >= ledger_start))
+    # the bank list is small and fixed: broadcast, so a large bank's accounts stay spread
+    rows = (first.join(acc, "account_id").join(F.broadcast(banks), "organization_id")
+            .join(mem, "accountable_id")
             .withColumn("delay", days_truncated(F.col("entry_date").cast("timestamp_ntz"),
                                                 F.col("first_leg")))
             .where((F.col("entry_date") > F.col("bank_entry")) & (F.col("delay") >= 0)))

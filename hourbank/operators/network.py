@@ -80,8 +80,10 @@ def node_centrality(undirected: DataFrame) -> DataFrame:
     ends = (undirected.select("bank_id", F.col("node_a").alias("account_id"))
             .unionByName(undirected.select("bank_id", F.col("node_b").alias("account_id"))))
     degree = ends.groupBy("bank_id", "account_id").agg(F.count(F.lit(1)).alias("degree"))
+    # one row per bank (banks are the fixed dimension of organizations), so it is
+    # broadcast: the nodes of a large bank are never gathered on one join key
     sizes = degree.groupBy("bank_id").agg(F.count(F.lit(1)).alias("n_nodes"))
-    return (degree.join(sizes, "bank_id")
+    return (degree.join(F.broadcast(sizes), "bank_id")
             .withColumn("centrality",
                         F.when(F.col("n_nodes") == 1, F.lit(1.0))
                          .otherwise(F.col("degree") / (F.col("n_nodes") - 1))))

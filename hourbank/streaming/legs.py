@@ -172,13 +172,17 @@ class BankDailyHours(DerivedTable):
         self.banks = (accounts.where(F.col("organization_id").isNotNull())
                       .select(F.col("id").alias("account_id"), F.col("organization_id").alias("bank_id")))
 
-    def _signed(self, legs: DataFrame, sign: int) -> DataFrame:
-        return (legs.where(F.col("amount") < 0).join(self.banks, "account_id")
-                .select("bank_id", F.to_date("created_at").alias("day"), F.lit(sign).alias("_n"),
+    @staticmethod
+    def _signed(legs: DataFrame, sign: int) -> DataFrame:
+        return (legs.where(F.col("amount") < 0)
+                .select("account_id", F.to_date("created_at").alias("day"), F.lit(sign).alias("_n"),
                         (F.col("amount") * sign).alias("_s")))
 
     def update(self, spark, replaced, fresh, all_current, version):
-        delta = (self._signed(replaced, -1).unionByName(self._signed(fresh, 1))
+        # per (account, day) first, so that a busy account is one row per day when it meets accounts
+        per_account = (self._signed(replaced, -1).unionByName(self._signed(fresh, 1))
+                       .groupBy("account_id", "day").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s")))
+        delta = (per_account.join(self.banks, "account_id")
                  .groupBy("bank_id", "day").agg(F.sum("_n").alias("_dn"), F.sum("_s").alias("_ds")))
         parts = self.table.parts_of(delta)
         old = self.table.read(spark, version - 1, parts)
