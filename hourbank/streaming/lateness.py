@@ -6,9 +6,9 @@ before it.  Arrival order is the order of the feed files (modification time,
 then name) and of the rows within a file (``arrival_file``, ``arrival_row``,
 see :func:`hourbank.streaming.legs.leg_feed`).  Within a micro-batch, the newest
 earlier leg of a row is the greatest of: the running maximum before it in its
-own file (a window over one file), the maximum of the batch's earlier files
-(one row per file), and the newest leg of all earlier batches (the report's
-running state).  One report row per micro-batch; the report is a versioned
+block of a file (a window over at most ``BLOCK_ROWS`` rows), the maximum of the
+batch's earlier blocks (one row per block), and the newest leg of all earlier
+batches (the report's running state).  One report row per micro-batch; the report is a versioned
 table, and a replayed batch is not counted twice.
 """
 
@@ -17,34 +17,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourbank.functions.numeric import int_div
 from hourbank.sources.sinks import commit_version, is_committed, latest_version, read_version
 
 REPORT_SCHEMA = ("batch_id long, n_legs long, n_late long, pc_late double, "
                  "mean_lateness_hours double, max_lateness_hours double, newest_seen_at timestamp_ntz")
 ARRIVAL_FILE, ARRIVAL_ROW = "arrival_file", "arrival_row"
+# Rows of a feed file per block of the running maximum.
+BLOCK_ROWS = 1 << 20
 
 
-def lateness_rows(batch: DataFrame, newest_before) -> DataFrame:
-    """The batch's legs with ``lateness_s``: seconds behind the newest leg delivered before it (0 if none)."""
-    before_in_file = (Window.partitionBy(ARRIVAL_FILE).orderBy(ARRIVAL_ROW)
-                      .rowsBetween(Window.unboundedPreceding, -1))
-    earlier_files = Window.orderBy(ARRIVAL_FILE).rowsBetween(Window.unboundedPreceding, -1)
-    # one row per file of the batch
-    carry = (batch.groupBy(ARRIVAL_FILE).agg(F.max("created_at").alias("_file_newest"))
-             .select(ARRIVAL_FILE, F.max("_file_newest").over(earlier_files).alias("_carry")))
-    rows = (batch.withColumn("_in_file", F.max("created_at").over(before_in_file))
-            .join(F.broadcast(carry), ARRIVAL_FILE))
-    newest = F.greatest(F.lit(newest_before).cast("timestamp_ntz"), F.col("_carry"), F.col("_in_file"))
-    behind = F.timestamp_diff("SECOND", F.col("created_at"), newest)
-    return (rows.withColumn("lateness_s", F.greatest(F.coalesce(behind, F.lit(0)), F.lit(0)))
-            .drop("_carry", "_in_file"))
+def lateness_rows(batch: DataFrame, newest_before, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The batch's legs with ``lateness_s``: seconds (to the microsecond) behind the newest leg delivered
+    before it, 0 if none.
+
+    Each file is cut into blocks of ``block_rows`` consecutive rows, so a window
+    never holds more than a block, however large a file is.  A row's newest
+    earlier leg is the greatest of the running maximum before it in its block,
+    the maximum of all earlier blocks of the batch (in arrival order, one row per
+    block) and ``newest_before``.
+    """
+    blocked = batch.withColumn("_block", int_div(F.col(ARRIVAL_ROW), F.lit(block_rows)))
+    before_in_block = (Window.partitionBy(ARRIVAL_FILE, "_block").orderBy(ARRIVAL_ROW)
+                       .rowsBetween(Window.unboundedPreceding, -1))
+    earlier_blocks = Window.orderBy(ARRIVAL_FILE, "_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (blocked.groupBy(ARRIVAL_FILE, "_block").agg(F.max("created_at").alias("_block_newest"))
+             .select(ARRIVAL_FILE, "_block", F.max("_block_newest").over(earlier_blocks).alias("_carry")))
+    rows = (blocked.withColumn("_in_block", F.max("created_at").over(before_in_block))
+            .join(carry, [ARRIVAL_FILE, "_block"]))
+    newest = F.greatest(F.lit(newest_before).cast("timestamp_ntz"), F.col("_carry"), F.col("_in_block"))
+    behind = F.timestamp_diff("MICROSECOND", F.col("created_at"), newest) / 1e6
+    return (rows.withColumn("lateness_s", F.greatest(F.coalesce(behind, F.lit(0.0)), F.lit(0.0)))
+            .drop("_carry", "_in_block", "_block"))
 
 
 class LateLegReport:
     """``foreachBatch`` target writing one row per micro-batch to the report at ``root``."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, block_rows: int = BLOCK_ROWS):
         self.root = root
+        self.block_rows = block_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -54,7 +66,7 @@ class LateLegReport:
         previous = self.read(spark, version - 1)
         newest_before = previous.agg(F.max("newest_seen_at")).first()[0]
         batch = batch.persist()
-        rows = lateness_rows(batch, newest_before)
+        rows = lateness_rows(batch, newest_before, self.block_rows)
         late = F.col("lateness_s") > 0
         summary = rows.agg(
             F.lit(batch_id).cast("long").alias("batch_id"), F.count(F.lit(1)).alias("n_legs"),

@@ -121,8 +121,9 @@ def _arrived(spark, files, first_file=0):
     return spark.createDataFrame(rows, schema)
 
 
-def test_late_leg_report(spark, tmp_dir):
-    report = LateLegReport(f"{tmp_dir}/report")
+@pytest.mark.parametrize("block_rows", [1 << 20, 2, 1])
+def test_late_leg_report(spark, tmp_dir, block_rows):
+    report = LateLegReport(f"{tmp_dir}/report", block_rows)
     for i, rows in enumerate(FILES):
         report(_arrived(spark, [rows], i), i)
     # batch 3 has two files; made-up legs 7..10 arrive out of order inside the batch
