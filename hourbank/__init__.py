@@ -12,6 +12,7 @@ Layout:
 * ``operators`` the indicators, the network metrics, the KPI series, cohorts
 * ``plans``     whole jobs composed from operators, and one callable per query
 * ``streaming`` Structured Streaming versions of the ledger-leg consumers
+* ``cli``       the command line (``python -m hourbank``)
 """
 
 from hourbank.params import DEFAULT_AGE_REF, DEFAULT_END, DEFAULT_START, RunWindow
