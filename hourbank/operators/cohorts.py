@@ -83,7 +83,8 @@ def impute_profiles(functional: DataFrame) -> DataFrame:
     The means come from one aggregate row, read as a scalar subquery.
     """
     clean = functional.select("bank_id", *[finite_or_null(F.col(c)).alias(c) for c in IMPUTED_COLUMNS])
-    means = clean.agg(F.struct(*[F.avg(c).alias(c) for c in MEAN_IMPUTED])).scalar()
+    clean = clean.withColumn("_means", clean.agg(F.struct(*[F.avg(c).alias(c) for c in MEAN_IMPUTED])).scalar())
+    means = F.col("_means")
     cols = [F.col("bank_id")]
     for c in IMPUTED_COLUMNS:
         fill = F.coalesce(means.getField(c), F.lit(0.0)) if c in MEAN_IMPUTED else F.lit(0.0)
@@ -212,8 +213,9 @@ def min_max_normalise(imputed: DataFrame, variables: list[str] | None = None,
     y = imputed.select("bank_id", *[(log10_1p(F.col(v)) if v in log_variables
                                      else F.col(v).cast("double")).alias(v) for v in variables])
     # one aggregate row of bounds, read as a scalar subquery
-    bounds = y.agg(F.struct(*[F.min(v).alias(f"lo_{v}") for v in variables],
-                            *[F.max(v).alias(f"hi_{v}") for v in variables])).scalar()
+    y = y.withColumn("_bounds", y.agg(F.struct(*[F.min(v).alias(f"lo_{v}") for v in variables],
+                                              *[F.max(v).alias(f"hi_{v}") for v in variables])).scalar())
+    bounds = F.col("_bounds")
 
     def scaled(v: str) -> Column:
         lo, hi = bounds.getField(f"lo_{v}"), bounds.getField(f"hi_{v}")

@@ -190,7 +190,9 @@ def _category_share(cube: DataFrame, measure: str, prefix: str) -> DataFrame:
     # class absent from a bank is 0 when another bank has it and null when no bank does.
     seen = per_class.agg(F.struct(*[F.max(F.when(F.col("_class") == c, True)).alias(f"_seen_{i}")
                                     for i, c in enumerate(labels)])).scalar()
-    out = totals.join(wide, "bank_id", "left")
+    # attached once, so the subquery runs once
+    out = totals.join(wide, "bank_id", "left").withColumn("_seen", seen)
+    seen = F.col("_seen")
     cols = [F.col("bank_id")]
     for i, c in enumerate(labels):
         name = f"{prefix}nocat" if c == NOCAT else f"{prefix}cat{c}"
