@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 # How the .tiktoken vocabularies split a text into words, with Unicode's meaning of white space.
 PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-NO_RANK = 1 << 30
 SHELVES = 1 << 14
 
 
@@ -51,19 +50,20 @@ def encode_word(word: Column, rank: Callable[[Column], Column]) -> Column:
     The fold's state is the word's parts in brackets, as in <74><6865>.  A step joins
     the leftmost pair of lowest rank, wherever the word has it.  A dot marks the end.
     """
-    parts = lambda state: F.split(F.btrim(state, F.lit("<>.")), "><")
-
-    def lowest(own: Column) -> Column:
-        def rated(x: Column, i: Column) -> Column:
-            after = F.get(own, i + 1)
-            return F.struct(F.coalesce(rank(F.concat(x, after)), F.lit(NO_RANK)).alias("rank"), i.alias("at"), x.alias("x"), after.alias("y"))
-        return F.array_min(F.transform(own, rated))
+    parts = lambda state: F.split(F.replace(F.btrim(state, F.lit("<>.")), F.lit("<"), F.lit("")), ">")
 
     def step(state: Column, _: Column) -> Column:
-        def joined(pair: Column) -> Column:
-            apart, whole = F.concat(F.lit("<"), pair["x"], F.lit("><"), pair["y"], F.lit(">")), F.concat(F.lit("<"), pair["x"], pair["y"], F.lit(">"))
-            return F.when(pair["rank"] == NO_RANK, F.concat(state, F.lit("."))).otherwise(F.replace(state, apart, whole))
-        return F.when(F.endswith(state, F.lit(".")), state).otherwise(let(let(parts(state), lowest), joined))
+        def joined(own: Column) -> Column:
+            def at_lowest(ranks: Column) -> Column:
+                return let(F.array_position(ranks, F.array_min(ranks)).cast("int"), at)
+
+            def at(place: Column) -> Column:
+                x, y = F.get(own, place - 1), F.get(own, place)
+                apart, whole = F.concat(F.lit("<"), x, F.lit("><"), y, F.lit(">")), F.concat(F.lit("<"), x, y, F.lit(">"))
+                return F.when(place > 0, F.replace(state, apart, whole)).otherwise(F.concat(state, F.lit(".")))
+
+            return let(F.transform(own, lambda x, i: rank(F.concat(x, F.get(own, i + 1)))), at_lowest)
+        return F.when(F.endswith(state, F.lit(".")), state).otherwise(let(parts(state), joined))
 
     digits = F.lower(F.hex(F.encode(word, "utf-8")))
     folded = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), F.regexp_replace(digits, "(..)", "<$1>"), step)

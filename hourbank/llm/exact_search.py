@@ -56,7 +56,7 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256)
             out.append((np.full(len(others), query), ids[others], values))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
-    rows = valid_vectors(vectors).withColumn("part", F.lit(0))
+    rows = valid_vectors(vectors).withColumn("part", F.pmod("vec_id", F.lit(1)))  # a single part
     return best(against_blocks(rows.filter(is_query), rows, score, FOUND), k)
 
 
