@@ -25,7 +25,7 @@ from hourbank.session import new_work_dir
 
 START, END = np.uint64(0x5157A27), np.uint64(0xE2D)  # stand before the first word and after the last one
 LEVEL_BASE = 1.5
-BLOCK = 16 << 20
+BLOCK = 6 << 20
 LEVELS = np.arange(80)
 # The middle of the counts that share a level; level 0 is a count of 0.
 MIDDLE = np.where(LEVELS > 0, (np.ceil(LEVEL_BASE ** (LEVELS - 1.0)) + np.ceil(LEVEL_BASE ** LEVELS) - 1) / 2, 0)
