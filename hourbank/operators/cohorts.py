@@ -131,14 +131,14 @@ def _nearest(point: list[str], centers: dict[int, list[float]]) -> Column:
 
 
 def kmeans_labels(points: DataFrame, k: int, columns: list[str] | None = None, seed: int = 42,
-                  max_refinements: int = 100) -> DataFrame:
+                  max_refinements: int = 1000) -> DataFrame:
     """k-means cluster of every row (``bank_id``, ``cluster`` in 0..k-1).
 
     Spark ML fits the model; Lloyd steps then run to a fixed point, so that every
     row is at least as close to the mean of its own cluster as to any other
     cluster's mean.  A cluster that empties is re-seeded with the row farthest
     from its current centre while distinct rows remain.  Only the k centres
-    travel to the driver.  ``points`` should be a written table: it is scanned
+    travel to the driver.  If ``max_refinements`` steps do not reach a fixed point, an error is raised.  ``points`` should be a written table: it is scanned
     once per step.
     """
     columns = columns or ["pc1", "pc2", "pc3"]
@@ -148,8 +148,9 @@ def kmeans_labels(points: DataFrame, k: int, columns: list[str] | None = None, s
                    tol=0.0).fit(assembled)
     centers = {i: [float(x) for x in c] for i, c in enumerate(model.clusterCenters())}
     n_distinct = base.select(*columns).distinct().count()
-    labelled = base.withColumn("cluster", _nearest(columns, centers))
+    nearest = _nearest(columns, centers)
     for _ in range(max_refinements):
+        labelled = base.withColumn("cluster", nearest)
         stats = labelled.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in columns]).collect()
         means = {int(r["cluster"]): [float(r[c]) for c in columns] for r in stats}
         missing = [lab for lab in range(k) if lab not in means]
@@ -157,13 +158,10 @@ def kmeans_labels(points: DataFrame, k: int, columns: list[str] | None = None, s
             far = (labelled.withColumn("_d", _own_distance(columns, means))
                    .orderBy(F.col("_d").desc()).select(*columns).first())
             means[missing[0]] = [float(far[c]) for c in columns]
-        relabelled = base.withColumn("cluster", _nearest(columns, means))
-        changed = (relabelled.alias("n").join(labelled.alias("o"), "bank_id")
-                   .where(F.col("n.cluster") != F.col("o.cluster")).limit(1).count())
-        labelled = relabelled
-        if not changed and len(means) == min(k, max(n_distinct, 1)):
-            break
-    return labelled.select("bank_id", "cluster")
+        before, nearest = nearest, _nearest(columns, means)
+        if len(means) == min(k, max(n_distinct, 1)) and base.where(before != nearest).isEmpty():
+            return base.select("bank_id", nearest.alias("cluster"))
+    raise RuntimeError(f"no fixed point after {max_refinements} steps")
 
 
 def _own_distance(columns: list[str], means: dict[int, list[float]]) -> Column:

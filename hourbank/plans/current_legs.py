@@ -53,7 +53,7 @@ def create_legs_table(movements: DataFrame, root: str, ids_per_part: int = IDS_P
 
 
 def upsert_legs(batch: DataFrame, root: str, version: int | None = None,
-                ids_per_part: int = IDS_PER_PART) -> int:
+                ids_per_part: int = IDS_PER_PART, note: str = "merge") -> int:
     """Merge a batch of raw leg rows into the table at ``root``; return the new version.
 
     Only the id ranges of the batch are read and rewritten.  With ``version``
@@ -65,4 +65,4 @@ def upsert_legs(batch: DataFrame, root: str, version: int | None = None,
     touched = table.parts_of(batch)
     base = table.read(spark, None if version is None else version - 1, touched)
     merged = current_movements(base.unionByName(batch)).select(*LEG_COLUMNS)
-    return table.commit(merged, touched, version, note="merge")
+    return table.commit(merged, touched, version, note=note)

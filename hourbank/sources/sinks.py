@@ -73,8 +73,8 @@ def read_version(spark: SparkSession, root: str, version: int | None = None,
 def commit_version(df: DataFrame, root: str, version: int | None = None, note: str = "") -> int:
     """Write ``df`` as a new version and commit it; return its number.
 
-    ``version`` may be given to make a retried write idempotent (a stream writes
-    version ``batch_id + 1``); rewriting an uncommitted version replaces its rows.
+    ``version`` may be given to make a retried write idempotent (a stream finds
+    its batch by :func:`version_noted`); rewriting an uncommitted version replaces its rows.
     """
     spark = df.sparkSession
     if version is None:
@@ -95,6 +95,19 @@ def is_committed(spark: SparkSession, root: str, version: int) -> bool:
     return commits.where(F.col("version") == version).limit(1).count() > 0
 
 
+def batch_note(batch: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch by its stream (the id kept in the stream's checkpoint) and its number."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream {stream} batch {batch_id}"
+
+
+def version_noted(spark: SparkSession, root: str, note: str) -> int | None:
+    """The version committed with ``note``, or ``None``."""
+    commits = _committed_versions(spark, root)
+    row = None if commits is None else commits.where(F.col("note") == note).agg(F.max("version").alias("v")).first()
+    return None if row is None or row["v"] is None else int(row["v"])
+
+
 class PartitionedTable:
     """A versioned table split into parts, where a version rewrites only the parts it touches.
 

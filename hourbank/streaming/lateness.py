@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbank.functions.numeric import int_div
-from hourbank.sources.sinks import commit_version, is_committed, latest_version, read_version
+from hourbank.sources.sinks import batch_note, commit_version, latest_version, read_version, version_noted
 
 REPORT_SCHEMA = ("batch_id long, n_legs long, n_late long, pc_late double, "
                  "mean_lateness_hours double, max_lateness_hours double, newest_seen_at timestamp_ntz")
@@ -60,9 +60,10 @@ class LateLegReport:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_id + 1
-        if is_committed(spark, self.root, version):
+        note = batch_note(batch, batch_id)
+        if version_noted(spark, self.root, note) is not None:
             return
+        version = (latest_version(spark, self.root) or 0) + 1
         previous = self.read(spark, version - 1)
         newest_before = previous.agg(F.max("newest_seen_at")).first()[0]
         batch = batch.persist()
@@ -77,7 +78,7 @@ class LateLegReport:
             F.greatest(F.max("created_at"), F.lit(newest_before).cast("timestamp_ntz"))
              .alias("newest_seen_at"))
         try:
-            commit_version(previous.unionByName(summary), self.root, version, note="late legs")
+            commit_version(previous.unionByName(summary), self.root, version, note=note)
         finally:
             batch.unpersist()
 

@@ -27,7 +27,7 @@ from hourbank.functions.numeric import int_div
 from hourbank.operators.ledger import leg_pairs
 from hourbank.plans.current_legs import IDS_PER_PART, LEG_COLUMNS, legs_table, read_legs, upsert_legs
 from hourbank.sources.schemas import LEGS_SCHEMA
-from hourbank.sources.sinks import PartitionedTable, is_committed
+from hourbank.sources.sinks import batch_note, is_committed, latest_version, PartitionedTable, version_noted
 
 
 def leg_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -89,13 +89,15 @@ class LegFeedSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_id + 1
+        note = batch_note(batch, batch_id)
         batch = batch.select(*LEG_COLUMNS).persist()
         try:
             table = legs_table(self.legs_root, self.ids_per_part)
             parts = table.parts_of(batch)
-            if not is_committed(spark, self.legs_root, version):
-                upsert_legs(batch, self.legs_root, version, self.ids_per_part)
+            version = version_noted(spark, self.legs_root, note)
+            if version is None:  # else the batch is delivered again after a restart
+                version = (latest_version(spark, self.legs_root) or 0) + 1
+                upsert_legs(batch, self.legs_root, version, self.ids_per_part, note)
             previous = read_legs(spark, self.legs_root, version - 1, parts)
             current = read_legs(spark, self.legs_root, version, parts)
             all_current = read_legs(spark, self.legs_root, version)

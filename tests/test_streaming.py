@@ -150,3 +150,14 @@ def test_feed_rows_carry_their_arrival(spark, tmp_dir):
              .option("checkpointLocation", f"{tmp_dir}/ck").trigger(availableNow=True).start())
     query.awaitTermination()
     assert sorted(seen) == sorted((i, r[0], j) for i, f in enumerate(FILES) for j, r in enumerate(f))
+
+
+def test_stream_into_a_loaded_table_keeps_every_batch(spark, tmp_dir):
+    current_legs.create_legs_table(spark.createDataFrame(FILES[0], LEGS_SCHEMA), f"{tmp_dir}/legs", 2)
+    _stage(spark, f"{tmp_dir}/feed", FILES[1:2])
+    sink = feed.LegFeedSink(f"{tmp_dir}/legs", ids_per_part=2)
+    feed.run_feed(feed.leg_feed(spark, f"{tmp_dir}/feed", files_per_batch=1), sink, f"{tmp_dir}/checkpoint")
+    _stage(spark, f"{tmp_dir}/feed", FILES[2:])
+    # a new checkpoint counts its batches from 0 again, and delivers the first file once more
+    feed.run_feed(feed.leg_feed(spark, f"{tmp_dir}/feed", files_per_batch=1), sink, f"{tmp_dir}/checkpoint2")
+    assert sorted(current_legs.read_legs(spark, f"{tmp_dir}/legs").collect()) == sorted(ledger.current_movements(_all_rows(spark)).collect())
