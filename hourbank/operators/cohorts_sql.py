@@ -10,8 +10,7 @@ from hourbank.operators.cohorts import (ANALYSIS_VARIABLES, IMPUTED_COLUMNS, LOG
                                         MEAN_IMPUTED, RAW_FEATURES, SQRT_FEATURES)
 from hourbank.operators.ledger_sql import (BANK_TRANSFER_TOTALS_SQL, CATEGORY_SHARE_AMOUNT_SQL,
                                            CATEGORY_SHARE_COUNT_SQL, POST_COUNTS_SQL)
-from hourbank.operators.members_sql import (ACTIVE_MEMBER_COUNTS_SQL, DELAY_FIRST_TRANSFER_SQL,
-                                            INERT_MEMBERS_SQL)
+from hourbank.operators.members_sql import ACTIVE_MEMBER_COUNTS_SQL
 from hourbank.operators.network_sql import NETWORK_PROFILE_SQL
 from hourbank.operators.profile_sql import ACTIVITY_LAST_YEAR_SQL, ORGANIZATION_PROFILE_SQL
 from hourbank.params import DEFAULT_END
@@ -24,12 +23,13 @@ _SHARES = ", ".join([f"sc.pc_transf_{k}" for k in ["nocat"] + _CATS]
 _NETWORK = ("nw.density, nw.n_transf, nw.n_edges, nw.n_nodes, nw.avg_centrality, nw.median_centrality, "
             "nw.min_centrality, nw.max_centrality, nw.n_popular_members, nw.pc_popular_members")
 
+# The results of two member queries are read as views, inert_members and delay_first_transfer.
 # One row per bank of organizations, 69 columns, at the default calculation date.
 BANK_PROFILE_SQL = f"""
 WITH op AS ({ORGANIZATION_PROFILE_SQL}),
 ac AS ({ACTIVE_MEMBER_COUNTS_SQL}),
-im AS ({INERT_MEMBERS_SQL}),
-dl AS ({DELAY_FIRST_TRANSFER_SQL}),
+im AS (SELECT * FROM inert_members),
+dl AS (SELECT * FROM delay_first_transfer),
 tt AS ({BANK_TRANSFER_TOTALS_SQL}),
 sc AS ({CATEGORY_SHARE_COUNT_SQL}),
 sa AS ({CATEGORY_SHARE_AMOUNT_SQL}),

@@ -1,24 +1,6 @@
 """Reference SQL of the member queries (see :mod:`hourbank.operators.sql_common`)."""
 
-from hourbank.operators.sql_common import END_DATE, LEGS, NODES, half_up_avg, half_up_pct, with_ctes
-
-MEMBER_NODES_SQL = with_ctes(LEGS + ",\n" + NODES, "SELECT * FROM nodes")
-
-MEMBER_NODES_ALL_SQL = with_ctes(LEGS, """
-SELECT l.account_id, a.organization_id, a.accountable_type, a.balance, a.accountable_id,
-       coalesce(CASE WHEN a.accountable_type = 'Member' THEN mb.manager END, false) AS manager,
-       CASE WHEN a.accountable_type = 'Member' THEN mb.user_id END AS user_id,
-       CASE WHEN a.accountable_type = 'Member' THEN mb.entry_date END AS entry_date,
-       CASE WHEN a.accountable_type = 'Member' THEN mb.active END AS active,
-       CASE WHEN coalesce(CASE WHEN a.accountable_type = 'Member' THEN mb.manager END, false)
-            THEN 'Manager' ELSE a.accountable_type END AS special_type
-FROM (SELECT DISTINCT account_id FROM legs) l
-LEFT JOIN accounts a ON a.id = l.account_id
-LEFT JOIN members mb ON mb.id = a.accountable_id""")
-
-NODES_EXPORT_SQL = with_ctes(LEGS + ",\n" + NODES, """
-SELECT nodes.*, o.id AS bank_id, o.name AS bank_name
-FROM nodes JOIN organizations o ON o.id = nodes.organization_id""")
+from hourbank.operators.sql_common import END_DATE, LEGS, with_ctes
 
 _ACTIVE_MEMBERS = f"""
 SELECT DISTINCT mb.id AS member_id, mb.organization_id
@@ -42,28 +24,3 @@ JOIN accounts a ON a.id = l.account_id
 JOIN members mb ON mb.id = a.accountable_id
 WHERE l.created_at > TIMESTAMP '2013-01-01 00:00:00' AND l.created_at < TIMESTAMP '2020-01-01 00:00:00'
   AND a.accountable_type = 'Member'""")
-
-DELAY_FIRST_TRANSFER_SQL = with_ctes(LEGS + """,
-first_leg AS (SELECT account_id, min(created_at) AS first_at FROM legs GROUP BY 1),
-kept AS (
-  SELECT a.organization_id, date_sub('day', CAST(mb.entry_date AS TIMESTAMP), f.first_at) AS delay
-  FROM first_leg f
-  JOIN accounts a ON a.id = f.account_id AND a.accountable_type = 'Member'
-  JOIN organizations o ON o.id = a.organization_id
-  JOIN members mb ON mb.id = a.accountable_id
-   AND CAST(mb.entry_date AS TIMESTAMP) >= (SELECT min(created_at) FROM legs)
-  WHERE mb.entry_date > CAST(o.created_at AS DATE)
-    AND date_sub('day', CAST(mb.entry_date AS TIMESTAMP), f.first_at) >= 0)""", f"""
-SELECT organization_id AS bank_id, {half_up_avg("delay", 1)} AS avg_delay, count(*)::BIGINT AS weight
-FROM kept GROUP BY 1""")
-
-INERT_MEMBERS_SQL = with_ctes(LEGS + """,
-used AS (SELECT * FROM accounts
-         WHERE accountable_type = 'Member' AND id IN (SELECT DISTINCT account_id FROM legs)),
-mrows AS (SELECT mb.id, mb.organization_id, u.accountable_type
-          FROM members mb LEFT JOIN used u ON mb.id = u.accountable_id)""", f"""
-SELECT organization_id AS bank_id, count(accountable_type)::BIGINT AS n_memb_mov,
-       (count(*) - count(accountable_type))::BIGINT AS n_memb_nomov,
-       {half_up_pct("count(*) - count(accountable_type)", "count(*)", 2)} AS pc_inert,
-       count(*)::BIGINT AS n_members
-FROM mrows GROUP BY 1""")

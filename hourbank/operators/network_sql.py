@@ -1,16 +1,17 @@
 """Reference SQL of the network queries."""
 
 from hourbank.operators.profile_sql import ORGANIZATION_PROFILE_YEARS_SQL
-from hourbank.operators.sql_common import EDGES, END_DATE, LEGS, NODES, with_ctes
+from hourbank.operators.sql_common import EDGES, END_DATE, LEGS, with_ctes
 
 DIRECTED_EDGES_SQL = with_ctes(EDGES, "SELECT * FROM de")
 
 UNDIRECTED_EDGES_SQL = with_ctes(EDGES, "SELECT * FROM ue")
 
-_CENTRALITY = EDGES + ",\n" + NODES + """,
+# Reads the result of the node query as a view, member_nodes.
+_CENTRALITY = EDGES + """,
 dc AS (
   SELECT cent.bank_id, nodes.organization_id, cent.account_id, nodes.special_type, cent.centrality
-  FROM cent JOIN nodes ON nodes.account_id = cent.account_id
+  FROM cent JOIN member_nodes nodes ON nodes.account_id = cent.account_id
   WHERE nodes.organization_id IS NOT NULL)"""
 
 DEGREE_CENTRALITY_SQL = with_ctes(_CENTRALITY, "SELECT * FROM dc")

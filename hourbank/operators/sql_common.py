@@ -62,20 +62,6 @@ cent AS (
          CASE WHEN sizes.n_nodes = 1 THEN 1.0 ELSE deg.degree::DOUBLE / (sizes.n_nodes - 1) END AS centrality
   FROM deg JOIN sizes USING (bank_id))"""
 
-# Node table: accounts with a leg, with member columns for 'Member' accounts.
-NODES = """nodes AS (
-  SELECT a.id AS account_id, a.organization_id, a.accountable_type, a.balance, a.accountable_id,
-         coalesce(CASE WHEN a.accountable_type = 'Member' THEN mb.manager END, false) AS manager,
-         CASE WHEN a.accountable_type = 'Member' THEN mb.id END AS member_id,
-         CASE WHEN a.accountable_type = 'Member' THEN mb.user_id END AS user_id,
-         CASE WHEN a.accountable_type = 'Member' THEN mb.entry_date END AS entry_date,
-         CASE WHEN a.accountable_type = 'Member' THEN mb.active END AS active,
-         CASE WHEN coalesce(CASE WHEN a.accountable_type = 'Member' THEN mb.manager END, false)
-              THEN 'Manager' ELSE a.accountable_type END AS special_type
-  FROM (SELECT DISTINCT account_id FROM legs) l
-  JOIN accounts a ON a.id = l.account_id
-  LEFT JOIN members mb ON mb.id = a.accountable_id)"""
-
 
 def with_ctes(ctes: str, body: str) -> str:
     return f"WITH {ctes}\n{body}"

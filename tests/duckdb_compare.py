@@ -16,13 +16,15 @@ TABLES = ["organizations", "users", "members", "accounts", "posts", "transfers",
           "kpi_history"]
 
 
-def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(base_dir: str, sql: str, views: dict[str, DataFrame] | None = None) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
     try:
         for name in TABLES:
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
+        for name, df in (views or {}).items():
+            con.register(name, df.toArrow())
         cur = con.execute(sql)
         cols = [d[0] for d in cur.description]
         return cols, cur.fetchall()

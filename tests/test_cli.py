@@ -9,7 +9,7 @@ from hourbank.cli import main, parser
 from hourbank.operators.kpi import KpiSeries
 from hourbank.plans import jobs
 from hourbank.sources.jdbc import range_read_options
-from hourbank.testing import compare
+from tests.duckdb_compare import compare
 
 
 def test_profile_command_writes_profile_and_appends_kpis_once(spark, data_root, tmp_dir):
