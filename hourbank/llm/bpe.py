@@ -70,7 +70,7 @@ def encode_word(word: Column, rank: Callable[[Column], Column]) -> Column:
     return F.coalesce(let(rank(digits), lambda r: F.when(r.isNotNull(), F.array(r))), F.transform(parts(folded), rank))
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], common_words: int = 200_000) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], common_words: int = 60_000) -> DataFrame:
     """Add ``ids``, the token ids of ``text``, to every row of ``docs``; null and empty texts have none.
 
     The ``common_words`` most frequent words of all texts are encoded once and looked
