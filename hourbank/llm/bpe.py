@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 # How the .tiktoken vocabularies split a text into words, with Unicode's meaning of white space.
 PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHELVES = 1 << 14
+MISSING = "~"  # sorts after all digits
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -27,16 +28,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def literal_map(entries: Iterable[tuple[str, object]], kind: str) -> Callable[[Column], Column]:
-    """A literal map, as a function from a key to its value or null.
+def literal_map(entries: Iterable[tuple[str, str]]) -> Callable[[Column], Column]:
+    """A literal map between strings, as a function from a key to its value or ``MISSING``.
 
-    Spark searches a map from end to end, so the entries are spread over many small ones by the key's CRC-32.
+    Keys are hexadecimal digits in capitals; values are not empty and have no ``;``.  Every
+    task receives its own copy of the map, and a few thousand strings travel much
+    faster than a map's many small objects.  So a key's CRC-32 names a shelf, and a
+    shelf is one string such as ``~;6162=7;6364=12;``.
     """
-    shelves: list[dict] = [{} for _ in range(SHELVES)]
+    shelves = [[MISSING] for _ in range(SHELVES)]
     for key, value in entries:
-        shelves[zlib.crc32(key.encode()) % SHELVES][key] = value
-    table = F.from_json(F.lit(json.dumps(shelves, ensure_ascii=False)), f"array<map<string,{kind}>>")
-    return lambda key: F.try_element_at(F.get(table, F.crc32(key.cast("binary")) % SHELVES), key)
+        shelves[zlib.crc32(key.encode()) % SHELVES].append(f"{key}={value}")
+    table = F.split(F.lit("\n".join(";".join([*shelf, ""]) for shelf in shelves)), "\n")
+
+    def lookup(key: Column) -> Column:
+        shelf = F.get(table, F.crc32(key.cast("binary")) % SHELVES)
+        # without the key the whole shelf is left, which begins with MISSING
+        found = F.call_function("substring_index", shelf, F.concat(F.lit(";"), key, F.lit("=")), F.lit(-1))
+        return F.substring_index(found, ";", 1)
+    return lookup
+
+
+def rank_map(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
+    """A token's rank by its bytes in hexadecimal digits; as digits of one width, so that ranks compare as text."""
+    width = len(str(max(ranks.values(), default=0)))
+    return literal_map((token.hex().upper(), f"{r:0{width}}") for token, r in ranks.items())
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -44,30 +60,31 @@ def let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def encode_word(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """Ids of one word.  ``rank`` gives a token's rank by its bytes in hexadecimal digits.
+def or_else(found: Column, other: Column) -> Column:
+    """What a lookup found, or ``other`` if the key is missing."""
+    return let(found, lambda value: F.when(value != MISSING, value).otherwise(other))
 
-    The fold's state is the word's parts in brackets, as in <74><6865>.  A step joins
-    the leftmost pair of lowest rank, wherever the word has it.  A dot marks the end.
-    """
-    parts = lambda state: F.split(F.replace(F.btrim(state, F.lit("<>.")), F.lit("<"), F.lit("")), ">")
 
-    def step(state: Column, _: Column) -> Column:
-        def joined(own: Column) -> Column:
-            def at_lowest(ranks: Column) -> Column:
-                return let(F.array_position(ranks, F.array_min(ranks)).cast("int"), at)
+def encode_word(digits: Column, rank: Callable[[Column], Column]) -> Column:
+    """Ids of one word, joined by commas.  The word is given by its bytes in hexadecimal digits.
+
+    The fold's state is the array of the word's parts.  A step joins the leftmost pair
+    of lowest rank.  When no pair has a rank, the parts become one string, which ends the fold.
+    """
+    def step(parts: Column, _: Column) -> Column:
+        def joined(ranks: Column) -> Column:
+            return let(F.array_min(ranks), lambda least: F.when(least != MISSING, let(F.array_position(ranks, least).cast("int"), at)).otherwise(
+                F.array(F.array_join(parts, ","))))
 
-            def at(place: Column) -> Column:
-                x, y = F.get(own, place - 1), F.get(own, place)
-                apart, whole = F.concat(F.lit("<"), x, F.lit("><"), y, F.lit(">")), F.concat(F.lit("<"), x, y, F.lit(">"))
-                return F.when(place > 0, F.replace(state, apart, whole)).otherwise(F.concat(state, F.lit(".")))
+        def at(place: Column) -> Column:
+            pair = F.concat(F.get(parts, place - 1), F.get(parts, place))
+            return F.concat(F.slice(parts, F.lit(1), place - 1), F.array(pair), F.slice(parts, place + 2, F.size(parts)))
 
-            return let(F.transform(own, lambda x, i: rank(F.concat(x, F.get(own, i + 1)))), at_lowest)
-        return F.when(F.endswith(state, F.lit(".")), state).otherwise(let(parts(state), joined))
+        return F.when(F.size(parts) < 2, parts).otherwise(let(F.transform(parts, lambda x, i: rank(F.concat(x, F.coalesce(F.get(parts, i + 1), F.lit("-"))))), joined))
 
-    digits = F.lower(F.hex(F.encode(word, "utf-8")))
-    folded = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), F.regexp_replace(digits, "(..)", "<$1>"), step)
-    return F.coalesce(let(rank(digits), lambda r: F.when(r.isNotNull(), F.array(r))), F.transform(parts(folded), rank))
+    folded = F.aggregate(F.sequence(F.lit(1), (F.length(digits) / 2).cast("int")), F.regexp_extract_all(digits, F.lit("(..)"), F.lit(1)), step)
+    in_parts = F.array_join(F.transform(F.split(F.get(folded, F.lit(0)), ","), rank), ",")
+    return or_else(rank(digits), in_parts)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], common_words: int = 60_000) -> DataFrame:
@@ -77,13 +94,14 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], common_words: int = 6
     up; every other word is encoded where it stands, so no word is moved or left
     out.  Special tokens in a text are ordinary words.  A column ``ids`` is replaced.
     """
-    rank = literal_map(((token.hex(), r) for token, r in ranks.items()), "int")
+    rank = rank_map(ranks)
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PATTERN), F.lit(0))
     top = (docs.select(F.explode(words).alias("word")).groupBy("word").count().filter("count > 1 and octet_length(word) < 100")
-           .orderBy(F.desc("count"), "word").limit(common_words))
+           .orderBy(F.desc("count"), "word").limit(common_words).select(F.hex("word").alias("word")))
     known = top.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word").select("word", encode_word(F.col("word"), rank).alias("ids")).toArrow()
-    common = literal_map(zip(known["word"].to_pylist(), known["ids"].to_pylist(), strict=True), "array<int>")
-    return docs.withColumn("ids", F.flatten(F.transform(words, lambda w: F.coalesce(common(w), encode_word(w, rank)))))
+    common = literal_map(zip(known["word"].to_pylist(), known["ids"].to_pylist(), strict=True))
+    coded = F.transform(words, lambda w: let(F.hex(w), lambda digits: or_else(common(digits), encode_word(digits, rank))))
+    return docs.withColumn("ids", F.when(F.length("text") > 0, F.split(F.array_join(coded, ","), ",").cast("array<int>")).otherwise(F.array().cast("array<int>")))
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
