@@ -28,9 +28,8 @@ from hourbank.params import midnight
 PAIR_COLUMNS = ["id_mov1", "id_mov2", "transfer_id", "account_id_emis", "account_id_dest",
                 "amount", "created_at", "updated_at", "post_id", "category_id"]
 
-# Post categories that get a share column; a missing category is the class "nocat".
+# Post categories that get a share column.
 SHARE_CATEGORIES = [1, 2, 3, 4, 5, 6, 7, 8, 9]
-NOCAT = -999
 
 
 def current_movements(movements: DataFrame) -> DataFrame:
@@ -85,16 +84,14 @@ def with_post_category(pairs: DataFrame, transfers: DataFrame, posts: DataFrame)
     """Add the transfer's ``post_id`` and that post's ``category_id`` (left joins).
 
     The transfer join reuses the pairs' partitioning on ``transfer_id``.  About a
-    quarter of transfers answer no post: those rows skip the post join instead of
-    piling up on the null key's shuffle partition.
+    quarter of transfers answer no post: their join key is the negated transfer id,
+    so they spread over all shuffle partitions and the pairs are read only once.
     """
     pairs = pairs.join(transfers.select(F.col("id").alias("transfer_id"), "post_id"),
                        "transfer_id", "left")
-    categories = posts.select(F.col("id").alias("post_id"), "category_id")
-    with_post = pairs.where(F.col("post_id").isNotNull()).join(categories, "post_id", "left")
-    without_post = (pairs.where(F.col("post_id").isNull())
-                    .withColumn("category_id", F.lit(None).cast("int")))
-    return with_post.select(*PAIR_COLUMNS).unionByName(without_post.select(*PAIR_COLUMNS))
+    categories = posts.where("id >= 0").select(F.col("id").alias("_key"), "category_id")
+    return (pairs.withColumn("_key", F.coalesce("post_id", -F.col("transfer_id")))
+            .join(categories, "_key", "left").select(*PAIR_COLUMNS))
 
 
 def interchange_activity(legs: DataFrame, transfers: DataFrame, posts: DataFrame,
@@ -180,10 +177,10 @@ def bank_transfer_totals(cube: DataFrame) -> DataFrame:
 
 
 def _category_share(cube: DataFrame, measure: str, prefix: str) -> DataFrame:
-    classed = cube.withColumn("_class", F.coalesce(F.col("category_id"), F.lit(NOCAT)))
+    classed = cube.withColumn("_class", F.coalesce(F.concat(F.lit("cat"), F.col("category_id")), F.lit("nocat")))
     per_class = classed.groupBy("bank_id", "_class").agg(F.sum(measure).alias("_v"))
     totals = per_class.groupBy("bank_id").agg(F.sum("_v").alias("_total"))
-    labels = [NOCAT] + SHARE_CATEGORIES
+    labels = ["nocat", *(f"cat{c}" for c in SHARE_CATEGORIES)]
     wide = (per_class.where(F.col("_class").isin(labels))
             .groupBy("bank_id").pivot("_class", labels).agg(F.first("_v")))
     # One value (a scalar subquery): which listed classes occur in any bank.  A
@@ -195,10 +192,9 @@ def _category_share(cube: DataFrame, measure: str, prefix: str) -> DataFrame:
     seen = F.col("_seen")
     cols = [F.col("bank_id")]
     for i, c in enumerate(labels):
-        name = f"{prefix}nocat" if c == NOCAT else f"{prefix}cat{c}"
-        share = F.bround(F.try_divide(F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("double"),
+        share = F.bround(F.try_divide(F.coalesce(F.col(c), F.lit(0)).cast("double"),
                                       F.col("_total").cast("double")) * 100.0, 2)
-        cols.append(F.when(seen.getField(f"_seen_{i}"), share).alias(name))
+        cols.append(F.when(seen.getField(f"_seen_{i}"), share).alias(f"{prefix}{c}"))
     return out.select(*cols)
 
 
@@ -239,11 +235,9 @@ def monthly_active_accounts_approx(rows: DataFrame, relative_sd: float = 0.01) -
     ``rows`` are :func:`transfers_with_bank` rows.  Each row contributes its two
     accounts; the sketch is merged map-side, so a hot account costs nothing.
     """
-    months = rows.withColumn("month", month_start(F.col("created_at")))
-    sides = (months.select("bank_id", "month", F.col("account_id_emis").alias("account_id"),
-                           F.lit(1).alias("_giver"))
-             .unionByName(months.select("bank_id", "month", F.col("account_id_dest").alias("account_id"),
-                                        F.lit(0).alias("_giver"))))
+    both = F.posexplode(F.array("account_id_emis", "account_id_dest")).alias("_side", "account_id")
+    sides = (rows.select("bank_id", month_start(F.col("created_at")).alias("month"), both)
+             .withColumn("_giver", 1 - F.col("_side")))
     return (sides.groupBy("bank_id", "month")
             .agg(F.sum("_giver").cast("long").alias("n_transf"),
                  F.approx_count_distinct("account_id", relative_sd).cast("long")

@@ -77,8 +77,7 @@ def node_centrality(undirected: DataFrame) -> DataFrame:
     degree = edges at the node (a self-loop counts 2); centrality = degree/(n-1)
     for a bank with n nodes, and 1.0 when n = 1.  Adds ``n_nodes`` per bank.
     """
-    ends = (undirected.select("bank_id", F.col("node_a").alias("account_id"))
-            .unionByName(undirected.select("bank_id", F.col("node_b").alias("account_id"))))
+    ends = undirected.select("bank_id", F.explode(F.array("node_a", "node_b")).alias("account_id"))
     degree = ends.groupBy("bank_id", "account_id").agg(F.count(F.lit(1)).alias("degree"))
     # one row per bank (banks are the fixed dimension of organizations), so it is
     # broadcast: the nodes of a large bank are never gathered on one join key
@@ -109,9 +108,8 @@ def degree_histogram(undirected: DataFrame) -> DataFrame:
     the bank's exchange count.  The table has one row per *distinct* degree of a
     bank, at most about sqrt(2 * edges) rows, whatever the bank's size.
     """
-    ends = (undirected.select("bank_id", F.col("node_a").alias("node"), F.col("n_transf").alias("_flow"))
-            .unionByName(undirected.select("bank_id", F.col("node_b").alias("node"),
-                                           F.lit(0).cast("long").alias("_flow"))))
+    ends = (undirected.select("bank_id", "n_transf", F.posexplode(F.array("node_a", "node_b")).alias("_end", "node"))
+            .withColumn("_flow", F.when(F.col("_end") == 0, F.col("n_transf")).otherwise(0)))
     degree = ends.groupBy("bank_id", "node").agg(F.count(F.lit(1)).alias("degree"),
                                                  F.sum("_flow").alias("_flow"))
     return degree.groupBy("bank_id", "degree").agg(F.count(F.lit(1)).alias("k"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbank.functions.calendar import month_start
-from hourbank.operators import cohorts, kpi, ledger, members, network, posts, profile, stats, validation
+from hourbank.operators import cohorts, engagement, kpi, ledger, members, network, posts, profile, stats, validation
 from hourbank.params import DEFAULT_ACTIVE_SINCE, RunWindow
 from hourbank.plans import backfill, clustering, graph, profiling
 from hourbank.plans.materialize import materialize
@@ -24,6 +24,7 @@ from hourbank.sources.sinks import write_tsv
 from hourbank.sources.tables import Ledger
 
 WINDOW = RunWindow()
+LAST_FULL_YEAR_END = dt.date(2020, 1, 1)
 
 
 def _data(spark: SparkSession, base_dir: str, label: str | None = None) -> Ledger:
@@ -36,8 +37,25 @@ def _interchanges(d: Ledger) -> DataFrame:
     return ledger.interchange_activity(d.legs, d.transfers, d.posts, WINDOW.start, WINDOW.end)
 
 
-def _cube(d: Ledger, by: list[str] | None = None) -> DataFrame:
-    return ledger.exchange_cube(_interchanges(d), d.accounts, by)
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a folder of its own, for jobs that read it in several branches."""
+    return materialize(df, new_work_dir(df.sparkSession, label), label)
+
+
+def _exported(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet, and from there as a tab-separated file beside it."""
+    work = new_work_dir(df.sparkSession, label)
+    rows = materialize(df, work, label)
+    write_tsv(rows, f"{work}/{label}_tsv")
+    return rows
+
+
+def _cube(d: Ledger) -> DataFrame:
+    return ledger.exchange_cube(_interchanges(d), d.accounts)
+
+
+def _category_cube(d: Ledger) -> DataFrame:
+    return _written(ledger.exchange_cube(_written(_interchanges(d), "exchanges"), d.accounts, ["category_id"]), "cube")
 
 
 def _directed(d: Ledger) -> DataFrame:
@@ -60,7 +78,7 @@ def interchange_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def transfers_with_bank_job(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
-    return ledger.transfers_with_bank(_interchanges(d), d.accounts)
+    return ledger.transfers_with_bank(_written(_interchanges(d), "exchanges"), d.accounts)
 
 
 def bank_transfer_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,27 +86,27 @@ def bank_transfer_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_share_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ledger.category_share_count(_cube(_data(spark, base_dir), ["category_id"]))
+    return ledger.category_share_count(_category_cube(_data(spark, base_dir)))
 
 
 def category_share_amount_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ledger.category_share_amount(_cube(_data(spark, base_dir), ["category_id"]))
+    return ledger.category_share_amount(_category_cube(_data(spark, base_dir)))
 
 
 def monthly_hours_per_bank_job(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
-    months = _interchanges(d).withColumn("month", month_start(F.col("created_at")))
+    months = _written(_interchanges(d).withColumn("month", month_start(F.col("created_at"))), "exchanges")
     return ledger.monthly_hours_per_bank(ledger.exchange_cube(months, d.accounts, ["month"]))
 
 
 def monthly_active_accounts_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
-    return ledger.monthly_active_accounts_approx(ledger.transfers_with_bank(_interchanges(d), d.accounts))
+    return ledger.monthly_active_accounts_approx(ledger.transfers_with_bank(_written(_interchanges(d), "exchanges"), d.accounts))
 
 
 def bank_activity_ranking_job(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
-    return ledger.bank_activity_ranking(ledger.bank_transfer_totals(_cube(d)), d.organizations)
+    return ledger.bank_activity_ranking(_written(ledger.bank_transfer_totals(_cube(d)), "totals"), d.organizations)
 
 
 def post_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,10 +128,7 @@ def member_nodes_all_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def nodes_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Node table with bank names, exported as a tab-separated file."""
     d = _data(spark, base_dir)
-    out = members.nodes_export(members.member_nodes(d.legs, d.accounts, d.members), d.organizations)
-    path = f"{new_work_dir(spark, 'nodes')}/nodes_tsv"
-    write_tsv(out, path)
-    return out
+    return _exported(members.nodes_export(members.member_nodes(d.legs, d.accounts, d.members), d.organizations), "nodes")
 
 
 def active_members_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,6 +159,23 @@ def inert_members_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return members.inert_members(d.members, d.accounts, d.legs)
 
 
+def exchange_partners_per_member_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and median number of partners of each bank's exchanging members, up to the start of 2020."""
+    d = _data(spark, base_dir)
+    return engagement.exchange_partners_per_member(d.legs, d.accounts, d.members, WINDOW.start, LAST_FULL_YEAR_END)
+
+
+def days_since_last_exchange_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean days since the last ledger leg of each bank's member accounts, as of the start of 2020."""
+    d = _data(spark, base_dir)
+    return engagement.days_since_last_exchange(d.legs, d.accounts, LAST_FULL_YEAR_END)
+
+
+def monthly_active_members_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return engagement.monthly_active_members(d.legs, d.accounts, d.members)
+
+
 # -- profile ------------------------------------------------------------------
 
 def activity_last_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,9 +213,7 @@ def indicator_group_activity_job(spark: SparkSession, base_dir: str) -> DataFram
 
 def directed_edges_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Directed edges of the window, also exported as a tab-separated file."""
-    out = _directed(_data(spark, base_dir))
-    write_tsv(out, f"{new_work_dir(spark, 'edges')}/edges_tsv")
-    return out
+    return _exported(_directed(_data(spark, base_dir)), "edges")
 
 
 def undirected_edges_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,9 +224,8 @@ def degree_centrality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Centrality of every node, also exported as a tab-separated file."""
     d = _data(spark, base_dir, "centrality")
     nodes = members.member_nodes(d.legs, d.accounts, d.members)
-    out = network.degree_centrality(network.undirected_edges(_directed(d)), nodes)
-    write_tsv(out, f"{new_work_dir(spark, 'centralities')}/centralities_tsv")
-    return out
+    undirected = _written(network.undirected_edges(_directed(d)), "undirected")
+    return _exported(network.degree_centrality(undirected, nodes), "centralities")
 
 
 def network_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def range_read_options(table: str, column: str, lower: int, upper: int, partitio
 
 
 def _reader(spark: SparkSession, url: str, properties: dict[str, str]):
-    return spark.read.format("jdbc").option("url", url).options(**properties)
+    # the ledger's times have no zone, so the JVM's zone must not shift them
+    return spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", "true").options(**properties)
 
 
 def id_bounds(spark: SparkSession, url: str, table: str, column: str,
