@@ -252,15 +252,15 @@ def top_central_members_job(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir, "top-central")
     nodes = members.member_nodes(d.legs, d.accounts, d.members)
     return network.top_central_members(
-        network.degree_centrality(network.undirected_edges(_directed(d)), nodes), 10)
+        network.degree_centrality(_written(network.undirected_edges(_directed(d)), "undirected"), nodes), 10)
 
 
 def reciprocal_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return network.reciprocal_pairs(_directed(_data(spark, base_dir)))
+    return network.reciprocal_pairs(_written(_directed(_data(spark, base_dir)), "edges"))
 
 
 def median_centrality_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return network.median_centrality_approx(network.undirected_edges(_directed(_data(spark, base_dir))))
+    return network.median_centrality_approx(_written(network.undirected_edges(_directed(_data(spark, base_dir))), "undirected"))
 
 
 # -- validation ---------------------------------------------------------------
