@@ -9,7 +9,9 @@ reaches a threshold.  Every link is found, or its two ends are joined by others:
    size.  A bitmap of each set bounds the overlap of a pair from above, and only
    pairs that may pass are compared shingle by shingle, as sorted arrays.
 3. A shingle offered by many nodes first compares each with one node of its tile.  That ties
-   copies together.  Only pairs which are still apart then are compared as well.
+   copies together.  Nodes which are still apart then meet with finer bitmaps in a few of
+   their largest tiles, and only pairs that may pass leave the tile: first each node's most
+   similar one, then all that are still apart.  Pairs without such a tile in common are listed.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from hourbank.session import new_work_dir
 
 CELL_BITS = 20
 FEW = 8  # nodes of a shingle that are all compared with each other at once
+MEETINGS = 6  # tiles to which a node brings its finer bitmap
+BLOCK_NODES = 512  # a larger tile is dealt into blocks, and each two of them meet on their own
+FINE = 16  # bits for each shingle in the finer bitmaps
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -69,9 +74,9 @@ def cell_counts(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.
     return out.reshape(-1)
 
 
-def bitmap(own: np.ndarray) -> bytes:
-    """A bit for each shingle's hash, in at least as many bits as there are shingles and a power of two."""
-    bits = np.zeros(max(64, 1 << int(len(own) - 1).bit_length()), bool)
+def bitmap(own: np.ndarray, width: int = 1) -> bytes:
+    """A bit for each shingle's hash, in at least ``width`` times as many bits as there are shingles and a power of two."""
+    bits = np.zeros(max(64, 1 << int(width * len(own) - 1).bit_length()), bool)
     bits[(own & np.uint64(len(bits) - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
@@ -88,7 +93,7 @@ def may_pass(size_a: int, bits_a: bytes, size_b: int, bits_b: bytes, percent: in
 
 
 def offered(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Each document's set as (doc_id, size, node, bits, rare): its fingerprint, bitmap and rarest shingles."""
+    """Each document's set as (doc_id, size, node, bits, fine, rare): its fingerprint, bitmaps and rarest shingles."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,12 +102,12 @@ def offered(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFr
                 for own in shingle_sets(block, n):
                     # Any order would do that is the same everywhere; the rarest first keeps passages of many documents out.
                     rare = own[np.argsort(common[cell(own)], kind="stable")][:len(own) - -(-len(own) * percent // 100) + 1]
-                    out.append((len(own), fingerprint(own), bitmap(own), rare.tobytes()))
-                columns = zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)
+                    out.append((len(own), fingerprint(own), bitmap(own), bitmap(own, FINE), rare.tobytes()))
+                columns = zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()), strict=True)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(block)), *(pa.array(c, k) for c, k in columns)],
-                                                 ["doc_id", "size", "node", "bits", "rare"])
+                                                 ["doc_id", "size", "node", "bits", "fine", "rare"])
 
-    return docs.mapInArrow(rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, size long, node long, bits binary, rare binary")
+    return docs.mapInArrow(rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, size long, node long, bits binary, fine binary, rare binary")
 
 
 def shared_shingles(sets: DataFrame, segments: int) -> DataFrame:
@@ -166,26 +171,98 @@ def first_pairs(shared: DataFrame, percent: int) -> DataFrame:
     return shared.select("nodes", "sizes").mapInArrow(pairs, "a long, b long").distinct()
 
 
-def pairs_apart(shared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of shingles with many nodes that no links join yet."""
+def crowds(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """The shingles with many nodes that links have not all joined: (shingle, members), each member with its size, node and root."""
+    members = shared.filter(F.size("nodes") > FEW).select("shingle", F.explode(F.arrays_zip("nodes", "sizes")).alias("m")).select(
+        "shingle", F.col("m.nodes").alias("of"), F.col("m.sizes").alias("size"))
+    rooted = members.join(roots, F.col("of") == F.col("node"), "left").select("shingle", "size", F.col("of").alias("node"), F.coalesce("root", "of").alias("root"))
+    several = rooted.groupBy("shingle").agg(F.collect_list(F.struct("size", "node", "root")).alias("members"), F.min("root").alias("r"), F.max("root").alias("s"))
+    return several.filter("r != s").select("shingle", "members")
+
+
+def meetings(crowded: DataFrame) -> DataFrame:
+    """The largest crowds of every node: (node, size, root, tiles), in an order that is the same for all nodes."""
+    member = crowded.select(F.struct((-F.size("members")).alias("order"), "shingle").alias("tile"), F.explode("members").alias("m")).select("tile", "m.*")
+    return member.groupBy("node").agg(F.first("size").alias("size"), F.first("root").alias("root"),
+                                      F.slice(F.array_sort(F.collect_list("tile")), 1, MEETINGS).alias("tiles"))
+
+
+class Apart:
+    """Finds the members of a tile that one of them has yet to be compared with.
+
+    Members are sorted by size.  Two of the same root or with a tile in common in ``tiles`` are left out.
+    """
+
+    def __init__(self, size: np.ndarray, root: np.ndarray, tiles: list[list[int]], percent: int):
+        self.root, self.tiles = root, tiles
+        self.upto = np.searchsorted(size, size * 100 // percent, "right")
+        flat = np.array([t for own in tiles for t in own], np.int64)
+        order = np.argsort(flat, kind="stable")
+        names, first = np.unique(flat[order], return_index=True)
+        holders = np.repeat(np.arange(len(tiles)), [len(own) for own in tiles])[order]
+        self.holders = dict(zip(names.tolist(), np.split(holders, first[1:]), strict=False))
+
+    def after(self, i: int) -> np.ndarray:
+        """Those after member ``i``."""
+        done = self.root == self.root[i]
+        for tile in self.tiles[i]:
+            done[self.holders[tile]] = True
+        return i + 1 + np.flatnonzero(~done[i + 1:self.upto[i]])
+
+
+def pairs_met(met: DataFrame, sets: DataFrame, nodes: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """The pairs (a, b) that meet in a tile and may pass by their finer bitmaps; with ``nearest``, only each node's most similar one."""
+
+    def folded(bits: bytes, length: int) -> np.ndarray:
+        return np.bitwise_or.reduce(np.frombuffer(bits, np.uint64).reshape(-1, length), axis=0)
+
+    def compared(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("size", "ascending"), ("node", "ascending")])
+        size, node, root, block = (part[c].to_numpy() for c in ("size", "node", "root", "block"))
+        tile, bits = part["tile"][0].as_py(), part["fine"].to_pylist()
+        earlier = [own[:own.index(tile)] for own in part["tiles"].to_pylist()]  # a pair is compared in the first tile of both
+        apart, lengths, found = Apart(size, root, earlier, percent), np.array([len(x) // 8 for x in bits]), [np.zeros((0, 2), np.int64)]
+        two_blocks, start, table = part["left"][0] != part["right"][0], 0, None
+        for i in range(len(node)):
+            if table is None or lengths[i] != table.shape[1]:  # larger sets have longer bitmaps, which fold onto this one's length
+                start, table = i, np.stack([folded(x, lengths[i]) for x in bits[i:]])
+            j = apart.after(i)
+            j = j[block[j] != block[i]] if two_blocks else j
+            own, other = table[i - start], table[j - start]
+            most = np.minimum(size[i] - np.bitwise_count(own & ~other).sum(1, dtype=np.int64), size[j] - np.bitwise_count(other & ~own).sum(1, dtype=np.int64))
+            either = size[i] + size[j] - most
+            best = np.argsort(-most / either, kind="stable")[:1 if nearest else None]
+            j = j[best[100 * most[best] >= percent * either[best]]]
+            found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])], 1))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    # One document stands for all with the same set.
+    fine = met.join(nodes.select("node", "doc_id"), "node").join(sets.select("node", "doc_id", "fine"), ["node", "doc_id"])
+    at = fine.select("node", "size", "root", "fine", F.col("tiles.shingle").alias("tiles"), F.explode("tiles").alias("t"))
+    dealt = at.withColumn("blocks", F.ceil(-F.col("t.order") / BLOCK_NODES)).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return dealt.select("node", "size", "root", "fine", "tiles", "block", F.col("t.shingle").alias("tile"), F.least("block", "other").alias("left"),
+                        F.greatest("block", "other").alias("right")).groupBy("tile", "left", "right").applyInArrow(compared, "a long, b long")
+
+
+def pairs_missed(crowded: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that share a crowded shingle, but no tile in which they meet."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for members in batch["members"].to_pylist():
-                size, node, root = (np.array([m[c] for m in members]) for c in ("size", "node", "root"))
+            for members in batch["members"]:
+                size, node, root = (members.values.field(c).to_numpy() for c in ("size", "node", "root"))
                 order = np.lexsort((node, size))
-                size, node, root = size[order], node[order], root[order]
-                upto = np.searchsorted(size, size * 100 // percent, "right")
+                size, node, root, tiles = size[order], node[order], root[order], members.values.field("tiles").take(pa.array(order)).to_pylist()
+                apart = Apart(size, root, tiles, percent)
                 for i in range(len(node)):
-                    other = i + 1 + np.flatnonzero(root[i + 1:upto[i]] != root[i])
+                    other = apart.after(i)
                     if len(other):
                         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[i], node[other])), pa.array(np.maximum(node[i], node[other]))], ["a", "b"])
 
-    members = shared.filter(F.size("nodes") > FEW).select("shingle", F.explode(F.arrays_zip("nodes", "sizes")).alias("m")).select(
-        "shingle", F.col("m.nodes").alias("of"), F.col("m.sizes").alias("size"))
-    rooted = members.join(roots, F.col("of") == F.col("node"), "left").select("shingle", "size", F.col("of").alias("node"), F.coalesce("root", "of").alias("root"))
-    several = rooted.groupBy("shingle").agg(F.collect_list(F.struct("size", "node", "root")).alias("members"), F.min("root").alias("r"), F.max("root").alias("s"))
-    return several.filter("r != s").select("members").mapInArrow(pairs, "a long, b long").distinct()
+    member = crowded.select("shingle", F.explode("members.node").alias("node")).join(met.withColumn("tiles", F.col("tiles.shingle")), "node")
+    return member.groupBy("shingle").agg(F.collect_list(F.struct("size", "node", "root", "tiles")).alias("members")).select("members").mapInArrow(pairs, "a long, b long")
 
 
 def links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent: int, folder: str) -> DataFrame:
@@ -241,9 +318,16 @@ def join_by_shingles(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFram
     offers = sets.agg(F.coalesce(F.sum(F.octet_length("rare")), F.lit(0)) / 8).first()[0]
     shared = materialize(shared_shingles(sets, max(16, int(offers // 1_000_000))), folder, "shared")
     linked = materialize(links(first_pairs(shared, percent), nodes, docs, n, percent, f"{folder}/first"), folder, "links")
-    apart = materialize(pairs_apart(shared, connected_components(linked), percent), folder, "apart")
-    if not apart.isEmpty():
-        linked = linked.union(materialize(links(apart, nodes, docs, n, percent, f"{folder}/apart"), folder, "more"))
+    for step in ("nearest", "all"):
+        crowded = materialize(crowds(shared, connected_components(linked)), f"{folder}/{step}", "crowds")
+        if crowded.isEmpty():
+            break
+        met = materialize(meetings(crowded), f"{folder}/{step}", "meetings")
+        apart = pairs_met(met, sets, nodes, percent, step == "nearest")
+        if step == "all":
+            apart = apart.union(pairs_missed(crowded, met, percent))
+        apart = materialize(apart.distinct(), f"{folder}/{step}", "apart")
+        linked = linked.union(materialize(links(apart, nodes, docs, n, percent, f"{folder}/{step}"), f"{folder}/{step}", "links"))
     roots = connected_components(linked)
     rooted = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -149,9 +149,10 @@ def test_language_model_counts_and_beats_single_words(spark, no_docs):
     assert ngram_lm.score_texts(no_docs, F.lit(True)).count() == 0
 
 
-def test_shingle_groups_equal_brute_force(spark, docs, no_docs, odd_texts):
+def groups_by_brute_force(texts):
+    """Size of each text's set of shingles, and the smallest index in its group."""
     sets = []
-    for text in odd_texts:
+    for text in texts:
         words = (text or "").encode().lower().split()
         sets.append({tuple(words[i:i + 5]) for i in range(len(words) - 4)} if len(words) > 4 else {tuple(words)} if words else set())
     group = list(range(len(sets)))
@@ -159,8 +160,12 @@ def test_shingle_groups_equal_brute_force(spark, docs, no_docs, odd_texts):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
                 group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def test_shingle_groups_equal_brute_force(spark, docs, no_docs, odd_texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.join_by_shingles(docs).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert got == groups_by_brute_force(odd_texts)
     assert shingle_join.join_by_shingles(no_docs).count() == 0
 
 
@@ -172,6 +177,18 @@ def test_many_near_copies_form_one_group(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+@pytest.mark.parametrize("meetings", [1, 6])
+def test_loose_copies_in_large_tiles_equal_brute_force(spark, monkeypatch, meetings):
+    monkeypatch.setattr(shingle_join, "BLOCK_NODES", 20)
+    monkeypatch.setattr(shingle_join, "MEETINGS", meetings)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(w if rng.random() > edits else f"x{rng.random()}" for w in base[:rng.randint(150, 200)]) for edits in (0.01, 0.03, 0.04, 0.05) for _ in range(35)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.join_by_shingles(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()}
+    assert got == groups_by_brute_force(texts)
+    assert 10 < len({group for _, group in got.values()}) < 130
+
+
 def test_languages_of_held_out_texts(spark, no_docs):
     rng = random.Random(5)
     rows = [(i, prose(rng, GERMAN if i % 3 else ENGLISH, rng.randint(5, 60)), "de" if i % 3 else "en") for i in range(300)]
