@@ -51,9 +51,10 @@ class CountFilter:
         for level in range(1, int(levels.max(initial=0)) + 1):
             np.bitwise_or.at(self.bits, *self.places(keys[levels >= level], level))
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
+    def levels(self, keys: np.ndarray, most: int = len(LEVELS) - 1) -> np.ndarray:
+        """The level of each key, or ``most`` if it is higher."""
         found, open_, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
-        while len(open_) and level < len(LEVELS):
+        while len(open_) and level <= most:
             word, mask = self.places(keys[open_], level)
             open_ = open_[self.bits[word] & mask == mask]
             found[open_] = level
@@ -165,7 +166,7 @@ def score_texts(docs: DataFrame, learn_from: Column, max_filter_bytes: int = 1 <
                 before, pairs = pair_keys(*token_hashes(block))
                 level = token_levels(filter_.value, before)
                 seen += np.bincount(level, minlength=len(LEVELS))
-                new += np.bincount(level[filter_.value.levels(pairs) <= 1], minlength=len(LEVELS))
+                new += np.bincount(level[filter_.value.levels(pairs, 2) <= 1], minlength=len(LEVELS))
             yield pa.RecordBatch.from_arrays([pa.array(LEVELS), pa.array(seen), pa.array(new)], ["level", "seen", "new"])
 
     fresh = np.full(len(LEVELS), 1.0)
@@ -178,19 +179,23 @@ def score_texts(docs: DataFrame, learn_from: Column, max_filter_bytes: int = 1 <
         for batch in batches:
             for at, block in blocks(batch["text"]):
                 tokens, bounds = token_hashes(block)
-                before, pairs = pair_keys(tokens, bounds)
-                single, first, pair = token_levels(filter_.value, tokens), token_levels(filter_.value, before), filter_.value.levels(pairs)
+                pairs = pair_keys(tokens, bounds)[1]
+                words, which = np.unique(tokens, return_inverse=True)
+                single, pair = filter_.value.levels(words)[which], filter_.value.levels(pairs)
+                first = np.roll(single, 1)
+                first[bounds[:-1]] = filter_.value.levels(np.array([START]))[0]
                 share = np.minimum(MIDDLE[pair] / np.maximum(MIDDLE[first], 1), 1)
                 chance = (1 - fresh[first]) * share + fresh[first] * (MIDDLE[single] + 1) / (total + distinct + 1)
-                signed = tokens.view(np.int64)
+                signed = words.view(np.int64)
                 place = np.minimum(np.searchsorted(tokens_, signed), max(len(tokens_) - 1, 0))
-                known = tokens_[place] == signed if len(tokens_) else np.zeros(len(tokens), bool)
-                base = np.where(known, np.log10((n_[place] if len(n_) else np.zeros(len(tokens))) + 1.0), 0.0)
+                known = tokens_[place] == signed if len(tokens_) else np.zeros(len(signed), bool)
+                base = np.where(known, np.log10((n_[place] if len(n_) else np.zeros(len(signed))) + 1.0), 0.0)[which]
+                known = known[which]
                 upto = np.concatenate([[0], np.cumsum(~known)])[bounds]
                 sums = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(len(block))), batch["doc_id"].slice(at, len(block)), pa.array(np.diff(bounds)), sums(known.astype(np.int64)), sums(base),
-                     sums(np.log10(chance)), pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(signed[~known]))],
+                     sums(np.log10(chance)), pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(tokens.view(np.int64)[~known]))],
                     ["row", "doc_id", "n_tokens", "known", "base", "score", "rare"])
                 row += len(block)
 
