@@ -2,15 +2,18 @@
 
 A count c is stored as the level 1 + floor(log c) to a small base, by entering
 the n-gram once for every level up to its own.  Probing level after level until
-one is missing gives the level back.  The filter has a fixed size, whatever the
-corpus, so it can be sent to every worker; a fuller filter only errs more often,
-and always upwards.
+one is missing gives the level back.  The filter errs seldom, and always upwards.
+
+It grows with the number of distinct n-grams, so that it errs as seldom on a large
+corpus as on a small one.  It is kept as a table of segments.  Workers get as many
+of them at a time as fit in memory, and read the texts once for each such slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,35 +29,47 @@ from hourbank.session import new_work_dir
 START, END = np.uint64(0x5157A27), np.uint64(0xE2D)  # stand before the first word and after the last one
 LEVEL_BASE = 1.5
 BLOCK = 6 << 20
+ENTRY_BITS = 16  # of the filter for each entry, which sets four of them
 LEVELS = np.arange(80)
+KEY = "key struct<hash_0: long, hash_1: long>"
 # The middle of the counts that share a level; level 0 is a count of 0.
 MIDDLE = np.where(LEVELS > 0, (np.ceil(LEVEL_BASE ** (LEVELS - 1.0)) + np.ceil(LEVEL_BASE ** LEVELS) - 1) / 2, 0)
 
 
 @dataclass
 class CountFilter:
-    """Bits in ``2 ** segment_bits`` equal segments.  The top bits of a key name its segment."""
+    """Segments from number ``first`` on, laid end to end in ``bits``; ``starts`` has where each begins, and the end.
+
+    The top ``segment_bits`` bits of a key name its segment.
+    """
     bits: np.ndarray
-    segment_bits: int
+    starts: np.ndarray
+    first: int = 0
+    segment_bits: int = 0
 
     def places(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit word of each key at a level, and its four bits in it."""
-        size = np.uint64(len(self.bits) >> self.segment_bits)
+        own = segment(keys, self.segment_bits) - np.uint64(self.first)
+        start, size = self.starts[own], np.diff(self.starts)[own]
         x = mix(keys + np.uint64(level * 0xD1342543DE82EF95 % (1 << 64)))
         mask = np.zeros(len(x), np.uint64)
         for shift in (40, 46, 52, 58):
             mask |= np.uint64(1) << ((x >> np.uint64(shift)) & np.uint64(63))
-        return segment(keys, self.segment_bits) * size + (x & np.uint64((1 << 40) - 1)) % size, mask
+        return start + ((x & np.uint64((1 << 32) - 1)) * size >> np.uint64(32)), mask
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether the segment of each key is among these."""
+        own = segment(keys, self.segment_bits)
+        return (own >= np.uint64(self.first)) & (own < np.uint64(self.first + len(self.starts) - 1))
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        levels = 1 + np.floor(np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
+        levels = count_levels(counts)
         for level in range(1, int(levels.max(initial=0)) + 1):
             np.bitwise_or.at(self.bits, *self.places(keys[levels >= level], level))
 
-    def levels(self, keys: np.ndarray, most: int = len(LEVELS) - 1) -> np.ndarray:
-        """The level of each key, or ``most`` if it is higher."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
         found, open_, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
-        while len(open_) and level <= most:
+        while len(open_) and level < len(LEVELS):
             word, mask = self.places(keys[open_], level)
             open_ = open_[self.bits[word] & mask == mask]
             found[open_] = level
@@ -62,6 +77,10 @@ class CountFilter:
         return found
 
 
+def count_levels(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.floor(np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
+
+
 def segment(keys: np.ndarray, bits: int) -> np.ndarray:
     return keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)
 
@@ -72,11 +91,11 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-def pair_keys(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token before each token, and a key for both together."""
+def pair_keys(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A key for each token and the one before it together."""
     before = np.roll(tokens, 1)
     before[bounds[:-1]] = START
-    return before, mix(before * np.uint64(0x9FB21C651E98DF25) + tokens)
+    return mix(before * np.uint64(0x9FB21C651E98DF25) + tokens)
 
 
 def merged(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -100,20 +119,20 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def count_filter(texts: DataFrame, tokens: int, max_bytes: int, segment_tokens: int = 2_000_000) -> CountFilter:
+def filter_segments(texts: DataFrame, tokens: int, segment_tokens: int = 2_000_000) -> tuple[DataFrame, int]:
     """The filter of all token and token pair counts in ``texts`` (text), which hold ``tokens`` tokens.
 
-    It takes 2 bytes a token, ``max_bytes`` at most.  Tasks send the distinct keys of
-    their texts, packed by segment; each segment is summed and filled on its own.
+    Returns (segment, bits), without segments that no key falls into, and how many
+    bits of a key name its segment.  Tasks send the distinct keys of their texts,
+    packed by segment; each segment is summed, sized and filled on its own.
     """
     segment_bits = max(3, int(np.ceil(np.log2(max(tokens, 1) / segment_tokens))))
-    size = max(1 << segment_bits, min(max_bytes, 1 << int(np.ceil(np.log2(2 * max(tokens, 1))))) // 8)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, block in blocks(batch["text"], BLOCK):
                 stream, bounds = token_hashes(block)
-                keys, counts = merged(np.concatenate([stream, np.full(len(block), START), pair_keys(stream, bounds)[1]]))
+                keys, counts = merged(np.concatenate([stream, pair_keys(stream, bounds)]))
                 once = counts == 1
                 for part, n in ((keys[once], None), (keys[~once], counts[~once])):  # most keys come once: no count is sent
                     cut = np.searchsorted(segment(part, segment_bits), np.arange((1 << segment_bits) + 1).astype(np.uint64))
@@ -124,15 +143,72 @@ def count_filter(texts: DataFrame, tokens: int, max_bytes: int, segment_tokens:
     def fill(rows: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
         counts = [np.ones(len(k), np.int64) if n is None else np.frombuffer(n, np.int64) for k, n in zip(keys, rows["counts"].to_pylist(), strict=True)]
-        own = CountFilter(np.zeros(size >> segment_bits, np.uint64), 0)
-        own.add(*merged(np.concatenate(keys), np.concatenate(counts)))
+        distinct, n = merged(np.concatenate(keys), np.concatenate(counts))
+        words = -(-int(count_levels(n).sum()) * ENTRY_BITS // 64)
+        own = CountFilter(np.zeros(words, np.uint64), np.array([0, words], np.uint64))
+        own.add(distinct, n)
         return pa.table({"segment": rows["segment"][:1], "bits": pa.array([own.bits.tobytes()])})
 
-    bits = np.zeros((1 << segment_bits, size >> segment_bits), np.uint64)
     filled = texts.mapInArrow(send, "segment int, keys binary, counts binary").groupBy("segment").applyInArrow(fill, "segment int, bits binary")
-    for row in filled.toLocalIterator():  # max_bytes in all
-        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint64)
-    return CountFilter(bits.reshape(-1), segment_bits)
+    return filled, segment_bits
+
+
+def slices(segments: DataFrame, segment_bits: int, most_bytes: int) -> list[tuple[int, np.ndarray]]:
+    """Runs of segments of at most ``most_bytes``, or of one segment: the number of the first, and the size of each in words."""
+    words = np.ones(1 << segment_bits, np.int64)  # a segment without keys is a word without bits
+    for row in segments.select("segment", F.octet_length("bits").alias("bytes")).collect():
+        words[row["segment"]] = row["bytes"] // 8
+    runs, first = [], 0
+    while first < len(words):
+        last = max(first + 1, first + int(np.searchsorted(np.cumsum(words[first:]), most_bytes // 8, "right")))
+        runs.append((first, words[first:last]))
+        first = last
+    return runs
+
+
+def load(segments: DataFrame, segment_bits: int, first: int, words: np.ndarray) -> CountFilter:
+    """A run of segments, as ``slices`` cuts them."""
+    starts = np.concatenate([[0], np.cumsum(words)]).astype(np.uint64)
+    bits = np.zeros(int(starts[-1]), np.uint64)
+    for row in segments.filter(F.col("segment").between(first, first + len(words) - 1)).toLocalIterator():
+        at = int(starts[row["segment"] - first])
+        bits[at:at + len(row["bits"]) // 8] = np.frombuffer(row["bits"], np.uint64)
+    return CountFilter(bits, starts, first, segment_bits)
+
+
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values[bounds[i]:bounds[i + 1]]`` for every i."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def held_levels(part: CountFilter, words: np.ndarray, which: np.ndarray, pairs: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each text, the levels of each token ``words[which]`` and its pair in turn, a byte each; only of keys in ``part``."""
+    held, level = np.zeros((len(pairs), 2), bool), np.zeros((len(pairs), 2), np.uint8)
+    for column, keys, at in ((0, words, which), (1, pairs, slice(None))):
+        own = part.holds(keys)
+        found = np.zeros(len(keys), np.uint8)
+        found[own] = part.levels(keys[own])
+        held[:, column], level[:, column] = own[at], found[at]
+    return packed(level[held], np.concatenate([[0], np.cumsum(held)])[2 * bounds])
+
+
+def levels_in_order(levels: pa.Array, runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Levels of the token before each token, of the token and of both together, and where each text's tokens begin.
+
+    ``levels`` has those of each text slice after slice, and ``runs`` the slice of each in the order of the text; null if there is one slice.
+    """
+    levels = levels.cast(pa.large_binary())
+    starts = np.frombuffer(levels.buffers()[1], np.int64)[levels.offset:levels.offset + len(levels) + 1]
+    found = np.frombuffer(levels.buffers()[2], np.uint8)[starts[0]:starts[-1]]
+    bounds = (starts - starts[0]) // 2
+    if runs.null_count == 0:
+        run = np.frombuffer(b"".join(runs.to_pylist()), np.uint8)
+        run = run.view(f"u{len(run) // len(found)}")
+        ordered = np.empty_like(found)
+        ordered[np.lexsort((run, np.repeat(np.arange(len(levels)), np.diff(starts))))] = found
+        found = ordered
+    single, pair = found[::2], found[1::2]
+    return np.roll(single, 1), single, pair, bounds  # a text follows the end of another: there are as many ends as starts
 
 
 def score_texts(docs: DataFrame, learn_from: Column, max_filter_bytes: int = 1 << 26, common_tokens: int = 200_000) -> DataFrame:
@@ -145,7 +221,8 @@ def score_texts(docs: DataFrame, learn_from: Column, max_filter_bytes: int = 1 <
     ``common_tokens`` most frequent ones are looked up where the texts are; only the
     others travel to be joined with their counts.
 
-    ``score`` takes its counts from the filter.  A pair's share of its first token's
+    ``score`` takes its counts from the filter, of which workers hold at most
+    ``max_filter_bytes`` at a time.  A pair's share of its first token's
     count is mixed with the second token's own share.  The weight of the latter is
     how often a token after first tokens of about that count is new there, over the
     whole training text: a pair seen once would be new without that one occurrence.
@@ -157,35 +234,22 @@ def score_texts(docs: DataFrame, learn_from: Column, max_filter_bytes: int = 1 <
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("n"), "token").limit(common_tokens).toArrow().sort_by("token")
     common = spark.sparkContext.broadcast((top["token"].to_numpy(), top["n"].to_numpy()))
-    filter_ = spark.sparkContext.broadcast(count_filter(training, total, max_filter_bytes))
-
-    def novelty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen, new = np.zeros(len(LEVELS), np.int64), np.zeros(len(LEVELS), np.int64)
-            for _, block in blocks(batch["text"]):
-                before, pairs = pair_keys(*token_hashes(block))
-                level = token_levels(filter_.value, before)
-                seen += np.bincount(level, minlength=len(LEVELS))
-                new += np.bincount(level[filter_.value.levels(pairs, 2) <= 1], minlength=len(LEVELS))
-            yield pa.RecordBatch.from_arrays([pa.array(LEVELS), pa.array(seen), pa.array(new)], ["level", "seen", "new"])
-
-    fresh = np.full(len(LEVELS), 1.0)
-    for row in training.mapInArrow(novelty, "level long, seen long, new long").groupBy("level").agg(F.sum("seen"), F.sum("new")).collect():
-        fresh[row[0]] = (row[2] + 1) / (row[1] + 2) if row[0] else 1.0
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    segments, segment_bits = filter_segments(training, total)
+    segments = materialize(segments, folder, "filter")
+    runs = slices(segments, segment_bits, max_filter_bytes)
+    # A document is told by its content, which is the same in each pass.
+    key = F.struct(*[F.xxhash64(F.lit(i), "doc_id", "text").alias(f"hash_{i}") for i in range(2)]).alias("key")
+    rows = docs.select(key, "doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learnt"))
+    run_of = np.repeat(np.arange(len(runs), dtype=np.min_scalar_type(len(runs))), [len(words) for _, words in runs])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
         tokens_, n_ = common.value
         for batch in batches:
             for at, block in blocks(batch["text"]):
                 tokens, bounds = token_hashes(block)
-                pairs = pair_keys(tokens, bounds)[1]
+                pairs = pair_keys(tokens, bounds)
                 words, which = np.unique(tokens, return_inverse=True)
-                single, pair = filter_.value.levels(words)[which], filter_.value.levels(pairs)
-                first = np.roll(single, 1)
-                first[bounds[:-1]] = filter_.value.levels(np.array([START]))[0]
-                share = np.minimum(MIDDLE[pair] / np.maximum(MIDDLE[first], 1), 1)
-                chance = (1 - fresh[first]) * share + fresh[first] * (MIDDLE[single] + 1) / (total + distinct + 1)
                 signed = words.view(np.int64)
                 place = np.minimum(np.searchsorted(tokens_, signed), max(len(tokens_) - 1, 0))
                 known = tokens_[place] == signed if len(tokens_) else np.zeros(len(signed), bool)
@@ -193,29 +257,69 @@ def score_texts(docs: DataFrame, learn_from: Column, max_filter_bytes: int = 1 <
                 known = known[which]
                 upto = np.concatenate([[0], np.cumsum(~known)])[bounds]
                 sums = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]))
+                order = pa.nulls(len(block), pa.binary())
+                if len(runs) > 1:
+                    order = packed(run_of[np.stack([segment(x, segment_bits) for x in (tokens, pairs)], 1)].reshape(-1), 2 * bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(len(block))), batch["doc_id"].slice(at, len(block)), pa.array(np.diff(bounds)), sums(known.astype(np.int64)), sums(base),
-                     sums(np.log10(chance)), pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(tokens.view(np.int64)[~known]))],
-                    ["row", "doc_id", "n_tokens", "known", "base", "score", "rare"])
+                    [pa.array(row + np.arange(len(block))), *(batch[c].slice(at, len(block)) for c in ("key", "doc_id", "learnt")), pa.array(np.diff(bounds)), sums(known.astype(np.int64)), sums(base),
+                     pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(tokens.view(np.int64)[~known])), order, held_levels(part.value, words, which, pairs, bounds)],
+                    ["row", "key", "doc_id", "learnt", "n_tokens", "known", "base", "rare", "runs", "levels"])
                 row += len(block)
 
-    columns = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, known long, base double, score double, rare array<long>"
-    scored = materialize(docs.select("doc_id", "text").mapInArrow(score, columns), folder, "scored")
+    def look_up_more(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, block in blocks(batch["text"]):
+                tokens, bounds = token_hashes(block)
+                found = held_levels(part.value, *np.unique(tokens, return_inverse=True), pair_keys(tokens, bounds), bounds)
+                yield pa.RecordBatch.from_arrays([batch["key"].slice(at, len(block)), found], ["key", "levels"])
+
+    part = spark.sparkContext.broadcast(load(segments, segment_bits, *runs[0]))
+    columns = f"row long, {KEY}, doc_id {docs.schema['doc_id'].dataType.simpleString()}, learnt boolean, n_tokens long, known long, base double, rare array<long>, runs binary, levels binary"
+    found = whole = materialize(rows.mapInArrow(look_up, columns), folder, "found")
+    part.destroy()
+    more = []
+    for i, run in enumerate(runs[1:], 1):
+        part = spark.sparkContext.broadcast(load(segments, segment_bits, *run))
+        more.append(materialize(rows.select("key", "text").mapInArrow(look_up_more, f"{KEY}, levels binary"), folder, f"found_{i}").withColumn("run", F.lit(i)))
+        part.destroy()
+    if more:
+        # Repeated rows have the same key and levels.
+        others = reduce(DataFrame.union, more).groupBy("key").agg(F.array_sort(F.collect_set(F.struct("run", "levels"))).alias("others"))
+        all_levels = F.concat("levels", *[F.col("others")[i]["levels"] for i in range(len(more))])
+        whole = materialize(found.drop("rare").join(others, "key").withColumn("levels", all_levels).drop("others", "key"), folder, "whole")
+
+    def novelty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, new = np.zeros(len(LEVELS), np.int64), np.zeros(len(LEVELS), np.int64)
+            for at, block in blocks(batch["levels"]):
+                first, _, pair, _ = levels_in_order(block, batch["runs"].slice(at, len(block)))
+                seen += np.bincount(first, minlength=len(LEVELS))
+                new += np.bincount(first[pair <= 1], minlength=len(LEVELS))
+            yield pa.RecordBatch.from_arrays([pa.array(LEVELS), pa.array(seen), pa.array(new)], ["level", "seen", "new"])
+
+    fresh, learnt = np.full(len(LEVELS), 1.0), whole.filter("learnt").select("runs", "levels")
+    for row in learnt.mapInArrow(novelty, "level long, seen long, new long").groupBy("level").agg(F.sum("seen"), F.sum("new")).collect():
+        fresh[row[0]] = (row[2] + 1) / (row[1] + 2) if row[0] else 1.0
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, block in blocks(batch["levels"]):
+                first, single, pair, bounds = levels_in_order(block, batch["runs"].slice(at, len(block)))
+                share = np.minimum(MIDDLE[pair] / np.maximum(MIDDLE[first], 1), 1)
+                chance = (1 - fresh[first]) * share + fresh[first] * (MIDDLE[single] + 1) / (total + distinct + 1)
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(at, len(block)) for c in kept), pa.array(np.add.reduceat(np.log10(chance), bounds[:-1]))], [*kept, "score"])
+
+    kept = ["row", "doc_id", "n_tokens", "known", "base"]
+    scored = whole.select(*kept, "runs", "levels").mapInArrow(score, whole.select(*kept, F.lit(0.0).alias("score")).schema)
     # With fewer distinct tokens than common ones, nothing is rare and the join is empty.
-    rare = (scored.select("row", F.explode("rare").alias("token")).join(counts, "token").groupBy(F.col("row").alias("of"))
+    rare = (found.select("row", F.explode("rare").alias("token")).join(counts, "token").groupBy(F.col("row").alias("of"))
             .agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_base")))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return scored.drop("rare").join(rare, F.col("row") == F.col("of"), "left").select(
+    return scored.join(rare, F.col("row") == F.col("of"), "left").select(
         "doc_id", "n_tokens", (F.col("known") + zero("rare_known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + zero("rare_base") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), "score")
 
 
-def token_levels(counts: CountFilter, tokens: np.ndarray) -> np.ndarray:
-    """Levels of single tokens, each distinct one probed once."""
-    distinct, which = np.unique(tokens, return_inverse=True)
-    return counts.levels(distinct)[which]
-
-
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely every document is; a seventh of them is held out from learning."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")

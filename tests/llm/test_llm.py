@@ -149,6 +149,14 @@ def test_language_model_counts_and_beats_single_words(spark, no_docs):
     assert ngram_lm.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_language_model_scores_do_not_depend_on_memory(spark):
+    rng = random.Random(8)
+    texts = [None, "", *(prose(rng, [f"t{i}" for i in range(3000)], 200) for _ in range(200))]
+    docs = spark.createDataFrame([*enumerate(texts), (5, texts[5]), (None, texts[6])], "doc_id long, text string")
+    whole, sliced = (sorted((r.doc_id or -1, r.score) for r in ngram_lm.score_texts(docs, F.col("doc_id") % 7 != 2, **most).collect()) for most in ({}, {"max_filter_bytes": 1 << 15}))
+    assert len(whole) == len(texts) + 2 and np.allclose(sliced, whole, rtol=1e-9)
+
+
 def groups_by_brute_force(texts):
     """Size of each text's set of shingles, and the smallest index in its group."""
     sets = []
