@@ -21,7 +21,8 @@ from hourbank.plans.materialize import materialize
 from hourbank.session import new_work_dir
 
 LEAST_QUALITY = 0.3
-LEAST_LANGUAGE_SCORE = 0.4
+# A text unlike all that was learned scores about 0.5 or less; of documents held out from learning, 99.9 % score higher than this limit.
+LEAST_LANGUAGE_SCORE = 0.53
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hourbank.llm import ann, bpe, exact_search, language_id, mixing, ngram_lm, quality, shingle_join, token_files, warc
 
 DOC = "doc_id long, text string, lang string, source string, size int"  # ``size`` clashes with a name inside the mix
@@ -207,6 +208,19 @@ def test_languages_of_held_out_texts(spark, no_docs):
     assert language_id.identify_languages(no_docs, F.lit(True)).count() == 0
 
 
+def test_corpus_keeps_only_languages_it_has_learned(spark):
+    rng = random.Random(9)
+    learned = {"en": ENGLISH, "de": GERMAN, "fr": "le renard brun rapide saute par dessus les chiens paresseux quand il pleut".split(),
+               "es": "el rápido zorro marrón salta sobre los perros perezosos mientras llueve".split()}
+    known = [(i, prose(rng, learned[lang], rng.randint(8, 60)), lang) for i, lang in enumerate([*learned] * 75)]
+    other = ["Вчера вечером мы долго гуляли по набережной и говорили о том, как изменился город.", "Χθες το βράδυ περπατήσαμε στην παραλία και μιλήσαμε για την πόλη.",
+             "昨天晚上我们沿着河边散步，谈到这座城市这些年来的变化。", "Wczoraj wieczorem długo spacerowaliśmy po nabrzeżu i rozmawialiśmy o mieście.",
+             "Dün akşam sahilde uzun uzun yürüdük ve şehrin nasıl değiştiğini konuştuk.", "Tegnap este sokáig sétáltunk a parton, és a városról beszélgettünk."]
+    docs = spark.createDataFrame([*known, *((1000 + i, text, None) for i, text in enumerate(other))], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {i for i, _, _ in known}
+
+
 def test_quality_of_held_out_texts(spark, no_docs):
     rng = random.Random(6)
     texts = [prose(rng, ENGLISH, 60) if i % 4 else prose(rng, ["buy!!", "###", "NOW!!", "$$$"], 60) for i in range(800)]
