@@ -7,12 +7,13 @@ it occurs, and its phrases count as often as it does.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ from hourbank.session import new_work_dir
 LONGEST = 5
 # On average, one place in so many begins a new chunk.
 CHUNK_WORDS = 64
-BLOCK_BYTES = 8 << 20
-# Size of the filter of frequent phrases.  A full filter only lets more rare phrases be counted.
+BLOCK_BYTES = 3 << 20
+# Size of a filter of frequent phrases.  A full filter only lets more rare phrases be counted.
 FILTER_BITS, PART_BITS = 1 << 27, 1 << 15
 
 _BYTE_VALUES = np.random.default_rng(21).integers(1, 1 << 64, 256, dtype=np.uint64)
@@ -87,8 +88,24 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
     return parsed.groupBy("lang", "chunk", "own").agg(F.count(F.lit(1)).alias("times"))
 
 
-def cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
+def passing(words: Words, langs: pa.Array, filters: dict[int, Broadcast]) -> dict[int, np.ndarray]:
+    """For each size that has a filter, the places where a phrase of that size begins that may be frequent."""
+    found = {}
+    for size, bits in filters.items():
+        cell = phrase_cells(words, langs, size) % FILTER_BITS
+        found[size] = bits.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1 == 1
+    return found
+
+
+def places(words: Words, part: pa.RecordBatch, n: int, frequent: dict[int, np.ndarray]) -> np.ndarray:
+    """Where phrases of ``n`` words begin in the chunks of ``part``, each in one chunk only, without those that have a rare part."""
+    count = max(len(words.first) - n + 1, 0)
+    place = np.arange(count) - words.bounds[words.text[:count]]
+    fits = (place < part["own"].to_numpy()[words.text[:count]]) & (words.piece[:count] == words.piece[n - 1:])
+    for size, begins in frequent.items():
+        for k in range(n - size + 1):
+            fits &= begins[k:k + count]
+    return np.flatnonzero(fits)
 
 
 def phrase_hashes(words: Words, langs: pa.Array, n: int) -> np.ndarray:
@@ -99,55 +116,69 @@ def phrase_hashes(words: Words, langs: pa.Array, n: int) -> np.ndarray:
     return mix(shingles(words.hashes, n) + mix(of + np.uint64(n)))
 
 
-def count_phrases(dictionary: DataFrame, sizes: tuple[int, ...], least: int, known: DataFrame | None = None, known_size: int = 0) -> DataFrame:
-    """(lang, phrase, words, f) of all phrases of ``sizes`` words that occur at least ``least`` times.
+def phrase_cells(words: Words, langs: pa.Array, n: int) -> np.ndarray:
+    """The phrases' hashes cut to 40 bits, which take less room; phrases that then share a cell only seem more frequent."""
+    return (phrase_hashes(words, langs, n) >> np.uint64(24)).astype(np.int64)
 
-    A phrase can only be frequent if its parts are.  With ``known``, all frequent
-    phrases of ``known_size`` words, a filter of bounded size drops most phrases with
-    a rare part before they are counted; it never drops a frequent one.
-    """
-    bits = None if known is None else dictionary.sparkSession.sparkContext.broadcast(phrase_filter(known, known_size))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def by_chunks(dictionary: DataFrame, of: Callable[[Words, pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """The rows that ``of`` gives for blocks of chunks."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, chunks in blocks(batch["chunk"], BLOCK_BYTES, 1 << 20):
-                words, part = Words(chunks), batch.slice(start, len(chunks))
-                times, langs = part["times"].to_numpy(), part["lang"]
-                place = np.arange(len(words.first)) - words.bounds[words.text]
-                begins = place < part["own"].to_numpy()[words.text]
-                if bits is not None:
-                    cell = cells(phrase_hashes(words, langs, known_size))
-                    frequent = bits.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1 == 1
-                for n in sizes:
-                    fits = begins[:max(len(begins) - n + 1, 0)] & (words.piece[:max(len(begins) - n + 1, 0)] == words.piece[n - 1:])
-                    if bits is not None:
-                        for k in range(n - known_size + 1):
-                            fits &= frequent[k:k + len(fits)]
-                    at = np.flatnonzero(fits)
-                    _, some, which = np.unique(phrase_hashes(words, langs, n)[at], return_index=True, return_inverse=True)
-                    total = np.bincount(which, times[words.text[at]], len(some)).astype(np.int64)
-                    at = at[some]
-                    yield pa.RecordBatch.from_arrays([langs.take(pa.array(words.text[at])), words.phrases(at, n).cast(pa.string()), pa.array(np.full(len(at), n, np.int32)), pa.array(total)],
-                                                     ["lang", "phrase", "words", "f"])
-
-    found = dictionary.mapInArrow(count, "lang string, phrase string, words int, f long")
-    return found.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).filter(F.col("f") >= least)
-
-
-def phrase_filter(phrases: DataFrame, n: int) -> np.ndarray:
-    """A bit for the hash of each of the phrases, all of ``n`` words; Spark puts the bits together."""
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = Words(batch["phrase"])
-            yield pa.RecordBatch.from_arrays([pa.array(cells(phrase_hashes(words, batch["lang"], n)[words.bounds[:-1]]))], ["cell"])
+                yield from of(Words(chunks), batch.slice(start, len(chunks)))
+
+    return dictionary.mapInArrow(rows, schema)
+
+
+def added(hashes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place of each distinct hash, and the sum of its ``times``."""
+    _, some, which = np.unique(hashes, return_index=True, return_inverse=True)
+    return some, np.bincount(which, times, len(some)).astype(np.int64)
+
+
+def frequent_phrases(dictionary: DataFrame, n: int, least: int, filters: dict[int, Broadcast]) -> Broadcast:
+    """A filter of all phrases of ``n`` words that occur at least ``least`` times: a bit for each hash.
 
-    parts = (phrases.select("lang", "phrase").mapInArrow(hashed, "cell long")
-             .groupBy(F.floor(F.col("cell") / PART_BITS).alias("part")).agg(F.bitmap_construct_agg(F.col("cell") % PART_BITS).alias("bits")))
+    It has a fixed size.  It may pass a rare phrase, but never drops a frequent one.
+    """
+
+    def count(words: Words, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        at = places(words, part, n, passing(words, part["lang"], filters))
+        cells = phrase_cells(words, part["lang"], n)[at]
+        some, total = added(cells, part["times"].to_numpy()[words.text[at]])
+        yield pa.RecordBatch.from_arrays([pa.array(cells[some]), pa.array(total)], ["cell", "f"])
+
+    bit = F.col("cell") % FILTER_BITS
+    parts = (by_chunks(dictionary, count, "cell long, f long").groupBy("cell").agg(F.sum("f").alias("f")).filter(F.col("f") >= least)
+             .groupBy(F.floor(bit / PART_BITS).alias("part")).agg(F.bitmap_construct_agg(bit % PART_BITS).alias("bits")))
     out = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
-    for part, bits in parts.collect():  # at most FILTER_BITS
+    for part, bits in parts.collect():  # FILTER_BITS at most
         out[part] = np.frombuffer(bits, np.uint8)
-    return out.reshape(-1)
+    return dictionary.sparkSession.sparkContext.broadcast(out.reshape(-1))
+
+
+def count_phrases(dictionary: DataFrame, least: int) -> DataFrame:
+    """(lang, phrase, f, words) of all phrases of up to five words that occur at least ``least`` times.
+
+    A phrase can only be frequent if its parts are.  So frequent words are found
+    first, then frequent pairs of them, both by their hashes alone, and phrases are
+    spelled out and counted only where all their words and pairs are frequent.
+    """
+    filters = {}
+    for n in (1, 2):
+        filters[n] = frequent_phrases(dictionary, n, least, filters.copy())
+
+    def count(words: Words, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        frequent = passing(words, part["lang"], filters)
+        for n in range(1, LONGEST + 1):
+            at = places(words, part, n, frequent)
+            some, total = added(phrase_hashes(words, part["lang"], n)[at], part["times"].to_numpy()[words.text[at]])
+            yield pa.RecordBatch.from_arrays([part["lang"].take(pa.array(words.text[at[some]])), words.phrases(at[some], n).cast(pa.string()), pa.array(total)], ["lang", "phrase", "f"])
+
+    found = by_chunks(dictionary, count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    return found.filter(F.col("f") >= least).withColumn("words", F.size(F.split("phrase", " ")))
 
 
 def collocations(docs: DataFrame, least: int = 100, first: int = 2000, absorbed: int = 100) -> DataFrame:
@@ -167,11 +198,8 @@ def collocations(docs: DataFrame, least: int = 100, first: int = 2000, absorbed:
     dictionary = materialize(chunk_dictionary(docs), folder, "dictionary")
     # written, so that the join knows how small it is and moves no phrases of a large language
     sizes = materialize(dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("n")), folder, "sizes")
-    one = materialize(count_phrases(dictionary, (1,), least), folder, "words")
-    two = materialize(count_phrases(dictionary, (2,), least, one, 1), folder, "pairs")
-    more = materialize(count_phrases(dictionary, tuple(range(3, LONGEST + 1)), least, two, 2), folder, "phrases")
-    known = one.union(two).union(more)
-    candidates = two.union(more)
+    known = materialize(count_phrases(dictionary, least), folder, "phrases")
+    candidates = known.filter("words > 1")
 
     def part(begin: Column | int, length: Column) -> Column:
         return F.array_join(F.slice(F.split("phrase", " "), begin, length), " ")
@@ -187,7 +215,7 @@ def collocations(docs: DataFrame, least: int = 100, first: int = 2000, absorbed:
               .groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "n")).alias("cut")))
     spans = F.flatten(F.transform(F.sequence(F.lit(2), F.col("words") - 1), lambda length: F.transform(
         F.sequence(F.lit(1), F.col("words") - length + 1), lambda begin: part(begin, length))))
-    inside = (more.select("lang", F.explode(spans).alias("phrase"), "f").groupBy("lang", "phrase").agg(F.max("f").alias("longer")))
+    inside = (known.filter("words > 2").select("lang", F.explode(spans).alias("phrase"), "f").groupBy("lang", "phrase").agg(F.max("f").alias("longer")))
     kept = (scored.join(inside, ["lang", "phrase"], "left")
             .filter(F.coalesce(F.col("longer") * 100 < F.col("cut.a") * absorbed, F.lit(True))).select("lang", "phrase", "cut.*"))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
