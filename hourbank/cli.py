@@ -61,6 +61,13 @@ def _cluster(spark, args) -> None:
                         output_path=args.out)
 
 
+def _cohorts(spark, args) -> None:
+    from hourbank.plans.clustering import cohort_analysis_run
+
+    rows = cohort_analysis_run(spark.read.parquet(args.profile), args.out, new_work_dir(spark, "cohorts"))
+    rows.write.mode("overwrite").parquet(f"{args.out}/clusters")
+
+
 def _active_users(spark, args) -> None:
     from hourbank.operators.members import active_users
     from hourbank.sources.tables import Ledger
@@ -118,6 +125,11 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--k", type=int, default=3)
     s.set_defaults(run=_cluster)
 
+    s = sub.add_parser("cohorts", help="three and four groups of functional banks, with their profiles and typical banks")
+    s.add_argument("--profile", required=True, help="wide profile written by 'profile'")
+    s.add_argument("--out", required=True)
+    s.set_defaults(run=_cohorts)
+
     s = sub.add_parser("active-users", help="members with a ledger leg inside a window")
     s.add_argument("--data", required=True)
     s.add_argument("--out", required=True)

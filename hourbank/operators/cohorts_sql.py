@@ -12,7 +12,6 @@ from hourbank.operators.ledger_sql import (BANK_TRANSFER_TOTALS_SQL, CATEGORY_SH
                                            CATEGORY_SHARE_COUNT_SQL, POST_COUNTS_SQL)
 from hourbank.operators.members_sql import ACTIVE_MEMBER_COUNTS_SQL
 from hourbank.operators.network_sql import NETWORK_PROFILE_SQL
-from hourbank.operators.profile_sql import ACTIVITY_LAST_YEAR_SQL, ORGANIZATION_PROFILE_SQL
 from hourbank.params import DEFAULT_END
 from hourbank.operators.stats import HISTOGRAM_VARIABLES
 from hourbank.plans.profiling import PROFILE_RUN_COLUMNS
@@ -23,10 +22,10 @@ _SHARES = ", ".join([f"sc.pc_transf_{k}" for k in ["nocat"] + _CATS]
 _NETWORK = ("nw.density, nw.n_transf, nw.n_edges, nw.n_nodes, nw.avg_centrality, nw.median_centrality, "
             "nw.min_centrality, nw.max_centrality, nw.n_popular_members, nw.pc_popular_members")
 
-# The results of two member queries are read as views, inert_members and delay_first_transfer.
+# The results of four queries are read as views: organization_profile, activity_last_year, inert_members and delay_first_transfer.
 # One row per bank of organizations, 69 columns, at the default calculation date.
 BANK_PROFILE_SQL = f"""
-WITH op AS ({ORGANIZATION_PROFILE_SQL}),
+WITH op AS (SELECT * FROM organization_profile),
 ac AS ({ACTIVE_MEMBER_COUNTS_SQL}),
 im AS (SELECT * FROM inert_members),
 dl AS (SELECT * FROM delay_first_transfer),
@@ -35,7 +34,7 @@ sc AS ({CATEGORY_SHARE_COUNT_SQL}),
 sa AS ({CATEGORY_SHARE_AMOUNT_SQL}),
 pc AS ({POST_COUNTS_SQL}),
 nw AS ({NETWORK_PROFILE_SQL}),
-ly AS ({ACTIVITY_LAST_YEAR_SQL}),
+ly AS (SELECT * FROM activity_last_year),
 base AS (
   SELECT op.*, coalesce(ac.n_active_members, 0)::BIGINT AS n_active_members, im.pc_inert, dl.avg_delay,
          coalesce(tt.n_transf_tot, 0)::BIGINT AS n_transf_tot, coalesce(tt.amount_tot, 0)::BIGINT AS amount_tot,

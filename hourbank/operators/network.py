@@ -215,11 +215,13 @@ def edge_communities(undirected: DataFrame, communities: DataFrame) -> DataFrame
     """Label each edge with the community its two ends share, or 0 when they differ.
 
     ``communities`` maps ``account_id`` to a 1-based ``community`` (0 is reserved
-    for edges across communities).  An end without a community makes the edge 0.
+    for edges across communities), in every bank or, if it has a ``bank_id``, in that
+    one.  An end without a community makes the edge 0.
     """
-    ca = communities.select(F.col("account_id").alias("node_a"), F.col("community").alias("community_a"))
-    cb = communities.select(F.col("account_id").alias("node_b"), F.col("community").alias("community_b"))
-    out = undirected.select("bank_id", "node_a", "node_b").join(ca, "node_a", "left").join(cb, "node_b", "left")
+    own = ["bank_id"] if "bank_id" in communities.columns else []
+    ca = communities.select(*own, F.col("account_id").alias("node_a"), F.col("community").alias("community_a"))
+    cb = communities.select(*own, F.col("account_id").alias("node_b"), F.col("community").alias("community_b"))
+    out = (undirected.select("bank_id", "node_a", "node_b").join(ca, [*own, "node_a"], "left").join(cb, [*own, "node_b"], "left"))
     same = F.col("community_a") == F.col("community_b")
     community = F.when(same, F.col("community_a")).otherwise(F.lit(0)).cast("int")
     return out.select("bank_id", "node_a", "node_b", F.col("community_a").cast("int"),

@@ -1,6 +1,5 @@
 """Reference SQL of the network queries."""
 
-from hourbank.operators.profile_sql import ORGANIZATION_PROFILE_YEARS_SQL
 from hourbank.operators.sql_common import EDGES, END_DATE, LEGS, with_ctes
 
 DIRECTED_EDGES_SQL = with_ctes(EDGES, "SELECT * FROM de")
@@ -81,13 +80,13 @@ MEMBER_ACTIVITY_EDGES_SQL = with_ctes(_ACTIVITY, "SELECT * FROM mae")
 
 NETWORK_PROFILE_BASIC_SQL = f"WITH {_ACTIVITY},{_summary(False)}"
 
-# The graph job run on the default calculation date: demography in years, the
-# whole-history network, and the run date.
+# The graph job run on the default calculation date: demography in years (read as the
+# view organization_profile_years), the whole-history network, and the run date.
 def _graph_profiling_run_sql() -> str:
     net = ("nb.density, nb.n_transf, nb.n_edges, nb.n_nodes, nb.avg_centrality, nb.min_centrality, "
            "nb.max_centrality, nb.n_popular_members, nb.pc_popular_members")
     return f"""
-WITH op AS ({ORGANIZATION_PROFILE_YEARS_SQL}),
+WITH op AS (SELECT * FROM organization_profile_years),
 nb AS ({NETWORK_PROFILE_BASIC_SQL})
 SELECT op.*, {net}, {END_DATE} AS run_date
 FROM op LEFT JOIN nb ON nb.bank_id = op.bank_id"""

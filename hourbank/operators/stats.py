@@ -9,7 +9,7 @@ values are all equal gets the range lo-0.5 .. hi+0.5.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Indicators of the exploratory histograms of banks with exchanges.
@@ -99,3 +99,20 @@ def histogram_compare(cohort_a: DataFrame, cohort_b: DataFrame, variables: list[
 
     return out.select("variable", F.col("bin").cast("int"), "lower", "upper",
                       density("_na", "_ta").alias("density_a"), density("_nb", "_tb").alias("density_b"))
+
+
+def medians_of_counts(counts: DataFrame, by: str, value: str, n: str) -> DataFrame:
+    """Exact median of ``value`` per ``by``, from how often (``n``) each distinct value occurs.
+
+    The counts come from an aggregation, so no task holds the single rows of a group.
+    An even number of rows gives the mean of the middle two.
+    """
+    group = Window.partitionBy(by)
+    upto = F.sum(n).over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    rows = counts.withColumn("_upto", upto).withColumn("_all", F.sum(n).over(group))
+
+    def at(place: Column) -> Column:
+        return F.min(F.when(F.col("_upto") >= place, F.col(value)))
+
+    middle = (at(F.floor((F.col("_all") + 1) / 2)) + at(F.ceil((F.col("_all") + 1) / 2))) / 2
+    return rows.groupBy(by).agg(middle.alias("median"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbank.functions.calendar import month_start
-from hourbank.operators import cohorts, engagement, kpi, ledger, members, network, posts, profile, stats, validation
+from hourbank.operators import cohorts, communities, engagement, kpi, ledger, members, network, posts, profile, statements, stats, validation
 from hourbank.params import DEFAULT_ACTIVE_SINCE, RunWindow
 from hourbank.plans import backfill, clustering, graph, profiling
 from hourbank.plans.materialize import materialize
@@ -50,8 +50,13 @@ def _exported(df: DataFrame, label: str) -> DataFrame:
     return rows
 
 
-def _cube(d: Ledger) -> DataFrame:
-    return ledger.exchange_cube(_interchanges(d), d.accounts)
+def _pairs(d: Ledger, end: dt.date = WINDOW.end) -> DataFrame:
+    """Exchanges of the window without their posts, for jobs that need no category."""
+    return ledger.leg_pairs(d.legs, WINDOW.start, end, min_abs=60, drop_self=True)
+
+
+def _cube(d: Ledger, end: dt.date = WINDOW.end) -> DataFrame:
+    return ledger.exchange_cube(_pairs(d, end), d.accounts)
 
 
 def _category_cube(d: Ledger) -> DataFrame:
@@ -95,13 +100,13 @@ def category_share_amount_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_hours_per_bank_job(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
-    months = _written(_interchanges(d).withColumn("month", month_start(F.col("created_at"))), "exchanges")
+    months = _written(_pairs(d).withColumn("month", month_start(F.col("created_at"))), "exchanges")
     return ledger.monthly_hours_per_bank(ledger.exchange_cube(months, d.accounts, ["month"]))
 
 
 def monthly_active_accounts_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
-    return ledger.monthly_active_accounts_approx(ledger.transfers_with_bank(_written(_interchanges(d), "exchanges"), d.accounts))
+    return ledger.monthly_active_accounts_approx(ledger.attribute_to_banks(_written(_pairs(d), "exchanges"), d.accounts))
 
 
 def bank_activity_ranking_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,6 +181,23 @@ def monthly_active_members_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement.monthly_active_members(d.legs, d.accounts, d.members)
 
 
+def member_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each bank's joining quarters still active in later quarters, up to the start of 2020."""
+    d = _data(spark, base_dir)
+    return engagement.member_retention(d.legs, d.accounts, d.members, WINDOW.start, LAST_FULL_YEAR_END)
+
+
+def engagement_profile_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Engagement indicators of every bank as of the start of 2020."""
+    d = _data(spark, base_dir, "engagement")
+    return engagement.engagement_profile(_pairs(d, LAST_FULL_YEAR_END), d.legs, d.organizations, d.members, d.accounts, d.transfers, LAST_FULL_YEAR_END)
+
+
+def account_statements_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return statements.account_statements(d.legs, d.accounts)
+
+
 # -- profile ------------------------------------------------------------------
 
 def activity_last_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,6 +285,14 @@ def median_centrality_approx_job(spark: SparkSession, base_dir: str) -> DataFram
     return network.median_centrality_approx(_written(network.undirected_edges(_directed(_data(spark, base_dir))), "undirected"))
 
 
+def community_detection_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communities of the exchange graphs up to the start of 2020; the edges are exported with the community of their ends."""
+    edges = _written(network.undirected_edges(network.directed_edges(_cube(_data(spark, base_dir), LAST_FULL_YEAR_END))), "undirected")
+    found = _written(communities.detect_communities(edges), "communities")
+    _exported(network.edge_communities(edges, found), "edge_communities")
+    return found
+
+
 # -- validation ---------------------------------------------------------------
 
 def unbalanced_transfers_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -401,6 +431,13 @@ def bank_clustering_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustering.bank_clustering_run(rows, work_dir=work, output_path=f"{work}/labelled_banks")
 
 
+def cohort_analysis_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of the banks and their profiles as of the start of 2020."""
+    work = new_work_dir(spark, "cohort-analysis")
+    rows = profiling.bank_profiling_run(_data(spark, base_dir), RunWindow(end=LAST_FULL_YEAR_END), work)
+    return clustering.cohort_analysis_run(rows, f"{work}/out", work)
+
+
 def profile_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = cohorts.functional_banks(_profile(spark, base_dir), min_members=0)
     return stats.histogram(rows, stats.HISTOGRAM_VARIABLES, 20)

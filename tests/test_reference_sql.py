@@ -9,7 +9,6 @@ from hourbank.operators import kpi_sql as K
 from hourbank.operators import ledger_sql as L
 from hourbank.operators import members_sql as M
 from hourbank.operators import network_sql as N
-from hourbank.operators import profile_sql as P
 from hourbank.plans import jobs
 from tests.duckdb_compare import compare, duckdb_rows
 
@@ -29,9 +28,6 @@ PAIRS = {
     "active_members": (jobs.active_members_job, M.ACTIVE_MEMBERS_SQL),
     "active_member_counts": (jobs.active_member_counts_job, M.ACTIVE_MEMBER_COUNTS_SQL),
     "active_users_task": (jobs.active_users_task_job, M.ACTIVE_USERS_TASK_SQL),
-    "organization_profile": (jobs.organization_profile_job, P.ORGANIZATION_PROFILE_SQL),
-    "organization_profile_years": (jobs.organization_profile_years_job, P.ORGANIZATION_PROFILE_YEARS_SQL),
-    "activity_last_year": (jobs.activity_last_year_job, P.ACTIVITY_LAST_YEAR_SQL),
     "directed_edges": (jobs.directed_edges_job, N.DIRECTED_EDGES_SQL),
     "undirected_edges": (jobs.undirected_edges_job, N.UNDIRECTED_EDGES_SQL),
     "degree_centrality": (jobs.degree_centrality_job, N.DEGREE_CENTRALITY_SQL),
@@ -59,9 +55,10 @@ PAIRS = {
 }
 # Queries whose results the reference SQL reads as views; tests of the operators check them row by row.
 VIEWS = {"member_nodes": jobs.member_nodes_job, "inert_members": jobs.inert_members_job,
-         "delay_first_transfer": jobs.delay_first_transfer_job}
+         "delay_first_transfer": jobs.delay_first_transfer_job, "activity_last_year": jobs.activity_last_year_job,
+         "organization_profile": jobs.organization_profile_job, "organization_profile_years": jobs.organization_profile_years_job}
 # Queries also checked on the small tables with nulls, repeated rows and repeated keys.
-ODD = ["current_movements", "transfers_with_bank", "category_share_amount", "organization_profile",
+ODD = ["current_movements", "transfers_with_bank", "category_share_amount",
        "network_profile", "member_activity_edges", "kpi_history_dedup",
        "kpi_run_delta", "bank_profiling_run", "impute_profiles"]
 
