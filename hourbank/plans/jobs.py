@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbank.functions.calendar import month_start
-from hourbank.operators import cohorts, communities, engagement, kpi, ledger, members, network, posts, profile, statements, stats, validation
+from hourbank.operators import cohorts, communities, engagement, kpi, ledger, members, network, posts, profile, reports, statements, stats, validation
 from hourbank.params import DEFAULT_ACTIVE_SINCE, RunWindow
 from hourbank.plans import backfill, clustering, graph, profiling
 from hourbank.plans.materialize import materialize
@@ -114,6 +114,31 @@ def bank_activity_ranking_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.bank_activity_ranking(_written(ledger.bank_transfer_totals(_cube(d)), "totals"), d.organizations)
 
 
+def exchange_totals_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exchanges by bank, category and month up to the start of 2020, with all subtotals."""
+    d = _data(spark, base_dir)
+    exchanges = ledger.interchange_activity(d.legs, d.transfers, d.posts, WINDOW.start, LAST_FULL_YEAR_END)
+    return reports.exchange_totals(_written(exchanges, "exchanges"), d.accounts)
+
+
+def rolling_active_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts active in the last twelve months, per bank and month; the monthly summaries are written first."""
+    d = _data(spark, base_dir)
+    return reports.rolling_active(_written(reports.monthly_summaries(_written(_pairs(d, LAST_FULL_YEAR_END), "exchanges"), d.accounts), "summaries"))
+
+
+def posts_in_use_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts in use per bank and day, by the exchanges up to the start of 2020."""
+    d = _data(spark, base_dir)
+    return reports.posts_in_use(_pairs(d, LAST_FULL_YEAR_END), d.transfers, d.posts)
+
+
+def last_post_before_exchange_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The giver's newest earlier post for every exchange up to the start of 2020."""
+    d = _data(spark, base_dir)
+    return reports.last_post_before_exchange(_written(_pairs(d, LAST_FULL_YEAR_END), "exchanges"), d.posts, d.accounts)
+
+
 def post_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.post_counts(_data(spark, base_dir).posts, WINDOW.start, WINDOW.end)
 
