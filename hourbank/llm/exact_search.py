@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 
 from hourbank.llm.vectors import against_blocks, best, matrix, valid_vectors
 
-# Weights are held to this size, so that sums over 30,000 terms still fit 64 bits.
-LARGEST = 1 << 24
 FOUND = "query_id long, vec_id long, score long"
 
 
-def integer_weights(vectors: pa.ChunkedArray, width: int, scale: int) -> np.ndarray:
-    return np.clip(np.floor(scale * matrix(vectors, width)), -LARGEST, LARGEST).astype(np.int64)
+def integer_weights(rows: pa.Table, width: int, scale: int) -> np.ndarray:
+    weights = np.floor(scale * matrix(rows["vector"], width))
+    large = np.flatnonzero((np.abs(weights) >= 2.0 ** 63).any(1))
+    if len(large):
+        raise OverflowError(f"a weight of vector {rows['vec_id'][int(large[0])]} does not fit 64 bits")
+    return weights.astype(np.int64)
 
 
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256) -> DataFrame:
     """The ``k`` highest integer inner products of each query with all other rows: (query_id, rank, vec_id, score).
 
     ``vectors`` has vec_id and embedding; ``is_query`` picks the queries among them.
-    A component x weighs floor(scale * x).  Every candidate with a term in common
+    A component x weighs floor(scale * x).  A weight or score that does not fit 64 bits
+    raises an error that names the vector.  Every candidate with a term in common
     is scored: for each term of a query, its weight times the term's postings is
     added into a dense array of scores.  Ties go to the smaller id; a query with
     fewer than ``k`` candidates gets all of them.  For odd vectors and repeated
@@ -33,9 +36,11 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256)
         width = max((x.value_lengths().to_numpy().max(initial=0) for t in (queries, candidates) for x in t["vector"].chunks), default=0)
         candidates = candidates.sort_by("vec_id")
         ids = candidates["vec_id"].to_numpy()
-        weights = integer_weights(candidates["vector"], width, scale)
+        weights = integer_weights(candidates, width, scale)
         postings = [(at := np.flatnonzero(w), w[at]) for w in weights.T]
-        asked, rows = queries["vec_id"].to_numpy(), integer_weights(queries["vector"], width, scale)
+        asked, rows = queries["vec_id"].to_numpy(), integer_weights(queries, width, scale)
+        longest = lambda w: np.linalg.norm(w.astype(float), axis=1).max(initial=0)
+        safe = longest(weights) * longest(rows) < 2.0 ** 62
         out = [(np.zeros(0, np.int64),) * 3]
         for query, row in zip(asked, rows, strict=True):
             scores = np.zeros(len(ids), np.int64)
@@ -48,6 +53,9 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256)
             own = np.searchsorted(ids, query)
             others = np.delete(np.arange(len(ids)), own) if own < len(ids) and ids[own] == query else np.arange(len(ids))
             values = scores[others]
+            # sums that pass 64 bits on the way come back; only a result beyond them is wrong
+            if not safe and (np.abs(weights[others].astype(float) @ row) >= 2.0 ** 63).any():
+                raise OverflowError(f"a score of vector {query} does not fit 64 bits")
             if len(others) > k:
                 least = np.partition(values, -k)[-k]
                 above = np.flatnonzero(values > least)

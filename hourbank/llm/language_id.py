@@ -8,7 +8,7 @@ learns one scorer per language against the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,13 @@ from hourbank.llm.learning import LOWER, bounded_sample, by_blocks, collected_fe
 
 WIDTH, LONGEST = 4096, 3
 UNKNOWN = "und"
+# Longer texts are scored in pieces of at most so many bytes: the more n-grams a text has, the less it resembles any other.
+PIECE_BYTES = 8192
 
 
 def presences(texts: pa.Array, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which hashed n-grams of up to ``LONGEST`` bytes occur in each text, small and capital letters alike."""
-    found = np.zeros((len(texts), WIDTH), bool)
+    """Which hashed n-grams of up to ``LONGEST`` bytes occur between each two ``starts``, small and capital letters alike."""
+    found = np.zeros((len(starts) - 1, WIDTH), bool)
     for n in range(1, LONGEST + 1):
         found.reshape(-1)[gram_cells(LOWER[data], starts, n, WIDTH)] = True
     return found
@@ -34,6 +36,15 @@ def scaled(found: np.ndarray) -> np.ndarray:
     return found.astype(np.float32) / np.sqrt(np.maximum(found.sum(1, keepdims=True), 1), dtype=np.float32)
 
 
+def by_pieces(starts: np.ndarray, rows_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The mean of ``rows_of(piece starts)`` over the pieces of each text, which are of equal length."""
+    length = np.diff(starts)
+    pieces = np.maximum(-(-length // PIECE_BYTES), 1)
+    text, first = np.repeat(np.arange(len(length)), pieces), np.cumsum(pieces) - pieces
+    begin = starts[text] + (np.arange(len(text)) - first[text]) * length[text] // pieces[text]
+    return np.add.reduceat(rows_of(np.append(begin, starts[-1])), first, axis=0) / pieces[:, None]
+
+
 def learn(sample: np.ndarray, labels: list[str], landmarks: int, ridge: float) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Landmarks, their weights for each language, and the languages."""
     languages, own = np.unique(labels, return_inverse=True)
@@ -51,7 +62,8 @@ def identify_languages(docs: DataFrame, learn_from: Column, sample_rows: int = 6
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs`` (doc_id, text, lang).
 
     Learns from at most about ``sample_rows`` rows that meet ``learn_from`` and have
-    a text and a lang.  Predictions see the text alone, all of it.  A text that is
+    a text and a lang.  Predictions see the text alone, all of it; a
+    long text gets the mean score of its pieces, so its length doesn't matter.  A text that is
     null or has no letter, and every text if there is nothing to learn from, gets
     ``und`` and 0.  Columns of ``docs`` with these two names are replaced.
     """
@@ -69,7 +81,7 @@ def identify_languages(docs: DataFrame, learn_from: Column, sample_rows: int = 6
             names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if model is not None and len(texts):
                 marks, weights, languages = model
-                found = by_blocks(texts, lambda *block: scaled(presences(*block)) @ marks.T @ weights)
+                found = by_blocks(texts, lambda block, data, starts: by_pieces(starts, lambda cuts: scaled(presences(block, data, cuts)) @ marks.T @ weights))
                 written = by_blocks(texts, has_letter)
                 names = np.where(written, np.array(languages, object)[found.argmax(1)], UNKNOWN)
                 scores = np.where(written, np.clip((found.max(1) + 1) / 2, 0, 1), 0.0)

@@ -97,6 +97,17 @@ def test_exact_search_equals_brute_force(spark, vectors):
     assert got == {q: sorted((-int(weights[q] @ w), i) for i, w in weights.items() if i != q)[:5] for q in asked}
 
 
+def test_exact_search_of_large_components(spark):
+    schema = "vec_id long, embedding array<double>"
+    search = lambda rows: [(r.vec_id, r.score) for r in exact_search.exact_top_k(spark.createDataFrame(rows, schema), F.col("vec_id") == 0, 5).orderBy("rank").collect()]
+    assert search([(0, [1.0]), (1, [70_000.0]), (2, [100_000.0])]) == [(2, 256 * 25_600_000), (1, 256 * 17_920_000)]
+    # the products pass 64 bits, their sum does not
+    assert search([(0, [1e8, 1e8]), (1, [2e10, -2e10]), (2, [1.0, 0.0])]) == [(2, 256 * 25_600_000_000), (1, 0)]
+    for rows in ([(0, [1e10]), (1, [1e10])], [(0, [1.0]), (1, [1e30])]):
+        with pytest.raises(Exception, match="does not fit 64 bits"):
+            search(rows)
+
+
 def test_tree_search_recall_and_small_tables(spark, vectors):
     schema = "vec_id long, embedding array<float>"
     table = spark.createDataFrame(vectors[0] + vectors[1], schema)
@@ -216,9 +227,11 @@ def test_corpus_keeps_only_languages_it_has_learned(spark):
     other = ["Вчера вечером мы долго гуляли по набережной и говорили о том, как изменился город.", "Χθες το βράδυ περπατήσαμε στην παραλία και μιλήσαμε για την πόλη.",
              "昨天晚上我们沿着河边散步，谈到这座城市这些年来的变化。", "Wczoraj wieczorem długo spacerowaliśmy po nabrzeżu i rozmawialiśmy o mieście.",
              "Dün akşam sahilde uzun uzun yürüdük ve şehrin nasıl değiştiğini konuştuk.", "Tegnap este sokáig sétáltunk a parton, és a városról beszélgettünk."]
-    docs = spark.createDataFrame([*known, *((1000 + i, text, None) for i, text in enumerate(other))], "doc_id long, text string, lang string")
+    long = [(2000 + 10 * k + i, prose(rng, words, 170_000 * k), None) for k in (1, 3) for i, words in enumerate(learned.values())]  # about 1 and 3 MB
+    strange = [(3000 + i, text * 8000, None) for i, text in enumerate(other)]
+    docs = spark.createDataFrame([*known, *long, *strange, *((1000 + i, text, None) for i, text in enumerate(other))], "doc_id long, text string, lang string")
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
-    assert kept == {i for i, _, _ in known}
+    assert kept == {i for i, _, _ in known + long}
 
 
 def test_quality_of_held_out_texts(spark, no_docs):
