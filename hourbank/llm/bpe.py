@@ -8,18 +8,24 @@ rank.  The ranks are literals of the query, so nothing but the texts is read.
 from __future__ import annotations
 
 import base64
+import itertools
 import json
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # How the .tiktoken vocabularies split a text into words, with Unicode's meaning of white space.
 PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHELVES = 1 << 14
-MISSING = "~"  # sorts after all digits
+MISSING = "~"
+# Bits that hold a rank; the bits above hold the left token of a pair.
+RANK_BITS = 20
+WINDOW = 1024
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -28,31 +34,75 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def literal_map(entries: Iterable[tuple[str, str]]) -> Callable[[Column], Column]:
-    """A literal map between strings, as a function from a key to its value or ``MISSING``.
+def shelves(entries: Iterable[tuple[str, str]]) -> Column:
+    """A literal map between strings, to be read by ``on_shelf``.
 
     Keys are hexadecimal digits in capitals; values are not empty and have no ``;``.  Every
     task receives its own copy of the map, and a few thousand strings travel much
     faster than a map's many small objects.  So a key's CRC-32 names a shelf, and a
     shelf is one string such as ``~;6162=7;6364=12;``.
     """
-    shelves = [[MISSING] for _ in range(SHELVES)]
+    rows = [[MISSING] for _ in range(SHELVES)]
     for key, value in entries:
-        shelves[zlib.crc32(key.encode()) % SHELVES].append(f"{key}={value}")
-    table = F.split(F.lit("\n".join(";".join([*shelf, ""]) for shelf in shelves)), "\n")
+        rows[zlib.crc32(key.encode()) % SHELVES].append(f"{key}={value}")
+    return F.split(F.lit("\n".join(";".join([*row, ""]) for row in rows)), "\n")
 
-    def lookup(key: Column) -> Column:
-        shelf = F.get(table, F.crc32(key.cast("binary")) % SHELVES)
-        # without the key the whole shelf is left, which begins with MISSING
-        found = F.call_function("substring_index", shelf, F.concat(F.lit(";"), key, F.lit("=")), F.lit(-1))
-        return F.substring_index(found, ";", 1)
-    return lookup
 
+def on_shelf(table: Column, key: Column) -> Column:
+    """The value of ``key`` in a literal map, or ``MISSING``."""
+    shelf = F.get(table, F.crc32(key.cast("binary")) % SHELVES)
+    # without the key the whole shelf is left, which begins with MISSING
+    found = F.call_function("substring_index", shelf, F.concat(F.lit(";"), key, F.lit("=")), F.lit(-1))
+    return F.substring_index(found, ";", 1)
 
-def rank_map(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A token's rank by its bytes in hexadecimal digits; as digits of one width, so that ranks compare as text."""
-    width = len(str(max(ranks.values(), default=0)))
-    return literal_map((token.hex().upper(), f"{r:0{width}}") for token, r in ranks.items())
+
+def merge_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Which token two tokens become, as (cells, begins): cell begins[left] + right holds left and the new token's rank.
+
+    A table of all pairs would be nearly empty.  So the rows of all left tokens are
+    laid over each other, each shifted to where its cells are free.
+    """
+    rows = defaultdict(list)
+    for token, rank in ranks.items():
+        for k in range(1, len(token)):
+            if token[:k] in ranks and token[k:] in ranks:
+                rows[ranks[token[:k]]].append((ranks[token[k:]], rank))
+    width = max(ranks.values(), default=0) + 1
+    cells, begins = np.full(2 * width + 2 * sum(map(len, rows.values())) + WINDOW, -1), np.zeros(width, np.int64)
+    spread = np.random.default_rng(6)  # trying from anywhere finds room sooner than filling up from the front
+    for left, row in sorted(rows.items(), key=lambda item: -len(item[1])):
+        right, new = np.array(row).T
+        for tries in itertools.count():
+            if tries % 100 == 99:
+                cells = np.append(cells, np.full(len(cells) // 4, -1))
+            free = spread.integers(0, len(cells) - width - WINDOW) + np.arange(WINDOW)
+            for column in right:
+                free = free[cells[free + column] < 0]
+                if not len(free):
+                    break
+            else:
+                break
+        begins[left] = free[0]
+        cells[free[0] + right] = left << RANK_BITS | new
+    return cells, begins
+
+
+def whole_words(ranks: dict[bytes, int]) -> Iterable[tuple[bytes, int]]:
+    """Tokens that merging their bytes does not lead to; as words of their own they count all the same."""
+    for token, rank in ranks.items():
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 1:
+            least, at = min((ranks.get(parts[i] + parts[i + 1], len(ranks) << 1), i) for i in range(len(parts) - 1))
+            if least == len(ranks) << 1:
+                yield token, rank
+                break
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
+
+def rank_tables(ranks: dict[bytes, int]) -> Column:
+    """The literal rank map: cells and begins of ``merge_table``, and the rank of each single byte."""
+    numbers = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+    return F.array(*map(numbers, (*merge_table(ranks), [ranks.get(bytes([i]), 0) for i in range(256)])))
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -65,42 +115,47 @@ def or_else(found: Column, other: Column) -> Column:
     return let(found, lambda value: F.when(value != MISSING, value).otherwise(other))
 
 
-def encode_word(digits: Column, rank: Callable[[Column], Column]) -> Column:
+def encode_word(digits: Column, tables: Column) -> Column:
     """Ids of one word, joined by commas.  The word is given by its bytes in hexadecimal digits.
 
-    The fold's state is the array of the word's parts.  A step joins the leftmost pair
-    of lowest rank.  When no pair has a rank, the parts become one string, which ends the fold.
+    The fold's state is the array of the ranks of the word's parts.  A step joins the
+    leftmost pair of lowest rank.  When no pair has a rank, a -1 in front ends the fold.
     """
+    cells, begins, single = (F.get(tables, F.lit(i)) for i in range(3))
+
+    def merged(left: Column, right: Column) -> Column:
+        # a cell of another left token differs in the upper bits, so the result is larger than any rank
+        return F.get(cells, (F.get(begins, left.cast("int")) + right).cast("int")).bitwiseXOR(F.shiftleft(left, RANK_BITS)).bitwiseAND(F.lit((1 << 62) - 1))
+
     def step(parts: Column, _: Column) -> Column:
         def joined(ranks: Column) -> Column:
-            return let(F.array_min(ranks), lambda least: F.when(least != MISSING, let(F.array_position(ranks, least).cast("int"), at)).otherwise(
-                F.array(F.array_join(parts, ","))))
-
-        def at(place: Column) -> Column:
-            pair = F.concat(F.get(parts, place - 1), F.get(parts, place))
-            return F.concat(F.slice(parts, F.lit(1), place - 1), F.array(pair), F.slice(parts, place + 2, F.size(parts)))
+            return let(F.array_min(ranks), lambda least: F.when(least < 1 << RANK_BITS, let(F.array_position(ranks, least).cast("int"), lambda at: F.concat(
+                F.slice(parts, F.lit(1), at - 1), F.array(least), F.slice(parts, at + 2, F.size(parts))))).otherwise(F.concat(F.array(F.lit(-1).cast("long")), parts)))
 
-        return F.when(F.size(parts) < 2, parts).otherwise(let(F.transform(parts, lambda x, i: rank(F.concat(x, F.coalesce(F.get(parts, i + 1), F.lit("-"))))), joined))
+        pairs = F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), lambda left, i: merged(left, F.get(parts, i + 1)))
+        return F.when((F.size(parts) < 2) | (F.get(parts, F.lit(0)) < 0), parts).otherwise(let(pairs, joined))
 
-    folded = F.aggregate(F.sequence(F.lit(1), (F.length(digits) / 2).cast("int")), F.regexp_extract_all(digits, F.lit("(..)"), F.lit(1)), step)
-    in_parts = F.array_join(F.transform(F.split(F.get(folded, F.lit(0)), ","), rank), ",")
-    return or_else(rank(digits), in_parts)
+    start = F.transform(F.regexp_extract_all(digits, F.lit("(..)"), F.lit(1)), lambda byte: F.get(single, F.conv(byte, 16, 10).cast("int")))
+    folded = F.aggregate(F.sequence(F.lit(1), (F.length(digits) / 2).cast("int")), start, step)
+    return F.array_join(F.filter(folded, lambda part: part >= 0).cast("array<string>"), ",")
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], common_words: int = 60_000) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], common_words: int = 200_000) -> DataFrame:
     """Add ``ids``, the token ids of ``text``, to every row of ``docs``; null and empty texts have none.
 
     The ``common_words`` most frequent words of all texts are encoded once and looked
     up; every other word is encoded where it stands, so no word is moved or left
     out.  Special tokens in a text are ordinary words.  A column ``ids`` is replaced.
     """
-    rank = rank_map(ranks)
+    tables = rank_tables(ranks)
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PATTERN), F.lit(0))
     top = (docs.select(F.explode(words).alias("word")).groupBy("word").count().filter("count > 1 and octet_length(word) < 100")
            .orderBy(F.desc("count"), "word").limit(common_words).select(F.hex("word").alias("word")))
-    known = top.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word").select("word", encode_word(F.col("word"), rank).alias("ids")).toArrow()
-    common = literal_map(zip(known["word"].to_pylist(), known["ids"].to_pylist(), strict=True))
-    coded = F.transform(words, lambda w: let(F.hex(w), lambda digits: or_else(common(digits), encode_word(digits, rank))))
+    known = top.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word").select("word", let(tables, lambda t: encode_word(F.col("word"), t)).alias("ids")).toArrow()
+    common = dict(zip(known["word"].to_pylist(), known["ids"].to_pylist(), strict=True)) | {token.hex().upper(): str(rank) for token, rank in whole_words(ranks)}
+    # each table stands in the plan once, and the functions below see it by name
+    coded = let(shelves(common.items()), lambda shelf: let(tables, lambda t: F.transform(
+        words, lambda w: let(F.hex(w), lambda digits: or_else(on_shelf(shelf, digits), encode_word(digits, t))))))
     return docs.withColumn("ids", F.when(F.length("text") > 0, F.split(F.array_join(coded, ","), ",").cast("array<int>")).otherwise(F.array().cast("array<int>")))
 
 
