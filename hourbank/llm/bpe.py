@@ -11,7 +11,6 @@ import base64
 import itertools
 import json
 import os
-import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 
@@ -19,6 +18,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbank.plans.materialize import materialize
+from hourbank.session import new_work_dir
+
 # How the .tiktoken vocabularies split a text into words, with Unicode's meaning of white space.
 PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHELVES = 1 << 14
@@ -34,18 +36,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def shelves(entries: Iterable[tuple[str, str]]) -> Column:
-    """A literal map between strings, to be read by ``on_shelf``.
+def shelves(entries: DataFrame) -> Column:
+    """The few ``entries`` (word, ids) as a literal map, to be read by ``on_shelf``.
 
-    Keys are hexadecimal digits in capitals; values are not empty and have no ``;``.  Every
-    task receives its own copy of the map, and a few thousand strings travel much
-    faster than a map's many small objects.  So a key's CRC-32 names a shelf, and a
-    shelf is one string such as ``~;6162=7;6364=12;``.
+    Words are hexadecimal digits in capitals.  Every task receives its own copy of
+    the map, and a few thousand strings travel much faster than a map's many small
+    objects.  So a word's CRC-32 names a shelf, and a shelf is one string such as
+    ``~;6162=7;6364=12,8;``.
     """
-    rows = [[MISSING] for _ in range(SHELVES)]
-    for key, value in entries:
-        rows[zlib.crc32(key.encode()) % SHELVES].append(f"{key}={value}")
-    return F.split(F.lit("\n".join(";".join([*row, ""]) for row in rows)), "\n")
+    shelf = (F.crc32(F.col("word").cast("binary")) % SHELVES).alias("id")
+    full = entries.groupBy(shelf).agg(F.array_join(F.collect_list(F.concat("word", F.lit("="), "ids", F.lit(";"))), "").alias("text"))
+    rows = entries.sparkSession.range(SHELVES).join(full, "id", "left").select("id", F.concat(F.lit(f"{MISSING};"), F.coalesce("text", F.lit(""))).alias("text"))
+    text = rows.agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("id", "text"))), lambda row: row["text"]), "\n")).first()[0]
+    return F.split(F.lit(text), "\n")
 
 
 def on_shelf(table: Column, key: Column) -> Column:
@@ -140,7 +143,7 @@ def encode_word(digits: Column, tables: Column) -> Column:
     return F.array_join(F.filter(folded, lambda part: part >= 0).cast("array<string>"), ",")
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], common_words: int = 200_000) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], common_words: int = 100_000) -> DataFrame:
     """Add ``ids``, the token ids of ``text``, to every row of ``docs``; null and empty texts have none.
 
     The ``common_words`` most frequent words of all texts are encoded once and looked
@@ -151,10 +154,13 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], common_words: int = 2
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PATTERN), F.lit(0))
     top = (docs.select(F.explode(words).alias("word")).groupBy("word").count().filter("count > 1 and octet_length(word) < 100")
            .orderBy(F.desc("count"), "word").limit(common_words).select(F.hex("word").alias("word")))
-    known = top.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word").select("word", let(tables, lambda t: encode_word(F.col("word"), t)).alias("ids")).toArrow()
-    common = dict(zip(known["word"].to_pylist(), known["ids"].to_pylist(), strict=True)) | {token.hex().upper(): str(rank) for token, rank in whole_words(ranks)}
+    spark = docs.sparkSession
+    known = top.repartition(spark.sparkContext.defaultParallelism, "word").select("word", let(tables, lambda t: encode_word(F.col("word"), t)).alias("ids"))
+    known = materialize(known, new_work_dir(spark, "common-words"), "words")
+    fixed = spark.createDataFrame([(token.hex().upper(), str(rank)) for token, rank in whole_words(ranks)], known.schema)
+    common = shelves(fixed.union(known.join(fixed, "word", "left_anti")))
     # each table stands in the plan once, and the functions below see it by name
-    coded = let(shelves(common.items()), lambda shelf: let(tables, lambda t: F.transform(
+    coded = let(common, lambda shelf: let(tables, lambda t: F.transform(
         words, lambda w: let(F.hex(w), lambda digits: or_else(on_shelf(shelf, digits), encode_word(digits, t))))))
     return docs.withColumn("ids", F.when(F.length("text") > 0, F.split(F.array_join(coded, ","), ",").cast("array<int>")).otherwise(F.array().cast("array<int>")))
 
