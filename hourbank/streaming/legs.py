@@ -66,6 +66,11 @@ class DerivedTable:
         self.update(spark, previous.join(batch_ids, "id", "left_semi"),
                     current.join(batch_ids, "id", "left_semi"), all_current, version)
 
+    def start_from(self, spark: SparkSession, legs: DataFrame, version: int) -> None:
+        """Fill a new table from the legs that were there before the feed."""
+        if latest_version(spark, self.root) is None:
+            self.update(spark, legs.limit(0), legs, legs, version)
+
     def update(self, spark: SparkSession, replaced: DataFrame, fresh: DataFrame, all_current: DataFrame,
                version: int) -> None:
         raise NotImplementedError
@@ -103,6 +108,8 @@ class LegFeedSink:
             all_current = read_legs(spark, self.legs_root, version)
             batch_ids = batch.select("id").distinct()
             for table in self.derived:
+                if version > 1:
+                    table.start_from(spark, read_legs(spark, self.legs_root, version - 1), version - 1)
                 table.refresh(spark, previous, current, all_current, batch_ids, version)
         finally:
             batch.unpersist()

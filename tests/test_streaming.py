@@ -161,3 +161,14 @@ def test_stream_into_a_loaded_table_keeps_every_batch(spark, tmp_dir):
     # a new checkpoint counts its batches from 0 again, and delivers the first file once more
     feed.run_feed(feed.leg_feed(spark, f"{tmp_dir}/feed", files_per_batch=1), sink, f"{tmp_dir}/checkpoint2")
     assert sorted(current_legs.read_legs(spark, f"{tmp_dir}/legs").collect()) == sorted(ledger.current_movements(_all_rows(spark)).collect())
+
+
+def test_derived_tables_know_the_legs_loaded_before_the_feed(spark, tmp_dir):
+    loaded = spark.createDataFrame([(1, 10, 1, -3600, _t(1), _t(1)), (3, 11, 1, -60, _t(1), _t(1))], LEGS_SCHEMA)
+    current_legs.create_legs_table(loaded, f"{tmp_dir}/legs")
+    _stage(spark, f"{tmp_dir}/feed", [[(2, 10, 2, 3600, _t(2), _t(2))], [(4, 11, 3, 60, _t(3), _t(3))]])
+    tables = [feed.exchange_pairs_table(f"{tmp_dir}/pairs"), feed.account_activity_table(f"{tmp_dir}/accounts")]
+    sink = feed.LegFeedSink(f"{tmp_dir}/legs", tables)
+    feed.run_feed(feed.leg_feed(spark, f"{tmp_dir}/feed", files_per_batch=1), sink, f"{tmp_dir}/checkpoint")
+    assert {(r.id_mov1, r.id_mov2) for r in tables[0].read(spark).collect()} == {(1, 2), (3, 4)}
+    assert {(r.account_id, r.n_legs) for r in tables[1].read(spark).collect()} == {(1, 2), (2, 1), (3, 1)}
