@@ -28,13 +28,14 @@ def graph_profiling_run(data: Ledger, ref: dt.date | None = None, export_dir: st
 
     ``ref`` is the day of the run (today when ``None``).  With ``export_dir`` the
     node table, the edges with their bank, the centralities and the profiles are
-    written there as tab-separated files.
+    written there as tab-separated files.  With ``work_dir`` every table is
+    computed once and the exports are made from what was written.
     """
     legs = data.legs
     legs = legs if data.legs_written else materialize(legs, work_dir, "legs")
-    nodes_all = members.member_nodes(legs, data.accounts, data.members, keep_unknown=True)
+    nodes_all = materialize(members.member_nodes(legs, data.accounts, data.members, keep_unknown=True), work_dir, "nodes")
     edges = materialize(network.member_activity_edges(legs, nodes_all), work_dir, "activity_edges")
-    undirected = network.undirected_edges(edges)
+    undirected = materialize(network.undirected_edges(edges), work_dir, "undirected")
     summary = network.network_profile_basic(undirected)
     ref_col = F.current_date() if ref is None else F.lit(ref)
     demography = profile.organization_profile(data.organizations, data.users, data.members,
@@ -42,6 +43,7 @@ def graph_profiling_run(data: Ledger, ref: dt.date | None = None, export_dir: st
     out = (demography.join(summary, "bank_id", "left")
            .withColumn("run_date", ref_col)
            .select(*profile.PROFILE_COLUMNS, *NETWORK_BASIC_COLUMNS, "run_date"))
+    out = materialize(out, work_dir, "profiles")
     if export_dir:
         write_tsv(nodes_all, f"{export_dir}/nodes")
         write_tsv(edges, f"{export_dir}/edges")
