@@ -17,11 +17,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbank.llm.learning import in_fold
+from hourbank.llm.packed_keys import PACKED, by_segment, cut, pack, segment, segment_bits
 from hourbank.llm.words import blocks, mix, word_hashes
 from hourbank.plans.materialize import materialize
 from hourbank.session import new_work_dir
@@ -31,7 +32,7 @@ LEVEL_BASE = 1.5
 BLOCK = 6 << 20
 ENTRY_BITS = 16  # of the filter for each entry, which sets four of them
 LEVELS = np.arange(80)
-KEY = "key struct<hash_0: long, hash_1: long>"
+SEGMENT = "segment long, bits binary, tally array<long>"
 # The middle of the counts that share a level; level 0 is a count of 0.
 MIDDLE = np.where(LEVELS > 0, (np.ceil(LEVEL_BASE ** (LEVELS - 1.0)) + np.ceil(LEVEL_BASE ** LEVELS) - 1) / 2, 0)
 
@@ -44,8 +45,8 @@ class CountFilter:
     """
     bits: np.ndarray
     starts: np.ndarray
-    first: int = 0
-    segment_bits: int = 0
+    first: int
+    segment_bits: int
 
     def places(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit word of each key at a level, and its four bits in it."""
@@ -81,10 +82,6 @@ def count_levels(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
-def segment(keys: np.ndarray, bits: int) -> np.ndarray:
-    return keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)
-
-
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Words of all texts, each text closed by ``END``, and where each text's tokens begin."""
     words, bounds = word_hashes(texts)
@@ -98,59 +95,62 @@ def pair_keys(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9FB21C651E98DF25) + tokens)
 
 
-def merged(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their counts."""
-    if counts is None:
-        return np.unique(keys, return_counts=True)
-    order = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[:len(keys)])
-    return keys[order][first], np.add.reduceat(counts[order], first) if len(first) else counts
-
-
 def token_counts(texts: DataFrame) -> DataFrame:
     """How often each token occurs in ``texts`` (text): (token, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, block in blocks(batch["text"], BLOCK):
-                tokens, n = merged(token_hashes(block)[0])
+                tokens, n = np.unique(token_hashes(block)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(n)], ["token", "n"])
 
     return texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def filter_segments(texts: DataFrame, tokens: int, segment_tokens: int = 2_000_000) -> tuple[DataFrame, int]:
-    """The filter of all token and token pair counts in ``texts`` (text), which hold ``tokens`` tokens.
+def filter_segment(number: int, bits: int, keys: np.ndarray, counts: np.ndarray) -> CountFilter:
+    """The segment that holds ``keys``, sized by their levels."""
+    words = -(-int(count_levels(counts).sum()) * ENTRY_BITS // 64)
+    own = CountFilter(np.zeros(words, np.uint64), np.array([0, words], np.uint64), number, bits)
+    own.add(keys, counts)
+    return own
 
-    Returns (segment, bits), without segments that no key falls into, and how many
-    bits of a key name its segment.  Tasks send the distinct keys of their texts,
-    packed by segment; each segment is summed, sized and filled on its own.
-    """
-    segment_bits = max(3, int(np.ceil(np.log2(max(tokens, 1) / segment_tokens))))
+
+def segment_row(own: CountFilter, tally: np.ndarray) -> pa.Table:
+    return pa.table({"segment": pa.array([own.first]), "bits": pa.array([own.bits.tobytes()], pa.binary()), "tally": pa.array([tally.astype(np.int64)], pa.list_(pa.int64()))})
+
+
+def token_segments(counts: DataFrame, bits: int) -> DataFrame:
+    """The filter of single tokens, from (token, n).  The tally of a segment is how many tokens of the text have each level, as read from it."""
+
+    def fill(rows: pa.Table) -> pa.Table:
+        tokens, n = rows["token"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+        own = filter_segment(rows["segment"][0].as_py(), bits, tokens, n)
+        return segment_row(own, np.bincount(own.levels(tokens), n, len(LEVELS)))
+
+    return counts.withColumn("segment", F.shiftrightunsigned("token", 64 - bits)).groupBy("segment").applyInArrow(fill, SEGMENT)
+
+
+def pair_segments(rows: DataFrame, bits: int) -> DataFrame:
+    """The filter of token pairs in ``rows`` (text, levels).  The tally of a segment is how many pairs that occur once follow a token of each level."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, block in blocks(batch["text"], BLOCK):
-                stream, bounds = token_hashes(block)
-                keys, counts = merged(np.concatenate([stream, pair_keys(stream, bounds)]))
-                once = counts == 1
-                for part, n in ((keys[once], None), (keys[~once], counts[~once])):  # most keys come once: no count is sent
-                    cut = np.searchsorted(segment(part, segment_bits), np.arange((1 << segment_bits) + 1).astype(np.uint64))
-                    spans = [(s, a, b) for s, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if b > a]
-                    yield pa.RecordBatch.from_arrays([pa.array([s for s, _, _ in spans], pa.int32()), pa.array([part[a:b].tobytes() for _, a, b in spans], pa.binary()),
-                                                      pa.array([None if n is None else n[a:b].tobytes() for _, a, b in spans], pa.binary())], ["segment", "keys", "counts"])
+            for at, block in blocks(batch["text"], BLOCK):
+                pairs, some, n = np.unique(pair_keys(*token_hashes(block)), return_index=True, return_counts=True)
+                yield pack(pairs, n, bits, levels_before(batch["levels"].slice(at, len(block)))[some])
 
-    def fill(rows: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
-        counts = [np.ones(len(k), np.int64) if n is None else np.frombuffer(n, np.int64) for k, n in zip(keys, rows["counts"].to_pylist(), strict=True)]
-        distinct, n = merged(np.concatenate(keys), np.concatenate(counts))
-        words = -(-int(count_levels(n).sum()) * ENTRY_BITS // 64)
-        own = CountFilter(np.zeros(words, np.uint64), np.array([0, words], np.uint64))
-        own.add(distinct, n)
-        return pa.table({"segment": rows["segment"][:1], "bits": pa.array([own.bits.tobytes()])})
+    def fill(number: int, keys: np.ndarray, n: np.ndarray, before: np.ndarray) -> pa.Table:
+        return segment_row(filter_segment(number, bits, keys, n), np.bincount(before[n == 1], minlength=len(LEVELS)))
 
-    filled = texts.mapInArrow(send, "segment int, keys binary, counts binary").groupBy("segment").applyInArrow(fill, "segment int, bits binary")
-    return filled, segment_bits
+    return by_segment(rows.mapInArrow(send, PACKED), bits, fill, SEGMENT)
+
+
+def tallied(segments: DataFrame) -> np.ndarray:
+    """The sum of all tallies, a number for each level."""
+    out = np.zeros(len(LEVELS))
+    for level, n in segments.select(F.posexplode("tally").alias("level", "n")).groupBy("level").agg(F.sum("n")).collect():
+        out[level] = n
+    return out
 
 
 def slices(segments: DataFrame, segment_bits: int, most_bytes: int) -> list[tuple[int, np.ndarray]]:
@@ -170,45 +170,76 @@ def load(segments: DataFrame, segment_bits: int, first: int, words: np.ndarray)
     """A run of segments, as ``slices`` cuts them."""
     starts = np.concatenate([[0], np.cumsum(words)]).astype(np.uint64)
     bits = np.zeros(int(starts[-1]), np.uint64)
-    for row in segments.filter(F.col("segment").between(first, first + len(words) - 1)).toLocalIterator():
+    for row in segments.select("segment", "bits").filter(F.col("segment").between(first, first + len(words) - 1)).toLocalIterator():
         at = int(starts[row["segment"] - first])
         bits[at:at + len(row["bits"]) // 8] = np.frombuffer(row["bits"], np.uint64)
     return CountFilter(bits, starts, first, segment_bits)
 
 
-def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of ``values[bounds[i]:bounds[i + 1]]`` for every i."""
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+def joined(levels: pa.Array) -> np.ndarray:
+    """The bytes of all texts' levels, one text after another."""
+    levels = levels.cast(pa.large_binary())
+    starts = np.frombuffer(levels.buffers()[1], np.int64)[levels.offset:levels.offset + len(levels) + 1]
+    return np.frombuffer(levels.buffers()[2], np.uint8)[starts[0]:starts[-1]]
 
 
-def held_levels(part: CountFilter, words: np.ndarray, which: np.ndarray, pairs: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """For each text, the levels of each token ``words[which]`` and its pair in turn, a byte each; only of keys in ``part``."""
-    held, level = np.zeros((len(pairs), 2), bool), np.zeros((len(pairs), 2), np.uint8)
-    for column, keys, at in ((0, words, which), (1, pairs, slice(None))):
-        own = part.holds(keys)
-        found = np.zeros(len(keys), np.uint8)
-        found[own] = part.levels(keys[own])
-        held[:, column], level[:, column] = own[at], found[at]
-    return packed(level[held], np.concatenate([[0], np.cumsum(held)])[2 * bounds])
+def levels_before(levels: pa.Array) -> np.ndarray:
+    """The level of the token before each token; a text follows the end of another, as there are as many ends as starts."""
+    return np.roll(joined(levels), 1)
 
 
-def levels_in_order(levels: pa.Array, runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Levels of the token before each token, of the token and of both together, and where each text's tokens begin.
+def with_token_levels(rows: DataFrame, part: Broadcast, common: Broadcast) -> DataFrame:
+    """Fill in the levels of the tokens that ``part`` of the filter holds, and look up the counts of common tokens.
 
-    ``levels`` has those of each text slice after slice, and ``runs`` the slice of each in the order of the text; null if there is one slice.
+    ``levels`` has a byte for each token of a text, ``known`` is how many are common,
+    ``base`` the sum of log10(count + 1) of these, and ``rare`` has all others.
     """
-    levels = levels.cast(pa.large_binary())
-    starts = np.frombuffer(levels.buffers()[1], np.int64)[levels.offset:levels.offset + len(levels) + 1]
-    found = np.frombuffer(levels.buffers()[2], np.uint8)[starts[0]:starts[-1]]
-    bounds = (starts - starts[0]) // 2
-    if runs.null_count == 0:
-        run = np.frombuffer(b"".join(runs.to_pylist()), np.uint8)
-        run = run.view(f"u{len(run) // len(found)}")
-        ordered = np.empty_like(found)
-        ordered[np.lexsort((run, np.repeat(np.arange(len(levels)), np.diff(starts))))] = found
-        found = ordered
-    single, pair = found[::2], found[1::2]
-    return np.roll(single, 1), single, pair, bounds  # a text follows the end of another: there are as many ends as starts
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens_, n_ = common.value
+        for batch in batches:
+            for at, block in blocks(batch["text"]):
+                tokens, bounds = token_hashes(block)
+                words, which = np.unique(tokens, return_inverse=True)
+                place = np.minimum(np.searchsorted(tokens_, words.view(np.int64)), max(len(tokens_) - 1, 0))
+                known = tokens_[place] == words.view(np.int64) if len(tokens_) else np.zeros(len(words), bool)
+                base = np.where(known, np.log10((n_[place] if len(n_) else np.zeros(len(words))) + 1.0), 0.0)[which]
+                own, found = part.value.holds(words), np.zeros(len(words), np.uint8)
+                found[own] = part.value.levels(words[own])
+                levels, before = found[which], batch["levels"].slice(at, len(block))
+                if before.null_count == 0:
+                    levels |= joined(before)  # only one part holds a token
+                known = known[which]
+                upto = np.concatenate([[0], np.cumsum(~known)])[bounds]
+                sums = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[c].slice(at, len(block)) for c in ("row", "doc_id", "text", "learnt")),
+                     pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(levels)]), pa.array(np.diff(bounds)), sums(known.astype(np.int64)), sums(base),
+                     pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(tokens.view(np.int64)[~known]))],
+                    ["row", "doc_id", "text", "learnt", "levels", "n_tokens", "known", "base", "rare"])
+
+    doc_id = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("row", "doc_id", "text", "learnt", "levels").mapInArrow(
+        look_up, f"row long, doc_id {doc_id}, text string, learnt boolean, levels binary, n_tokens long, known long, base double, rare array<long>")
+
+
+def pair_scores(rows: DataFrame, part: Broadcast, fresh: np.ndarray, size: int) -> DataFrame:
+    """What the pairs that ``part`` of the filter holds add to each text's log10 probability: (row, score)."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, block in blocks(batch["text"]):
+                tokens, bounds = token_hashes(block)
+                pairs = cut(pair_keys(tokens, bounds), part.value.segment_bits)
+                own = np.flatnonzero(part.value.holds(pairs))
+                levels = batch["levels"].slice(at, len(block))
+                first, single, pair = levels_before(levels)[own], joined(levels)[own], part.value.levels(pairs[own])
+                share = np.minimum(MIDDLE[pair] / np.maximum(MIDDLE[first], 1), 1)
+                chance = (1 - fresh[first]) * share + fresh[first] * (MIDDLE[single] + 1) / size
+                text = np.repeat(np.arange(len(block)), np.diff(bounds))[own]
+                yield pa.RecordBatch.from_arrays([batch["row"].slice(at, len(block)), pa.array(np.bincount(text, np.log10(chance), len(block)))], ["row", "score"])
+
+    return rows.select("row", "text", "levels").mapInArrow(add_up, "row long, score double")
 
 
 def score_texts(docs: DataFrame, learn_from: Column, max_filter_bytes: int = 1 << 26, common_tokens: int = 200_000) -> DataFrame:
@@ -221,101 +252,47 @@ def score_texts(docs: DataFrame, learn_from: Column, max_filter_bytes: int = 1 <
     ``common_tokens`` most frequent ones are looked up where the texts are; only the
     others travel to be joined with their counts.
 
-    ``score`` takes its counts from the filter, of which workers hold at most
-    ``max_filter_bytes`` at a time.  A pair's share of its first token's
-    count is mixed with the second token's own share.  The weight of the latter is
-    how often a token after first tokens of about that count is new there, over the
-    whole training text: a pair seen once would be new without that one occurrence.
+    ``score`` takes its counts from two filters, one of tokens and one of pairs.  A
+    pair's share of its first token's count is mixed with the second token's own
+    share.  The weight of the latter is how often a token after first tokens of about
+    that count is new there, over the whole training text: a pair seen once would be
+    new without that one occurrence.
+
+    Workers hold at most ``max_filter_bytes`` of a filter at a time, and read the
+    texts once for each such slice.  So set it as high as their memory allows: scores
+    don't depend on it, but the number of passes does.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "lm")
-    training = docs.filter(learn_from).select("text")
-    counts = materialize(token_counts(training), folder, "counts")
+    counts = materialize(token_counts(docs.filter(learn_from).select("text")), folder, "counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("n"), "token").limit(common_tokens).toArrow().sort_by("token")
     common = spark.sparkContext.broadcast((top["token"].to_numpy(), top["n"].to_numpy()))
-    segments, segment_bits = filter_segments(training, total)
-    segments = materialize(segments, folder, "filter")
-    runs = slices(segments, segment_bits, max_filter_bytes)
-    # A document is told by its content, which is the same in each pass.
-    key = F.struct(*[F.xxhash64(F.lit(i), "doc_id", "text").alias(f"hash_{i}") for i in range(2)]).alias("key")
-    rows = docs.select(key, "doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learnt"))
-    run_of = np.repeat(np.arange(len(runs), dtype=np.min_scalar_type(len(runs))), [len(words) for _, words in runs])
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 36
-        tokens_, n_ = common.value
-        for batch in batches:
-            for at, block in blocks(batch["text"]):
-                tokens, bounds = token_hashes(block)
-                pairs = pair_keys(tokens, bounds)
-                words, which = np.unique(tokens, return_inverse=True)
-                signed = words.view(np.int64)
-                place = np.minimum(np.searchsorted(tokens_, signed), max(len(tokens_) - 1, 0))
-                known = tokens_[place] == signed if len(tokens_) else np.zeros(len(signed), bool)
-                base = np.where(known, np.log10((n_[place] if len(n_) else np.zeros(len(signed))) + 1.0), 0.0)[which]
-                known = known[which]
-                upto = np.concatenate([[0], np.cumsum(~known)])[bounds]
-                sums = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]))
-                order = pa.nulls(len(block), pa.binary())
-                if len(runs) > 1:
-                    order = packed(run_of[np.stack([segment(x, segment_bits) for x in (tokens, pairs)], 1)].reshape(-1), 2 * bounds)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(len(block))), *(batch[c].slice(at, len(block)) for c in ("key", "doc_id", "learnt")), pa.array(np.diff(bounds)), sums(known.astype(np.int64)), sums(base),
-                     pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(tokens.view(np.int64)[~known])), order, held_levels(part.value, words, which, pairs, bounds)],
-                    ["row", "key", "doc_id", "learnt", "n_tokens", "known", "base", "rare", "runs", "levels"])
-                row += len(block)
 
-    def look_up_more(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, block in blocks(batch["text"]):
-                tokens, bounds = token_hashes(block)
-                found = held_levels(part.value, *np.unique(tokens, return_inverse=True), pair_keys(tokens, bounds), bounds)
-                yield pa.RecordBatch.from_arrays([batch["key"].slice(at, len(block)), found], ["key", "levels"])
-
-    part = spark.sparkContext.broadcast(load(segments, segment_bits, *runs[0]))
-    columns = f"row long, {KEY}, doc_id {docs.schema['doc_id'].dataType.simpleString()}, learnt boolean, n_tokens long, known long, base double, rare array<long>, runs binary, levels binary"
-    found = whole = materialize(rows.mapInArrow(look_up, columns), folder, "found")
-    part.destroy()
-    more = []
-    for i, run in enumerate(runs[1:], 1):
-        part = spark.sparkContext.broadcast(load(segments, segment_bits, *run))
-        more.append(materialize(rows.select("key", "text").mapInArrow(look_up_more, f"{KEY}, levels binary"), folder, f"found_{i}").withColumn("run", F.lit(i)))
+    bits = segment_bits(distinct)
+    tokens = materialize(token_segments(counts, bits), folder, "token_filter")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learnt"), F.lit(None).cast("binary").alias("levels"))
+    for i, run in enumerate(slices(tokens, bits, max_filter_bytes)):
+        part = spark.sparkContext.broadcast(load(tokens, bits, *run))
+        rows = materialize(with_token_levels(rows, part, common), folder, f"rows_{i}")
         part.destroy()
-    if more:
-        # Repeated rows have the same key and levels.
-        others = reduce(DataFrame.union, more).groupBy("key").agg(F.array_sort(F.collect_set(F.struct("run", "levels"))).alias("others"))
-        all_levels = F.concat("levels", *[F.col("others")[i]["levels"] for i in range(len(more))])
-        whole = materialize(found.drop("rare").join(others, "key").withColumn("levels", all_levels).drop("others", "key"), folder, "whole")
 
-    def novelty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen, new = np.zeros(len(LEVELS), np.int64), np.zeros(len(LEVELS), np.int64)
-            for at, block in blocks(batch["levels"]):
-                first, _, pair, _ = levels_in_order(block, batch["runs"].slice(at, len(block)))
-                seen += np.bincount(first, minlength=len(LEVELS))
-                new += np.bincount(first[pair <= 1], minlength=len(LEVELS))
-            yield pa.RecordBatch.from_arrays([pa.array(LEVELS), pa.array(seen), pa.array(new)], ["level", "seen", "new"])
-
-    fresh, learnt = np.full(len(LEVELS), 1.0), whole.filter("learnt").select("runs", "levels")
-    for row in learnt.mapInArrow(novelty, "level long, seen long, new long").groupBy("level").agg(F.sum("seen"), F.sum("new")).collect():
-        fresh[row[0]] = (row[2] + 1) / (row[1] + 2) if row[0] else 1.0
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, block in blocks(batch["levels"]):
-                first, single, pair, bounds = levels_in_order(block, batch["runs"].slice(at, len(block)))
-                share = np.minimum(MIDDLE[pair] / np.maximum(MIDDLE[first], 1), 1)
-                chance = (1 - fresh[first]) * share + fresh[first] * (MIDDLE[single] + 1) / (total + distinct + 1)
-                yield pa.RecordBatch.from_arrays([*(batch[c].slice(at, len(block)) for c in kept), pa.array(np.add.reduceat(np.log10(chance), bounds[:-1]))], [*kept, "score"])
+    bits = segment_bits(total)
+    pairs = materialize(pair_segments(rows.filter("learnt").select("text", "levels"), bits), folder, "pair_filter")
+    fresh = (tallied(pairs) + 1) / (tallied(tokens) + 2)
+    fresh[0] = 1.0
+    scores = []
+    for i, run in enumerate(slices(pairs, bits, max_filter_bytes)):
+        part = spark.sparkContext.broadcast(load(pairs, bits, *run))
+        scores.append(materialize(pair_scores(rows, part, fresh, total + distinct + 1), folder, f"scores_{i}"))
+        part.destroy()
 
-    kept = ["row", "doc_id", "n_tokens", "known", "base"]
-    scored = whole.select(*kept, "runs", "levels").mapInArrow(score, whole.select(*kept, F.lit(0.0).alias("score")).schema)
     # With fewer distinct tokens than common ones, nothing is rare and the join is empty.
-    rare = (found.select("row", F.explode("rare").alias("token")).join(counts, "token").groupBy(F.col("row").alias("of"))
+    rare = (rows.select("row", F.explode("rare").alias("token")).join(counts, "token").groupBy("row")
             .agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_base")))
+    scored = reduce(DataFrame.union, scores).groupBy("row").agg(F.sum("score").alias("score"))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return scored.join(rare, F.col("row") == F.col("of"), "left").select(
+    return rows.select("row", "doc_id", "n_tokens", "known", "base").join(scored, "row").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + zero("rare_known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + zero("rare_base") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), "score")
 
