@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbank.llm.learning import LOWER
+from hourbank.llm.packed_keys import PACKED, by_segment, pack, segment_bits
 from hourbank.llm.words import blocks, mix, shingles, span_hashes, text_bytes
 from hourbank.plans.materialize import materialize
 from hourbank.session import new_work_dir
@@ -92,7 +93,7 @@ def passing(words: Words, langs: pa.Array, filters: dict[int, Broadcast]) -> dic
     """For each size that has a filter, the places where a phrase of that size begins that may be frequent."""
     found = {}
     for size, bits in filters.items():
-        cell = phrase_cells(words, langs, size) % FILTER_BITS
+        cell = filter_cells(phrase_hashes(words, langs, size))
         found[size] = bits.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1 == 1
     return found
 
@@ -116,9 +117,9 @@ def phrase_hashes(words: Words, langs: pa.Array, n: int) -> np.ndarray:
     return mix(shingles(words.hashes, n) + mix(of + np.uint64(n)))
 
 
-def phrase_cells(words: Words, langs: pa.Array, n: int) -> np.ndarray:
-    """The phrases' hashes cut to 40 bits, which take less room; phrases that then share a cell only seem more frequent."""
-    return (phrase_hashes(words, langs, n) >> np.uint64(24)).astype(np.int64)
+def filter_cells(hashes: np.ndarray) -> np.ndarray:
+    """The bit of a filter that stands for each hash; it depends on the upper half only, which packed keys keep."""
+    return ((hashes >> np.uint64(32)) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
 def by_chunks(dictionary: DataFrame, of: Callable[[Words, pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -133,26 +134,30 @@ def by_chunks(dictionary: DataFrame, of: Callable[[Words, pa.RecordBatch], Itera
 
 
 def added(hashes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First place of each distinct hash, and the sum of its ``times``."""
+    """First place of each distinct hash in ascending order, and the sum of its ``times``."""
     _, some, which = np.unique(hashes, return_index=True, return_inverse=True)
     return some, np.bincount(which, times, len(some)).astype(np.int64)
 
 
-def frequent_phrases(dictionary: DataFrame, n: int, least: int, filters: dict[int, Broadcast]) -> Broadcast:
+def frequent_phrases(dictionary: DataFrame, size: int, n: int, least: int, filters: dict[int, Broadcast]) -> Broadcast:
     """A filter of all phrases of ``n`` words that occur at least ``least`` times: a bit for each hash.
 
-    It has a fixed size.  It may pass a rare phrase, but never drops a frequent one.
+    The chunks of the dictionary hold ``size`` words.  The filter has a fixed size.
+    It may pass a rare phrase, but never drops a frequent one.
     """
+    bits = segment_bits(size)
 
     def count(words: Words, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         at = places(words, part, n, passing(words, part["lang"], filters))
-        cells = phrase_cells(words, part["lang"], n)[at]
-        some, total = added(cells, part["times"].to_numpy()[words.text[at]])
-        yield pa.RecordBatch.from_arrays([pa.array(cells[some]), pa.array(total)], ["cell", "f"])
+        hashes = phrase_hashes(words, part["lang"], n)[at]
+        some, total = added(hashes, part["times"].to_numpy()[words.text[at]])
+        yield pack(hashes[some], total, bits)
 
-    bit = F.col("cell") % FILTER_BITS
-    parts = (by_chunks(dictionary, count, "cell long, f long").groupBy("cell").agg(F.sum("f").alias("f")).filter(F.col("f") >= least)
-             .groupBy(F.floor(bit / PART_BITS).alias("part")).agg(F.bitmap_construct_agg(bit % PART_BITS).alias("bits")))
+    def frequent(_: int, hashes: np.ndarray, f: np.ndarray, __: None) -> pa.Table:
+        return pa.table({"cell": filter_cells(hashes[f >= least])})
+
+    cells = by_segment(by_chunks(dictionary, count, PACKED), bits, frequent, "cell long")
+    parts = cells.groupBy(F.floor(F.col("cell") / PART_BITS).alias("part")).agg(F.bitmap_construct_agg(F.col("cell") % PART_BITS).alias("bits"))
     out = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
     for part, bits in parts.collect():  # FILTER_BITS at most
         out[part] = np.frombuffer(bits, np.uint8)
@@ -166,9 +171,9 @@ def count_phrases(dictionary: DataFrame, least: int) -> DataFrame:
     first, then frequent pairs of them, both by their hashes alone, and phrases are
     spelled out and counted only where all their words and pairs are frequent.
     """
-    filters = {}
+    filters, size = {}, dictionary.agg(F.coalesce(F.sum("own"), F.lit(0))).first()[0]
     for n in (1, 2):
-        filters[n] = frequent_phrases(dictionary, n, least, filters.copy())
+        filters[n] = frequent_phrases(dictionary, size, n, least, filters.copy())
 
     def count(words: Words, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         frequent = passing(words, part["lang"], filters)
