@@ -168,11 +168,11 @@ def count_phrases(dictionary: DataFrame, least: int) -> DataFrame:
     """(lang, phrase, f, words) of all phrases of up to five words that occur at least ``least`` times.
 
     A phrase can only be frequent if its parts are.  So frequent words are found
-    first, then frequent pairs of them, both by their hashes alone, and phrases are
-    spelled out and counted only where all their words and pairs are frequent.
+    first, then frequent phrases of two and of three words, all by their hashes alone.
+    Phrases are spelled out and counted only where all such parts are frequent.
     """
     filters, size = {}, dictionary.agg(F.coalesce(F.sum("own"), F.lit(0))).first()[0]
-    for n in (1, 2):
+    for n in (1, 2, 3):
         filters[n] = frequent_phrases(dictionary, size, n, least, filters.copy())
 
     def count(words: Words, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
