@@ -179,8 +179,10 @@ class PartitionedTable:
             current = latest_version(spark, self.root)
             version = 1 if current is None else current + 1
         target = f"{self.root}/versions/version={version}"
+        # a part's rows meet before they are written, or every task would add a file to every part;
+        # adaptive execution splits the large parts again
         (rows.select(*[f.name for f in self.schema.fields], self.part.cast("long").alias(self.PART))
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .hint("rebalance", self.PART).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(self.PART).parquet(target))
         written = self._written_parts(spark, target)
         if touched is None:

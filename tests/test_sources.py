@@ -53,3 +53,14 @@ def test_partitioned_table_reads_empty_before_the_first_commit(spark, tmp_dir):
 
     table = PartitionedTable(f"{tmp_dir}/none", T.StructType([T.StructField("k", T.LongType())]), F.col("k"))
     assert table.read(spark).count() == 0
+
+
+def test_partitioned_table_writes_a_small_part_as_one_file(spark, tmp_dir):
+    from pyspark.sql import types as T
+
+    from hourbank.sources.sinks import PartitionedTable
+
+    table = PartitionedTable(f"{tmp_dir}/t", T.StructType([T.StructField("k", T.LongType())]), F.col("k") % 5)
+    table.commit(spark.range(1000).select(F.col("id").alias("k")).repartition(8))
+    assert table.read(spark).count() == 1000
+    assert len(table.read(spark).inputFiles()) == 5
