@@ -30,19 +30,22 @@ from hourbank.sources.schemas import LEGS_SCHEMA
 from hourbank.sources.sinks import batch_note, is_committed, latest_version, PartitionedTable, version_noted
 
 
-def leg_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def leg_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None,
+             numbered_files: bool = False) -> DataFrame:
     """The feed folder as a stream of raw leg rows with the declared schema.
 
     Each row also carries its place in the feed: ``arrival_file`` (the file's
     modification time and name) and ``arrival_row`` (its row number in the file).
+    Where a writer finishes the files of a micro-batch side by side, their times
+    tell nothing; with ``numbered_files`` their names alone give the order.
     """
     reader = spark.readStream.schema(LEGS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    time = [] if numbered_files else [F.col("_metadata.file_modification_time").alias("time")]
     return reader.parquet(feed_dir).select(
         *LEG_COLUMNS,
-        F.struct(F.col("_metadata.file_modification_time").alias("time"),
-                 F.col("_metadata.file_name").alias("name")).alias("arrival_file"),
+        F.struct(*time, F.col("_metadata.file_name").alias("name")).alias("arrival_file"),
         F.col("_metadata.row_index").alias("arrival_row"))
 
 
