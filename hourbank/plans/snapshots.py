@@ -18,7 +18,8 @@ def write_snapshot(rows: DataFrame, path: str, ids_per_range: int = 10_000_000)
     """
     columns = sorted(rows.columns)
     ranged = rows.withColumn("id_range", F.floor(F.col("id") / ids_per_range))
-    ranged.repartition("id_range", F.pmod("id", F.lit(8))).write.mode("errorifexists").partitionBy("id_range").parquet(f"{path}/rows")
+    # few files per range, large ranges in several
+    ranged.hint("rebalance", "id_range").write.mode("errorifexists").partitionBy("id_range").parquet(f"{path}/rows")
     ranged.limit(0).write.parquet(f"{path}/columns")  # an empty snapshot has columns too
     stored = rows.sparkSession.read.schema(ranged.schema).parquet(f"{path}/rows")
     # a null must not hash like its neighbour: every column also says whether it is one

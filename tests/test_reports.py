@@ -113,3 +113,10 @@ def test_snapshot_differences_equal_a_full_comparison(spark, tmp_dir):
     assert diff("old", "old") == set() and len(diff("none", "old")) == 5000
     plan = snapshot_diff(spark, f"{tmp_dir}/old", f"{tmp_dir}/new", "amount")._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()  # equal ranges are not read
+
+
+def test_snapshot_stores_a_small_range_as_one_file(spark, tmp_dir):
+    write_snapshot(spark.range(1000).repartition(8), f"{tmp_dir}/s", ids_per_range=250)
+    stored = spark.read.parquet(f"{tmp_dir}/s/rows")
+    assert stored.count() == 1000
+    assert len(stored.inputFiles()) == 4
