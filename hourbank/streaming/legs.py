@@ -233,30 +233,32 @@ class AccountActivity(DerivedTable):
 
     def update(self, spark, replaced, fresh, all_current, version):
         same = ["id", "account_id", "created_at"]
-        removed = replaced.select(*same).join(fresh.select(*same), same, "left_anti")
-        added = fresh.select(*same).join(replaced.select(*same), same, "left_anti")
-        accounts = removed.select("account_id").unionByName(added.select("account_id")).distinct()
-        parts = self.table.parts_of(accounts)
-        old = self.table.read(spark, version - 1, parts)
-        dirty = (removed.join(old, "account_id")
-                 .where((F.col("created_at") == F.col("first_leg_at"))
-                        | (F.col("created_at") == F.col("last_leg_at")))
-                 .select("account_id").distinct())
-        delta = (removed.select("account_id", F.lit(-1).alias("_n"), F.lit(None).cast("timestamp_ntz").alias("_t"))
-                 .unionByName(added.select("account_id", F.lit(1).alias("_n"), F.col("created_at").alias("_t")))
-                 .groupBy("account_id").agg(F.sum("_n").alias("_dn"), F.min("_t").alias("_lo"),
-                                            F.max("_t").alias("_hi")))
-        moved = (old.join(delta, "account_id", "full").join(dirty, "account_id", "left_anti")
-                 .select("account_id",
-                         F.least("first_leg_at", "_lo").alias("first_leg_at"),
-                         F.greatest("last_leg_at", "_hi").alias("last_leg_at"),
-                         (F.coalesce("n_legs", F.lit(0)) + F.coalesce("_dn", F.lit(0))).cast("long").alias("n_legs"))
-                 .where(F.col("n_legs") > 0))
-        rows = moved
-        if dirty.limit(1).count() > 0:
-            rows = rows.unionByName(self._summary(all_current.join(dirty, "account_id", "left_semi")))
-        self.table.commit(rows.select(*[f.name for f in self.table.schema.fields]), parts, version,
-                          note="stream")
+        # a leg whose account and time stay as they were adds up to 0
+        changed = (replaced.select(*same, F.lit(-1).alias("_n")).unionByName(fresh.select(*same, F.lit(1).alias("_n")))
+                   .groupBy(*same).agg(F.sum("_n").alias("_n")).where("_n != 0"))
+        added, removed = (F.when(F.col("_n") * sign > 0, F.col("created_at")) for sign in (1, -1))
+        delta = (changed.groupBy("account_id")
+                 .agg(F.sum("_n").alias("_dn"), F.min(added).alias("_lo"), F.max(added).alias("_hi"),
+                      F.min(removed).alias("_removed_lo"), F.max(removed).alias("_removed_hi")).persist())
+        try:
+            parts = self.table.parts_of(delta)
+            old = self.table.read(spark, version - 1, parts)
+            # no leg lies outside the stored times, so only the outermost removed ones can have set them
+            dirty = (delta.join(old, "account_id")
+                     .where((F.col("_removed_lo") == F.col("first_leg_at")) | (F.col("_removed_hi") == F.col("last_leg_at")))
+                     .select("account_id"))
+            rows = (old.join(delta, "account_id", "full").join(dirty, "account_id", "left_anti")
+                    .select("account_id",
+                            F.least("first_leg_at", "_lo").alias("first_leg_at"),
+                            F.greatest("last_leg_at", "_hi").alias("last_leg_at"),
+                            (F.coalesce("n_legs", F.lit(0)) + F.coalesce("_dn", F.lit(0))).cast("long").alias("n_legs"))
+                    .where(F.col("n_legs") > 0))
+            if not dirty.isEmpty():
+                rows = rows.unionByName(self._summary(all_current.join(dirty, "account_id", "left_semi")))
+            self.table.commit(rows.select(*[f.name for f in self.table.schema.fields]), parts, version,
+                              note="stream")
+        finally:
+            delta.unpersist()
 
 
 def exchange_pairs_table(root: str, transfers_per_part: int = TRANSFERS_PER_PART) -> ExchangePairs:
