@@ -1,33 +1,36 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding.
 
-A text is split into words by the tokenizer's pattern.  A word starts as its single
-bytes, and a fold merges, step by step, the neighbours whose union has the lowest
-rank.  The ranks are literals of the query, so nothing but the texts is read.
+Spark splits the texts into words by the tokenizer's pattern.  A word starts as its
+single bytes; then the neighbours whose union has the lowest rank merge, until none
+has a rank.  Each task merges all distinct words of a batch side by side.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import itertools
 import json
 import os
 from collections import defaultdict
-from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbank.plans.materialize import materialize
-from hourbank.session import new_work_dir
+from hourbank.llm.words import text_bytes
 
 # How the .tiktoken vocabularies split a text into words, with Unicode's meaning of white space.
 PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SHELVES = 1 << 14
-MISSING = "~"
 # Bits that hold a rank; the bits above hold the left token of a pair.
 RANK_BITS = 20
+NO_RANK = 1 << RANK_BITS
 WINDOW = 1024
+# A step of the common merge passes over all bytes of its words, so longer words are merged alone.
+LONG_WORD = 64
+BLOCK_WORDS = 1 << 19
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,29 +39,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def shelves(entries: DataFrame) -> Column:
-    """The few ``entries`` (word, ids) as a literal map, to be read by ``on_shelf``.
-
-    Words are hexadecimal digits in capitals.  Every task receives its own copy of
-    the map, and a few thousand strings travel much faster than a map's many small
-    objects.  So a word's CRC-32 names a shelf, and a shelf is one string such as
-    ``~;6162=7;6364=12,8;``.
-    """
-    shelf = (F.crc32(F.col("word").cast("binary")) % SHELVES).alias("id")
-    full = entries.groupBy(shelf).agg(F.array_join(F.collect_list(F.concat("word", F.lit("="), "ids", F.lit(";"))), "").alias("text"))
-    rows = entries.sparkSession.range(SHELVES).join(full, "id", "left").select("id", F.concat(F.lit(f"{MISSING};"), F.coalesce("text", F.lit(""))).alias("text"))
-    text = rows.agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("id", "text"))), lambda row: row["text"]), "\n")).first()[0]
-    return F.split(F.lit(text), "\n")
-
-
-def on_shelf(table: Column, key: Column) -> Column:
-    """The value of ``key`` in a literal map, or ``MISSING``."""
-    shelf = F.get(table, F.crc32(key.cast("binary")) % SHELVES)
-    # without the key the whole shelf is left, which begins with MISSING
-    found = F.call_function("substring_index", shelf, F.concat(F.lit(";"), key, F.lit("=")), F.lit(-1))
-    return F.substring_index(found, ";", 1)
-
-
 def merge_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Which token two tokens become, as (cells, begins): cell begins[left] + right holds left and the new token's rank.
 
@@ -90,79 +70,100 @@ def merge_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     return cells, begins
 
 
-def whole_words(ranks: dict[bytes, int]) -> Iterable[tuple[bytes, int]]:
-    """Tokens that merging their bytes does not lead to; as words of their own they count all the same."""
-    for token, rank in ranks.items():
-        parts = [token[i:i + 1] for i in range(len(token))]
-        while len(parts) > 1:
-            least, at = min((ranks.get(parts[i] + parts[i + 1], len(ranks) << 1), i) for i in range(len(parts) - 1))
-            if least == len(ranks) << 1:
-                yield token, rank
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-
-
-def rank_tables(ranks: dict[bytes, int]) -> Column:
-    """The literal rank map: cells and begins of ``merge_table``, and the rank of each single byte."""
-    numbers = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
-    return F.array(*map(numbers, (*merge_table(ranks), [ranks.get(bytes([i]), 0) for i in range(256)])))
-
-
-def let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)``, with the value worked out once."""
-    return F.get(F.transform(F.array(value), then), F.lit(0))
+def merge_words(data: np.ndarray, starts: np.ndarray, tables: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of many words laid end to end, and how many each word has.
 
-
-def or_else(found: Column, other: Column) -> Column:
-    """What a lookup found, or ``other`` if the key is missing."""
-    return let(found, lambda value: F.when(value != MISSING, value).otherwise(other))
-
-
-def encode_word(digits: Column, tables: Column) -> Column:
-    """Ids of one word, joined by commas.  The word is given by its bytes in hexadecimal digits.
-
-    The fold's state is the array of the ranks of the word's parts.  A step joins the
-    leftmost pair of lowest rank.  When no pair has a rank, a -1 in front ends the fold.
+    ``tables`` are those of ``merge_table`` and the rank of each single byte.  A step
+    joins the leftmost pair of lowest rank in every word that still has one.
     """
-    cells, begins, single = (F.get(tables, F.lit(i)) for i in range(3))
-
-    def merged(left: Column, right: Column) -> Column:
-        # a cell of another left token differs in the upper bits, so the result is larger than any rank
-        return F.get(cells, (F.get(begins, left.cast("int")) + right).cast("int")).bitwiseXOR(F.shiftleft(left, RANK_BITS)).bitwiseAND(F.lit((1 << 62) - 1))
-
-    def step(parts: Column, _: Column) -> Column:
-        def joined(ranks: Column) -> Column:
-            return let(F.array_min(ranks), lambda least: F.when(least < 1 << RANK_BITS, let(F.array_position(ranks, least).cast("int"), lambda at: F.concat(
-                F.slice(parts, F.lit(1), at - 1), F.array(least), F.slice(parts, at + 2, F.size(parts))))).otherwise(F.concat(F.array(F.lit(-1).cast("long")), parts)))
-
-        pairs = F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), lambda left, i: merged(left, F.get(parts, i + 1)))
-        return F.when((F.size(parts) < 2) | (F.get(parts, F.lit(0)) < 0), parts).otherwise(let(pairs, joined))
-
-    start = F.transform(F.regexp_extract_all(digits, F.lit("(..)"), F.lit(1)), lambda byte: F.get(single, F.conv(byte, 16, 10).cast("int")))
-    folded = F.aggregate(F.sequence(F.lit(1), (F.length(digits) / 2).cast("int")), start, step)
-    return F.array_join(F.filter(folded, lambda part: part >= 0).cast("array<string>"), ",")
-
-
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], common_words: int = 100_000) -> DataFrame:
+    cells, begins, single = tables
+    parts, sizes, words = single[data], np.diff(starts), np.arange(len(starts) - 1)
+    counts, done = np.zeros(len(words), np.int64), [(words[:0], parts[:0])]
+    while len(words):
+        ends = np.cumsum(sizes)
+        # a cell of another left token differs in the upper bits, so it counts as no rank
+        found = (cells[begins[parts[:-1]] + parts[1:]] ^ parts[:-1] << RANK_BITS).view(np.uint64)
+        keys = np.minimum(np.append(found, NO_RANK), NO_RANK).astype(np.int64)
+        keys[ends - 1] = NO_RANK
+        least = np.minimum.reduceat(keys << 32 | np.arange(len(keys)), ends - sizes)
+        merges = least >> 32 < NO_RANK
+        at = least[merges] & 0xFFFFFFFF
+        parts[at] = keys[at]
+        going = np.repeat(merges, sizes)
+        counts[words[~merges]] = sizes[~merges]
+        done.append((np.repeat(words[~merges], sizes[~merges]), parts[~going]))
+        going[at + 1] = False
+        parts, sizes, words = parts[going], sizes[merges] - 1, words[merges]
+    owner, ids = map(np.concatenate, zip(*done))
+    return ids[np.argsort(owner, kind="stable")], counts
+
+
+def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one word.  All pairs wait in a heap, so the time hardly grows faster than the word."""
+    after, before, pairs = list(range(1, len(word) + 1)), list(range(-1, len(word))), []
+
+    def offer(left: int, right: int) -> None:
+        if left >= 0 and right < len(word) and word[left:after[right]] in ranks:
+            heapq.heappush(pairs, (ranks[word[left:after[right]]], left, right, after[right]))
+
+    for right in range(1, len(word)):
+        offer(right - 1, right)
+    while pairs:
+        _, left, right, end = heapq.heappop(pairs)
+        if after[left] == right and after[right] == end:  # both parts are still as they were
+            after[left], after[right], before[end] = end, -1, left
+            offer(before[left], left)
+            offer(left, end)
+    ids, at = [], 0
+    while at < len(word):
+        ids.append(ranks.get(word[at:after[at]], 0))
+        at = after[at]
+    return ids
+
+
+def encode_distinct(words: pa.Array, ranks: dict[bytes, int], tables: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of each of the ``words``, one word's after another's, and how many each has."""
+    tokens = pc.index_in(words.cast(pa.binary()), pa.array(list(ranks), pa.binary()))
+    whole = tokens.is_valid().to_numpy(zero_copy_only=False)  # a word that is a token counts as one, even if no merges lead to it
+    size = pc.binary_length(words).to_numpy(zero_copy_only=False)
+    short, long = np.flatnonzero(~whole & (size <= LONG_WORD)), np.flatnonzero(~whole & (size > LONG_WORD))
+    merged, counts = merge_words(*text_bytes(words.take(pa.array(short))), tables)
+    alone = [merge_long_word(word.encode(), ranks) for word in words.take(pa.array(long)).to_pylist()]
+    ids = np.concatenate([np.array(list(ranks.values()), np.int64)[tokens.drop_null().to_numpy()], merged, *map(np.array, alone)])
+    order, sizes = np.concatenate([np.flatnonzero(whole), short, long]), np.concatenate([np.ones(whole.sum(), np.int64), counts, np.array([*map(len, alone)], np.int64)])
+    place = np.argsort(order)
+    return runs(ids, (np.cumsum(sizes) - sizes)[place], sizes[place]), sizes[place]
+
+
+def runs(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``values[first:first + size]`` of every run, one after another."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``ids``, the token ids of ``text``, to every row of ``docs``; null and empty texts have none.
 
-    The ``common_words`` most frequent words of all texts are encoded once and looked
-    up; every other word is encoded where it stands, so no word is moved or left
-    out.  Special tokens in a text are ordinary words.  A column ``ids`` is replaced.
+    Special tokens in a text are ordinary words.  A column ``ids`` is replaced.
     """
-    tables = rank_tables(ranks)
+    tables = (*merge_table(ranks), np.array([ranks.get(bytes([i]), 0) for i in range(256)]))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        bounds, words = texts.offsets.to_numpy().astype(np.int64), texts.values
+        ids, ends, row = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+        while row < len(texts):
+            last = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_WORDS, "right")) - 1)
+            block = words.slice(bounds[row], bounds[last] - bounds[row]).dictionary_encode()
+            own, counts = encode_distinct(block.dictionary, ranks, tables)
+            word = block.indices.to_numpy()
+            sizes = counts[word]
+            ids.append(runs(own.astype(np.int32), (np.cumsum(counts) - counts)[word], sizes))
+            ends.append(ends[-1][-1] + np.append(0, np.cumsum(sizes))[bounds[row + 1:last + 1] - bounds[row]])
+            row = last
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(ids)))
+
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PATTERN), F.lit(0))
-    top = (docs.select(F.explode(words).alias("word")).groupBy("word").count().filter("count > 1 and octet_length(word) < 100")
-           .orderBy(F.desc("count"), "word").limit(common_words).select(F.hex("word").alias("word")))
-    spark = docs.sparkSession
-    known = top.repartition(spark.sparkContext.defaultParallelism, "word").select("word", let(tables, lambda t: encode_word(F.col("word"), t)).alias("ids"))
-    known = materialize(known, new_work_dir(spark, "common-words"), "words")
-    fixed = spark.createDataFrame([(token.hex().upper(), str(rank)) for token, rank in whole_words(ranks)], known.schema)
-    common = shelves(fixed.union(known.join(fixed, "word", "left_anti")))
-    # each table stands in the plan once, and the functions below see it by name
-    coded = let(common, lambda shelf: let(tables, lambda t: F.transform(
-        words, lambda w: let(F.hex(w), lambda digits: or_else(on_shelf(shelf, digits), encode_word(digits, t))))))
-    return docs.withColumn("ids", F.when(F.length("text") > 0, F.split(F.array_join(coded, ","), ",").cast("array<int>")).otherwise(F.array().cast("array<int>")))
+    return docs.withColumn("ids", F.arrow_udf(encode, "array<int>")(words))
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -133,6 +133,15 @@ def test_bpe_equals_tiktoken_and_decodes(spark, docs, no_docs, odd_texts):
     assert bpe.encode_texts(no_docs, ranks).count() == 0
 
 
+def test_bpe_encodes_very_long_words(spark):
+    ranks = bpe.read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+    own = tiktoken.Encoding("own", pat_str=bpe.PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("aeinrst", k=n)) for n in (63, 64, 65, 100_000)] + ["a" * 65]
+    for r in bpe.encode_texts(spark.createDataFrame([(t,) for t in texts], "text string"), ranks).collect():
+        assert r.ids == own.encode_ordinary(r.text)
+
+
 def test_token_files_hold_the_library_ids(spark, docs, no_docs, tmp_dir, odd_texts):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     own, start = Tokenizer.from_file(path), 0
