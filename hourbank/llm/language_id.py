@@ -21,6 +21,7 @@ WIDTH, LONGEST = 4096, 3
 UNKNOWN = "und"
 # Longer texts are scored in pieces of at most so many bytes: the more n-grams a text has, the less it resembles any other.
 PIECE_BYTES = 8192
+UNPACKED_ROWS = 500
 
 
 def presences(texts: pa.Array, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -45,14 +46,19 @@ def by_pieces(starts: np.ndarray, rows_of: Callable[[np.ndarray], np.ndarray]) -
     return np.add.reduceat(rows_of(np.append(begin, starts[-1])), first, axis=0) / pieces[:, None]
 
 
-def learn(sample: np.ndarray, labels: list[str], landmarks: int, ridge: float) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Landmarks, their weights for each language, and the languages."""
+def learn(packed: np.ndarray, labels: list[str], landmarks: int, ridge: float) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Landmarks, their weights for each language, and the languages.
+
+    ``packed`` has the presences of each text as bits.  As numbers they take 32 times
+    the memory, so only a few rows are unpacked at once.
+    """
+    unpacked = lambda rows: scaled(np.unpackbits(rows, axis=1))
     languages, own = np.unique(labels, return_inverse=True)
     in_turn = np.argsort(np.concatenate([np.arange(n) for n in np.bincount(own)])[np.argsort(np.argsort(own, kind="stable"))], kind="stable")
-    marks = sample[in_turn[:landmarks]]  # as many of each language as there are
+    marks = unpacked(packed[in_turn[:landmarks]])  # as many of each language as there are
     values, axes = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     root = axes / np.sqrt(np.maximum(values, 1e-6)) @ axes.T
-    mapped = sample @ marks.T @ root
+    mapped = np.concatenate([unpacked(packed[i:i + UNPACKED_ROWS]) @ marks.T for i in range(0, len(packed), UNPACKED_ROWS)]) @ root
     goal = np.where(own[:, None] == np.arange(len(languages)), 1.0, -1.0)
     weights = root @ np.linalg.solve(mapped.T @ mapped + ridge * np.eye(len(marks)), mapped.T @ goal)
     return marks, weights.astype(np.float32), languages.tolist()
@@ -69,10 +75,7 @@ def identify_languages(docs: DataFrame, learn_from: Column, sample_rows: int = 6
     """
     labelled = docs.filter(learn_from & F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     packed, labels = collected_features(bounded_sample(labelled, sample_rows), "lang", lambda t: np.packbits(by_blocks(t, presences), axis=1))
-    model = None
-    if packed:
-        sample = np.unpackbits(np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1), axis=1)
-        model = learn(scaled(sample), labels, landmarks, ridge)
+    model = learn(packed, labels, landmarks, ridge) if len(packed) else None
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,7 +47,7 @@ def bounded_sample(docs: DataFrame, rows: int) -> DataFrame:
 
 
 def collected_features(sample: DataFrame, label: str, featured: Callable[[pa.Array], np.ndarray]) -> tuple[np.ndarray, list]:
-    """Features of a bounded sample, computed where its texts are, and their labels."""
+    """Features of a bounded sample as rows of bytes, computed where its texts are, and their labels."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,4 +56,5 @@ def collected_features(sample: DataFrame, label: str, featured: Callable[[pa.Arr
 
     kind = sample.schema[label].dataType.simpleString()
     found = sample.select("text", label).mapInArrow(rows, f"features binary, label {kind}").toArrow()
-    return found["features"].to_pylist(), found["label"].to_pylist()
+    features = [np.frombuffer(row.as_buffer(), np.uint8) for row in found["features"]]  # not copied before they are put together
+    return np.stack(features) if features else np.zeros((0, 0), np.uint8), found["label"].to_pylist()

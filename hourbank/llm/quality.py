@@ -78,8 +78,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, sample
     chosen = bounded_sample(known.filter("quality = 1"), sample_rows)
     good, _ = collected_features(allowed.join(F.broadcast(chosen), "doc_id"), "quality", featured)  # of a bounded size
     plain, _ = collected_features(bounded_sample(allowed, sample_rows), "doc_id", featured)
-    table = lambda rows: np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1)
-    weights = learn_quality(table(good), table(plain), prior) if good else None
+    weights = learn_quality(good.view(np.float32), plain.view(np.float32), prior) if len(good) else None
     kept = [c for c in docs.columns if c != "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

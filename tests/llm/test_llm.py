@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -142,6 +143,17 @@ def test_bpe_encodes_very_long_words(spark):
         assert r.ids == own.encode_ordinary(r.text)
 
 
+def test_learning_languages_unpacks_few_rows_at_once():
+    rows = np.random.default_rng(3).integers(0, 256, (6000, language_id.WIDTH // 8), dtype=np.uint8)
+    tracemalloc.start()
+    try:
+        marks, weights, languages = language_id.learn(rows, ["de", "en", "fr"] * 2000, landmarks=200, ridge=1.0)
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
+    assert marks.shape == (200, language_id.WIDTH) and weights.shape == (200, 3) and languages == ["de", "en", "fr"]
+
+
 def test_token_files_hold_the_library_ids(spark, docs, no_docs, tmp_dir, odd_texts):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     own, start = Tokenizer.from_file(path), 0
