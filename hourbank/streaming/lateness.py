@@ -66,8 +66,8 @@ class LateLegReport:
         version = (latest_version(spark, self.root) or 0) + 1
         previous = self.read(spark, version - 1)
         newest_before = previous.agg(F.max("newest_seen_at")).first()[0]
-        batch = batch.persist()
-        rows = lateness_rows(batch, newest_before, self.block_rows)
+        # reading these columns twice costs less than keeping the batch, with its file names, in memory
+        rows = lateness_rows(batch.select("created_at", ARRIVAL_FILE, ARRIVAL_ROW), newest_before, self.block_rows)
         late = F.col("lateness_s") > 0
         summary = rows.agg(
             F.lit(batch_id).cast("long").alias("batch_id"), F.count(F.lit(1)).alias("n_legs"),
@@ -77,10 +77,7 @@ class LateLegReport:
             (F.max("lateness_s") / 3600.0).alias("max_lateness_hours"),
             F.greatest(F.max("created_at"), F.lit(newest_before).cast("timestamp_ntz"))
              .alias("newest_seen_at"))
-        try:
-            commit_version(previous.unionByName(summary), self.root, version, note=note)
-        finally:
-            batch.unpersist()
+        commit_version(previous.unionByName(summary), self.root, version, note=note)
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         if version == 0 or latest_version(spark, self.root) is None:

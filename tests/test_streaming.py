@@ -142,6 +142,13 @@ def test_late_leg_report(spark, tmp_dir, block_rows):
     assert rows[3].mean_lateness_hours == 96.0 and rows[3].newest_seen_at == _t(11)
 
 
+def test_late_leg_report_keeps_no_batch_in_memory(spark, tmp_dir, monkeypatch):
+    batch, kept = _arrived(spark, FILES[:1], 0), []
+    monkeypatch.setattr(type(batch), "persist", lambda rows, *level: kept.append(rows) or rows)
+    LateLegReport(f"{tmp_dir}/report")(batch, 0)
+    assert not kept
+
+
 def test_feed_rows_carry_their_arrival(spark, tmp_dir):
     _stage(spark, f"{tmp_dir}/feed", FILES)
     seen = []
