@@ -53,9 +53,9 @@ def check(edges_by_bank, rows):
         assert value >= 0.8 * greedy_modularity(edges) - 1e-9, bank
 
 
-def test_communities_of_made_up_graphs(spark):
+def made_up_graphs():
     rng = random.Random(7)
-    graphs = {
+    return {
         1: [(a, b) for c in range(5) for a in range(8 * c, 8 * c + 8) for b in range(a + 1, 8 * c + 8)] + [(8 * c, (8 * c + 8) % 40) for c in range(5)],  # a ring of five cliques
         2: [(0, i) for i in range(1, 200)],  # a hub with members of its own
         3: [(2 * i, 2 * i + 1) for i in range(30)],  # pairs apart from each other
@@ -63,6 +63,10 @@ def test_communities_of_made_up_graphs(spark):
         5: [(i, i + 1) for i in range(60)],
         6: [(7, 9)],
     }
+
+
+def test_communities_of_made_up_graphs(spark):
+    graphs = made_up_graphs()
     rows = [(bank, *edge) for bank, edges in graphs.items() for edge in edges]
     found = detect_communities(spark.createDataFrame([*rows, (1, 3, 3)], SCHEMA)).collect()  # with a self-loop
     check({bank: [tuple(e) for e in edges] for bank, edges in graphs.items()}, found)
@@ -71,6 +75,26 @@ def test_communities_of_made_up_graphs(spark):
     assert detect_communities(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_banks_above_the_size_of_a_task(spark):
+    """Some banks never fit a task, some do after a few rounds, and some do at once."""
+    graphs = made_up_graphs()
+    rows = spark.createDataFrame([(bank, *edge) for bank, edges in graphs.items() for edge in edges], SCHEMA)
+    for links_per_task in (0, 50):
+        check({bank: [tuple(e) for e in edges] for bank, edges in graphs.items()}, detect_communities(rows, 1, 2, links_per_task).collect())
+
+
+def test_small_banks_take_one_pass(spark):
+    """The number of Spark jobs doesn't grow with the rounds that a graph needs."""
+    context = spark.sparkContext
+    edges = spark.createDataFrame([(1, i, i + 1) for i in range(500)], SCHEMA)
+    context.setJobGroup("communities", "communities of a long path")
+    try:
+        assert detect_communities(edges).count() == 501
+        assert 0 < len(context.statusTracker().getJobIdsForGroup("communities")) < 50
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_communities_of_the_extracts(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     edges = defaultdict(list)
