@@ -41,9 +41,13 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**_TSV_OPTIONS).schema(schema).csv(path)
 
 
+# The columns of all commit rows; only those of a partitioned table name parts.
+_COMMITS = "version long, committed_at timestamp_ntz, note string, touched array<long>, written array<long>"
+
+
 def _committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{root}/commits")
+        return spark.read.schema(_COMMITS).parquet(f"{root}/commits")
     except AnalysisException:
         return None
 

@@ -3,9 +3,9 @@
 The feed delivers raw leg rows in arrival order: late rows, exact copies and
 corrections mixed.  Every micro-batch is merged into the current-legs table
 (:mod:`hourbank.plans.current_legs`), and tables derived from the current legs
-are refreshed for the keys the batch touched: the keys of the batch rows and of
-the versions they replace, so a correction moves its contribution instead of
-adding to it.
+are refreshed from what the merge changed: the new version of every changed leg and
+the one it replaced, so a correction moves its contribution instead of adding to
+it.  The changes are worked out once per batch, for all derived tables.
 
 Restart safety.  The stream's checkpoint records which input files each batch
 id covered; a batch id always writes table version ``batch_id + 1``, and a
@@ -13,7 +13,7 @@ version that is already committed is not written again.  A batch replayed after
 a failure therefore neither loses nor repeats rows.  All tables are versioned,
 so readers never see a half-written table, and every table is split into parts
 of which a batch rewrites only those it touches: the legs table by ranges of leg
-ids, the exchanges by ranges of transfer ids, daily totals by month and account
+ids, the exchanges by ranges of transfer ids, daily totals by year and account
 activity by hash buckets of the account.
 """
 
@@ -52,28 +52,15 @@ def leg_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = N
 class DerivedTable:
     """A table kept up to date from the current legs, one micro-batch at a time.
 
-    ``refresh`` receives the batch's leg ids with their versions before
-    (``previous``) and after (``current``) the merge, restricted to the parts of
-    the legs table the batch touched, and writes the table's next version.  Each
-    table updates only the parts of its own storage that the batch affects.
+    ``update`` receives the legs that the batch changed, in their versions before
+    (``replaced``) and after it (``fresh``), and writes the table's next version.
+    Each table updates only the parts of its own storage that the batch affects.
     """
 
     def __init__(self, root: str, schema: StructType, part):
         self.root = root
         self.table = PartitionedTable(root, schema, part)
 
-    def refresh(self, spark: SparkSession, previous: DataFrame, current: DataFrame, all_current: DataFrame,
-                batch_ids: DataFrame, version: int) -> None:
-        if is_committed(spark, self.root, version):
-            return
-        self.update(spark, previous.join(batch_ids, "id", "left_semi"),
-                    current.join(batch_ids, "id", "left_semi"), all_current, version)
-
-    def start_from(self, spark: SparkSession, legs: DataFrame, version: int) -> None:
-        """Fill a new table from the legs that were there before the feed."""
-        if latest_version(spark, self.root) is None:
-            self.update(spark, legs.limit(0), legs, legs, version)
-
     def update(self, spark: SparkSession, replaced: DataFrame, fresh: DataFrame, all_current: DataFrame,
                version: int) -> None:
         raise NotImplementedError
@@ -98,24 +85,32 @@ class LegFeedSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         note = batch_note(batch, batch_id)
-        batch = batch.select(*LEG_COLUMNS).persist()
+        batch = batch.select(*LEG_COLUMNS)
+        version = version_noted(spark, self.legs_root, note)
+        if version is None:  # else the batch is delivered again after a restart
+            version = upsert_legs(batch, self.legs_root, ids_per_part=self.ids_per_part, note=note)
+        stored = [(table, latest_version(spark, table.root)) for table in self.derived]
+        behind = [(table, newest) for table, newest in stored if newest is None or newest < version]
+        if not behind:
+            return
+        all_current = read_legs(spark, self.legs_root, version)
+        changes = self._changes(spark, batch, version).persist()
         try:
-            table = legs_table(self.legs_root, self.ids_per_part)
-            parts = table.parts_of(batch)
-            version = version_noted(spark, self.legs_root, note)
-            if version is None:  # else the batch is delivered again after a restart
-                version = (latest_version(spark, self.legs_root) or 0) + 1
-                upsert_legs(batch, self.legs_root, version, self.ids_per_part, note)
-            previous = read_legs(spark, self.legs_root, version - 1, parts)
-            current = read_legs(spark, self.legs_root, version, parts)
-            all_current = read_legs(spark, self.legs_root, version)
-            batch_ids = batch.select("id").distinct()
-            for table in self.derived:
-                if version > 1:
-                    table.start_from(spark, read_legs(spark, self.legs_root, version - 1), version - 1)
-                table.refresh(spark, previous, current, all_current, batch_ids, version)
+            replaced, fresh = (changes.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("old", "new"))
+            for table, newest in behind:
+                if newest is None and version > 1:  # filled from the legs that were there before the feed
+                    before = read_legs(spark, self.legs_root, version - 1)
+                    table.update(spark, before.limit(0), before, before, version - 1)
+                table.update(spark, replaced, fresh, all_current, version)
         finally:
-            batch.unpersist()
+            changes.unpersist()
+
+    def _changes(self, spark: SparkSession, batch: DataFrame, version: int) -> DataFrame:
+        """The legs that ``version`` changed: (old, new), where ``old`` is null for a new leg."""
+        parts = legs_table(self.legs_root, self.ids_per_part).parts_of(batch)
+        old, new = (read_legs(spark, self.legs_root, v, parts).select("id", F.struct(*LEG_COLUMNS).alias(side))
+                    for v, side in ((version - 1, "old"), (version, "new")))
+        return new.join(old, "id", "left").where(~F.col("old").eqNullSafe(F.col("new"))).select("old", "new")
 
 
 def run_feed(feed: DataFrame, sink: LegFeedSink, checkpoint: str, available_now: bool = True,
@@ -170,7 +165,7 @@ class ExchangePairs(DerivedTable):
 
 
 class BankDailyHours(DerivedTable):
-    """Given time per (bank, day) of giving legs on accounts with a bank, split by month.
+    """Given time per (bank, day) of giving legs on accounts with a bank, split by year.
 
     Stored as exact seconds: a batch adds the contributions of the new versions
     of its legs and subtracts those of the versions they replace, so a
@@ -180,7 +175,7 @@ class BankDailyHours(DerivedTable):
     def __init__(self, root: str, accounts: DataFrame):
         schema = StructType([StructField("bank_id", LongType()), StructField("day", DateType()),
                              StructField("n_legs", LongType()), StructField("seconds", LongType())])
-        super().__init__(root, schema, F.year("day").cast("long") * 12 + F.month("day"))
+        super().__init__(root, schema, F.year("day").cast("long"))
         self.banks = (accounts.where(F.col("organization_id").isNotNull())
                       .select(F.col("id").alias("account_id"), F.col("organization_id").alias("bank_id")))
 
@@ -195,15 +190,18 @@ class BankDailyHours(DerivedTable):
         per_account = (self._signed(replaced, -1).unionByName(self._signed(fresh, 1))
                        .groupBy("account_id", "day").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s")))
         delta = (per_account.join(self.banks, "account_id")
-                 .groupBy("bank_id", "day").agg(F.sum("_n").alias("_dn"), F.sum("_s").alias("_ds")))
-        parts = self.table.parts_of(delta)
-        old = self.table.read(spark, version - 1, parts)
-        rows = (old.join(delta, ["bank_id", "day"], "full")
-                .select("bank_id", "day",
-                        (F.coalesce("n_legs", F.lit(0)) + F.coalesce("_dn", F.lit(0))).cast("long").alias("n_legs"),
-                        (F.coalesce("seconds", F.lit(0)) + F.coalesce("_ds", F.lit(0))).cast("long").alias("seconds"))
-                .where(F.col("n_legs") > 0))
-        self.table.commit(rows, parts, version, note="stream")
+                 .groupBy("bank_id", "day").agg(F.sum("_n").alias("_dn"), F.sum("_s").alias("_ds")).persist())
+        try:
+            parts = self.table.parts_of(delta)
+            old = self.table.read(spark, version - 1, parts)
+            rows = (old.join(delta, ["bank_id", "day"], "full")
+                    .select("bank_id", "day",
+                            (F.coalesce("n_legs", F.lit(0)) + F.coalesce("_dn", F.lit(0))).cast("long").alias("n_legs"),
+                            (F.coalesce("seconds", F.lit(0)) + F.coalesce("_ds", F.lit(0))).cast("long").alias("seconds"))
+                    .where(F.col("n_legs") > 0))
+            self.table.commit(rows, parts, version, note="stream")
+        finally:
+            delta.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark).select("bank_id", "day", "n_legs",

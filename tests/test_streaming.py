@@ -179,3 +179,16 @@ def test_derived_tables_know_the_legs_loaded_before_the_feed(spark, tmp_dir):
     feed.run_feed(feed.leg_feed(spark, f"{tmp_dir}/feed", files_per_batch=1), sink, f"{tmp_dir}/checkpoint")
     assert {(r.id_mov1, r.id_mov2) for r in tables[0].read(spark).collect()} == {(1, 2), (3, 4)}
     assert {(r.account_id, r.n_legs) for r in tables[1].read(spark).collect()} == {(1, 2), (2, 1), (3, 1)}
+
+
+def test_derived_tables_see_only_changed_legs(spark, tmp_dir):
+    class Seen(feed.DerivedTable):
+        def update(self, spark, replaced, fresh, all_current, version):
+            seen.append((sorted(r.id for r in replaced.collect()), sorted(r.id for r in fresh.collect())))
+
+    seen = []
+    sink = feed.LegFeedSink(f"{tmp_dir}/legs", [Seen(f"{tmp_dir}/seen", LEGS_SCHEMA, None)])
+    for i, rows in enumerate(FILES[:2]):
+        sink(spark.createDataFrame(rows, LEGS_SCHEMA), i)
+    # the second file repeats leg 1 and an older version of leg 2
+    assert seen[0] == ([], [1, 2, 3]) and seen[-1] == ([], [4, 5])
