@@ -142,9 +142,9 @@ class ExchangePairs(DerivedTable):
     Next to the pairs the table keeps the current legs arranged by transfer (the
     state a stream-stream join would hold), both split into ranges of transfer
     ids.  A batch rewrites the ranges of the transfers its legs belong to, before
-    and after the merge: their legs come from that state, never from a scan of
-    the whole legs table, so a leg that arrives long after its partner is still
-    paired.
+    and after the merge.  Both legs of a transfer are in one range, so the pairs of a
+    range follow from its legs alone, and a leg that arrives long after its partner is
+    still paired.
     """
 
     def __init__(self, root: str, transfers_per_part: int = TRANSFERS_PER_PART):
@@ -153,15 +153,12 @@ class ExchangePairs(DerivedTable):
         self.by_transfer = PartitionedTable(f"{root}/legs_by_transfer", LEGS_SCHEMA, part)
 
     def update(self, spark, replaced, fresh, all_current, version):
-        transfers = replaced.select("transfer_id").unionByName(fresh.select("transfer_id")).distinct()
-        parts = self.table.parts_of(transfers)
+        parts = self.table.parts_of(replaced.select("transfer_id").unionByName(fresh.select("transfer_id")))
         if not is_committed(spark, self.by_transfer.root, version):
-            kept = self.by_transfer.read(spark, version - 1, parts).join(fresh.select("id"), "id", "left_anti")
+            kept = self.by_transfer.read(spark, version - 1, parts).join(replaced.select("id"), "id", "left_anti")
             self.by_transfer.commit(kept.unionByName(fresh.select(*LEG_COLUMNS)), parts, version, note="stream")
-        legs = self.by_transfer.read(spark, version, parts).join(transfers, "transfer_id", "left_semi")
-        pairs = leg_pairs(legs).select(*PAIR_STREAM_COLUMNS)
-        others = self.table.read(spark, version - 1, parts).join(transfers, "transfer_id", "left_anti")
-        self.table.commit(others.unionByName(pairs), parts, version, note="stream")
+        pairs = leg_pairs(self.by_transfer.read(spark, version, parts))
+        self.table.commit(pairs.select(*PAIR_STREAM_COLUMNS), parts, version, note="stream")
 
 
 class BankDailyHours(DerivedTable):

@@ -192,3 +192,16 @@ def test_derived_tables_see_only_changed_legs(spark, tmp_dir):
         sink(spark.createDataFrame(rows, LEGS_SCHEMA), i)
     # the second file repeats leg 1 and an older version of leg 2
     assert seen[0] == ([], [1, 2, 3]) and seen[-1] == ([], [4, 5])
+
+
+def test_exchanges_follow_from_the_legs_of_their_range(spark, tmp_dir, monkeypatch):
+    """A batch pairs legs without reading the exchanges stored before."""
+    pairs, reads = feed.exchange_pairs_table(f"{tmp_dir}/pairs", 1), []
+    read = pairs.table.read
+    monkeypatch.setattr(pairs.table, "read", lambda *args: reads.append(args) or read(*args))
+    sink = feed.LegFeedSink(f"{tmp_dir}/legs", [pairs])
+    for i, rows in enumerate(FILES):
+        sink(spark.createDataFrame(rows, LEGS_SCHEMA), i)
+    assert not reads
+    expected = ledger.leg_pairs(ledger.current_movements(_all_rows(spark))).select(*feed.PAIR_STREAM_COLUMNS)
+    assert sorted(pairs.read(spark).collect()) == sorted(expected.collect())
