@@ -21,6 +21,7 @@ from hourbank.operators.kpi import KpiSeries, kpi_long
 from hourbank.params import DEFAULT_START, RunWindow, as_date
 from hourbank.plans.materialize import materialize
 from hourbank.plans.profiling import bank_profiling_run
+from hourbank.session import small_broadcasts
 from hourbank.sources.tables import Ledger
 
 
@@ -62,8 +63,9 @@ def monthly_backfill(data: Ledger, series: KpiSeries, progress_path: str, first:
             continue
         window = RunWindow(start=start, end=month_end)
         run_dir = f"{work_dir}/{month_end.isoformat()}" if work_dir else None
-        rows = kpi_long(bank_profiling_run(data, window, run_dir))
-        series.append_run(rows, window.run_timestamp)
+        with small_broadcasts(spark):
+            rows = kpi_long(bank_profiling_run(data, window, run_dir))
+            series.append_run(rows, window.run_timestamp)
         record_month(spark, progress_path, month_end)
     return series.read()
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -96,3 +97,18 @@ def test_backfill_resumes_without_repeating(spark, data_root, tmp_dir):
     assert per_key == 0
     untouched = data.kpi_history.where(~F.col("timestamp").isin(list(runs)))
     assert sorted(out.where(~F.col("timestamp").isin(list(runs))).collect()) == sorted(untouched.collect())
+
+
+def test_backfill_broadcasts_only_small_tables(spark, tmp_dir, monkeypatch):
+    """What passes through the driver doesn't grow with the accounts, however many months there are."""
+    key, limits = "spark.sql.autoBroadcastJoinThreshold", []
+    before = spark.conf.get(key)
+
+    def profile(data, window, run_dir):
+        limits.append(spark.conf.get(key))
+        return spark.createDataFrame([(1, "Bank", window.run_timestamp, 2.0)], "bank_id long, bank_name string, timestamp timestamp_ntz, n_members double")
+
+    monkeypatch.setattr(backfill, "bank_profiling_run", profile)
+    series = kpi.KpiSeries(spark, f"{tmp_dir}/series")
+    out = backfill.monthly_backfill(SimpleNamespace(spark=spark, legs_written=True), series, f"{tmp_dir}/progress", "2019-10-31", "2019-11-30")
+    assert out.count() == 4 and limits == ["1m", "1m"] and spark.conf.get(key) == before
