@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -60,35 +61,57 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[int, int] = {}  # by the hash of the word
-        self.ids, self.ends = array("I"), array("q", [0])
+        self.hashes = np.zeros(0, np.uint64)  # of the known words, ascending
+        self.firsts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where their ids are in ``ids``
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words, all in one call; ``hashes`` are theirs, ascending."""
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+        at = np.searchsorted(self.hashes, hashes)
+        self.firsts = np.insert(self.firsts, at, len(self.ids) + np.cumsum(counts) - counts)
+        self.counts = np.insert(self.counts, at, counts)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end tokens included, and the number of ids of each text."""
-        if len(self.numbers) > self.max_words:
+        if len(self.hashes) > self.max_words:
             self._forget()
         data, starts = text_bytes(texts)
         first = piece_starts(data, starts)
         last = np.append(first[1:], len(data))
-        hashes, sample, which = np.unique(span_hashes(_BYTE_VALUES[data], first, last) if len(data) else np.zeros(0, np.uint64),
-                                          return_index=True, return_inverse=True)
-        known = [self.numbers.get(h, -1) for h in hashes.tolist()]
-        new = [i for i, n in enumerate(known) if n < 0]
-        plain = data.tobytes()
-        words = [plain[a:b].decode() for a, b in zip(first[sample[new]].tolist(), last[sample[new]].tolist(), strict=True)]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            known[i] = self.numbers[int(hashes[i])] = len(self.numbers)
-            self.ids.extend(found.ids)
-            self.ends.append(len(self.ids))
-        ends = np.array(self.ends, np.int64)
-        at = np.array(known, np.int64)[which]
-        lengths = ends[at + 1] - ends[at]
+        words = pa.array(span_hashes(_BYTE_VALUES[data], first, last) if len(data) else np.zeros(0, np.uint64)).dictionary_encode()
+        hashes, which = words.dictionary.to_numpy(), words.indices.to_numpy()
+        sample = np.zeros(len(hashes), np.int64)
+        sample[which] = np.arange(len(which))  # any place where the word stands
+        order = np.argsort(hashes)
+        ascending = hashes[order]  # sorted ones are looked up faster
+        new = order[np.searchsorted(self.hashes, ascending) == np.searchsorted(self.hashes, ascending, "right")]
+        if len(new):
+            plain = data.tobytes()
+            self._learn(hashes[new], [plain[a:b].decode() for a, b in zip(first[sample[new]].tolist(), last[sample[new]].tolist(), strict=True)])
+        known = np.zeros(len(hashes), np.int64)
+        known[order] = np.searchsorted(self.hashes, ascending)
+        at = known[which]
+        lengths = self.counts[at]
         upto = np.concatenate([[0], np.cumsum(lengths)])
-        ids = np.array(self.ids, np.uint32)[np.repeat(ends[at] - upto[:-1], lengths) + np.arange(upto[-1])]
+        ids = self.ids[np.repeat(self.firsts[at] - upto[:-1], lengths) + np.arange(upto[-1])]
         bounds = upto[np.searchsorted(first, starts)]
         return np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
 
 
+@lru_cache(maxsize=1)
+def shared_word_ids(tokenizer_json: str, end_id: int) -> WordIds:
+    """The encoder of this Python process, which later tasks use with all words that earlier ones met."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True  # in a text, their names are ordinary words
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return WordIds(tokenizer, end_id)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, length: int = 2048) -> DataFrame:
     """Write the ids of ``docs`` (doc_id, text) into files below ``folder``; return (doc_id, file, first, n_tokens, start).
 
@@ -99,9 +122,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True  # in a text, their names are ordinary words
-        encoder, kind = WordIds(tokenizer, end_id), pa.uint16() if tokenizer.get_vocab_size() <= 1 << 16 else pa.uint32()
+        encoder = shared_word_ids(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
+        kind = pa.uint16() if encoder.tokenizer.get_vocab_size() <= 1 << 16 else pa.uint32()
         schema = pa.schema({"ids": pa.list_(kind, length), "mask": pa.list_(pa.bool_(), length)})
         uri, out, writer, rest, written = None, None, None, np.zeros(0, np.uint32), 0
 

@@ -10,6 +10,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -166,6 +167,21 @@ def test_token_files_hold_the_library_ids(spark, docs, no_docs, tmp_dir, odd_tex
     assert token_files.token_checksums(token_files.write_token_files(no_docs, f"{tmp_dir}/none", path, 2)).count() == 0
 
 
+def test_later_tasks_encode_only_new_words(monkeypatch, odd_texts):
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as file:
+        settings = file.read()
+    encoder = token_files.shared_word_ids(settings, 3)
+    texts = pa.array(odd_texts)
+    ids, counts = encoder.encode(texts)
+    own = [[*encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, 3] for t in odd_texts]
+    assert ids.tolist() == sum(own, []) and counts.tolist() == [len(x) for x in own]
+    later = token_files.shared_word_ids(settings, 3)
+    forgetful = token_files.WordIds(encoder.tokenizer, 3, max_words=5)
+    assert [forgetful.encode(texts.slice(i, 1))[0].tolist() for i in range(len(texts))] == own
+    monkeypatch.setattr(later, "tokenizer", None)  # no word is left to encode
+    assert later.encode(texts)[0].tolist() == ids.tolist()
+
+
 def test_language_model_counts_and_beats_single_words(spark, no_docs):
     rng = random.Random(2)
     phrases = [prose(rng, [f"t{i}" for i in range(300)], 6) for _ in range(40)]
